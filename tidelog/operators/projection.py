@@ -35,7 +35,10 @@ def last_changes(log: DataFrame, as_of=None) -> DataFrame:
     return last.select("table_name", "row_key", "_l.*")
 
 
-def is_live(op: Column = F.col("operation"), after: Column = F.col("after_data")) -> Column:
+def is_live(op: Column | None = None, after: Column | None = None) -> Column:
+    """A change that leaves its row present: not a delete, with an after image."""
+    op = F.col("operation") if op is None else op
+    after = F.col("after_data") if after is None else after
     return (op != "DELETE") & after.isNotNull()
 
 

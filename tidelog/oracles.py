@@ -1,9 +1,15 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state,
-over the tables registered as views under their own names. Used by the tests to
-check the Spark jobs."""
+"""Reference SQL (DuckDB dialect) for the queries whose result plain SQL can state.
+
+Each ``tidelog/plans/sql/<query>.sql`` computes the expected result of the query of
+that name over the tables registered as views under their own names; the tests
+compare every such query with its SQL.
+"""
 
 from __future__ import annotations
 
+from importlib import resources
+
 
 def all_sql() -> dict[str, str]:
-    return {}
+    folder = resources.files("tidelog.plans").joinpath("sql")
+    return {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}

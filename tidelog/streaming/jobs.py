@@ -101,12 +101,11 @@ def read_key_change_sessions(spark: SparkSession, sink: str) -> DataFrame:
 
 # -- live projection and aggregate -------------------------------------------------------
 
-_LAST = F.struct("source_timestamp", "id", "operation", "after_data", "event_id")
-
-
 def _last_per_key(log: DataFrame) -> DataFrame:
+    """Per row, the greatest (source_timestamp, id, ...) struct: its last change."""
+    last = F.struct("source_timestamp", "id", "operation", "after_data", "event_id")
     return (log.withColumn("row_key", row_key()).groupBy("table_name", "row_key")
-            .agg(F.max(_LAST).alias("last")))
+            .agg(F.max(last).alias("last")))
 
 
 def live_projection(log: DataFrame, sink: str, checkpoint: str, **trigger) -> None:
