@@ -82,10 +82,12 @@ def change_id(meta: SourceMeta, key: Column, ts: Column, operation: Column) -> C
                     F.lit(meta.table), key, F.unix_micros(ts), operation)
 
 
-def change_envelope(df: DataFrame, meta: SourceMeta, now=None, source_ts: Column | None = None) -> DataFrame:
+def change_envelope(df: DataFrame, meta: SourceMeta, now=None, source_ts: Column | None = None,
+                    carry: tuple = ()) -> DataFrame:
     """Each row wrapped in the nested change event: event_id, source metadata,
     ``UPSERT``, no before image, the row image as after image, schema version 1 and
-    the capture time; plus ``row_key`` (the key as decimal text)."""
+    the capture time; plus ``row_key`` (the key as decimal text) and any ``carry``
+    columns (expressions over the source row, kept out of the image)."""
     ts = source_ts if source_ts is not None else F.col(meta.watermark).cast("timestamp")
     key = F.col(meta.key).cast("string")
     op = F.lit(UPSERT)
@@ -101,6 +103,7 @@ def change_envelope(df: DataFrame, meta: SourceMeta, now=None, source_ts: Column
         F.lit(1).alias("schema_version"),
         captured.alias("timestamp"),
         key.alias("row_key"),
+        *carry,
     )
 
 
@@ -121,11 +124,12 @@ def envelope_columns() -> list[Column]:
     ]
 
 
-def captured_events(df: DataFrame, meta: SourceMeta, now=None, source_ts: Column | None = None) -> DataFrame:
+def captured_events(df: DataFrame, meta: SourceMeta, now=None, source_ts: Column | None = None,
+                    carry: tuple = ()) -> DataFrame:
     """Source rows as flat change events ready to append to the log (log columns
-    without bookkeeping, plus ``row_key``)."""
-    env = change_envelope(df, meta, now, source_ts)
-    return env.select(*envelope_columns(), F.col("row_key"))
+    without bookkeeping, plus ``row_key`` and any ``carry`` columns)."""
+    env = change_envelope(df, meta, now, source_ts, carry)
+    return env.select(*envelope_columns(), F.col("row_key"), *[F.col(n) for n in env.columns[8:]])
 
 
 def events_to_log(events: DataFrame, now=None) -> DataFrame:

@@ -68,57 +68,69 @@ def route_events(log: DataFrame, config: DataFrame) -> DataFrame:
 _JSON_WS = " \t\n\r"
 
 
-def _is_string(v: Column) -> Column:
-    return F.schema_of_variant(v) == "STRING"
-
-
-def _is_integer(v: Column) -> Column:
-    t = F.schema_of_variant(v)
+def _is_integer_type(t: Column) -> Column:
     return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$")
 
 
-def _is_object(v: Column) -> Column:
-    return F.schema_of_variant(v).startswith("OBJECT")
-
-
-def record_checks(value: Column) -> tuple[Column, Column, Column]:
-    """(reason, event_id, parsed) for a raw record value; reason is NULL when the
-    record is a valid change event, else the first failing check of null_value,
-    not_utf8, not_json, missing_field, bad_operation, bad_timestamp."""
-    text = value.cast("string")
-    parsed = F.try_parse_json(text)
-    is_obj = parsed.isNotNull() & F.ltrim(text, F.lit(_JSON_WS)).startswith("{") & _is_object(parsed)
-
-    def get(path: str) -> Column:
-        return F.try_variant_get(parsed, path, "variant")
-
-    source = get("$.source")
-    fields_ok = (
-        _is_string(get("$.event_id"))
-        & _is_object(source)
-        & _is_string(get("$.source.connector")) & _is_string(get("$.source.database"))
-        & _is_string(get("$.source.schema")) & _is_string(get("$.source.table"))
-        & _is_string(get("$.source.ts"))
-        & _is_string(get("$.operation"))
-        & _is_integer(get("$.schema_version"))
-        & _is_string(get("$.timestamp"))
-    )
-    op = F.try_variant_get(parsed, "$.operation", "string")
-    ts_ok = (parse_offset(F.try_variant_get(parsed, "$.source.ts", "string")).isNotNull()
-             & parse_offset(F.try_variant_get(parsed, "$.timestamp", "string")).isNotNull())
-    reason = (F.when(value.isNull(), F.lit("null_value"))
-              .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
-              .when(~F.coalesce(is_obj, F.lit(False)), F.lit("not_json"))
-              .when(~F.coalesce(fields_ok, F.lit(False)), F.lit("missing_field"))
-              .when(~op.isin(*OPERATIONS), F.lit("bad_operation"))
+# Fields every change event must carry: (path, required JSON kind).
+REQUIRED_FIELDS = [
+    ("$.event_id", "string"),
+    ("$.source", "object"),
+    ("$.source.connector", "string"),
+    ("$.source.database", "string"),
+    ("$.source.schema", "string"),
+    ("$.source.table", "string"),
+    ("$.source.ts", "string"),
+    ("$.operation", "string"),
+    ("$.schema_version", "integer"),
+    ("$.timestamp", "string"),
+]
+
+
+def with_record_checks(records: DataFrame, value: str = "value") -> DataFrame:
+    """Adds ``_reason`` and ``_event_id`` to raw records: reason is NULL when the value
+    is a valid change event, else the first failing check of null_value, not_utf8,
+    not_json, missing_field, bad_operation, bad_timestamp.
+
+    The value is parsed once into a VARIANT in its own projection step, and each
+    field's type is read once, so the checks never parse a record twice."""
+    raw = F.col(value)
+    text = raw.cast("string")
+    step = records.withColumn("_text", text).withColumn("_v", F.try_parse_json("_text"))
+    kinds = [F.schema_of_variant(F.try_variant_get(F.col("_v"), path, "variant")).alias(f"_k{i}")
+             for i, (path, _) in enumerate(REQUIRED_FIELDS)]
+    step = step.withColumn("_kinds", F.struct(F.schema_of_variant("_v").alias("_root"), *kinds))
+    step = step.withColumn("_fields", F.struct(
+        F.try_variant_get(F.col("_v"), "$.operation", "string").alias("op"),
+        F.try_variant_get(F.col("_v"), "$.source.ts", "string").alias("ts"),
+        F.try_variant_get(F.col("_v"), "$.timestamp", "string").alias("timestamp"),
+        F.try_variant_get(F.col("_v"), "$.event_id", "string").alias("event_id")))
+    ok = F.lit(True)
+    for i, (_, kind) in enumerate(REQUIRED_FIELDS):
+        t = F.col(f"_kinds._k{i}")
+        if kind == "string":
+            ok = ok & (t == "STRING")
+        elif kind == "object":
+            ok = ok & t.startswith("OBJECT")
+        else:
+            ok = ok & _is_integer_type(t)
+    is_obj = F.ltrim(F.col("_text"), F.lit(_JSON_WS)).startswith("{") & F.col("_kinds._root").startswith("OBJECT")
+    ts_ok = (parse_offset(F.col("_fields.ts")).isNotNull() & parse_offset(F.col("_fields.timestamp")).isNotNull())
+    reason = (F.when(raw.isNull(), F.lit("null_value"))
+              .when(~F.is_valid_utf8("_text"), F.lit("not_utf8"))
+              .when(F.col("_v").isNull() | ~F.coalesce(is_obj, F.lit(False)), F.lit("not_json"))
+              .when(~F.coalesce(ok, F.lit(False)), F.lit("missing_field"))
+              .when(~F.col("_fields.op").isin(*OPERATIONS), F.lit("bad_operation"))
               .when(~ts_ok, F.lit("bad_timestamp")))
-    eid = F.when(reason.isNull(), F.try_variant_get(parsed, "$.event_id", "string"))
-    return reason, eid, parsed
+    out = step.withColumn("_reason", reason)
+    out = out.withColumn("_event_id", F.when(F.col("_reason").isNull(), F.col("_fields.event_id")))
+    return out.drop("_text", "_v", "_kinds", "_fields")
 
 
 def dead_letter(records: DataFrame) -> DataFrame:
     """Every raw record classified: valid change events, and rejects that keep the raw
     bytes and the first failing check as reason. The record key plays no part."""
-    reason, eid, _ = record_checks(F.col("value"))
-    return records.select("partition", "offset", reason.isNull().alias("valid"), reason.alias("reason"),
-                          eid.alias("event_id"), F.col("value").alias("raw"))
+    checked = with_record_checks(records)
+    return checked.select("partition", "offset", F.col("_reason").isNull().alias("valid"),
+                          F.col("_reason").alias("reason"), F.col("_event_id").alias("event_id"),
+                          F.col("value").alias("raw"))

@@ -22,32 +22,39 @@ def normalize_images(log: DataFrame, columns=("before_data", "after_data")) -> D
     return log
 
 
-def idempotent_new_rows(existing: DataFrame, batch: DataFrame, time_pruned: bool = True) -> DataFrame:
+def idempotent_new_rows(existing: DataFrame, batch: DataFrame, time_pruned: bool = True,
+                        time_range: tuple | None = None) -> DataFrame:
     """The rows of ``batch`` to append: one per event id, none whose id ``existing``
     already holds. The first write of an id wins, so a conflicting later payload
-    never replaces it.
+    never replaces it. ``time_range`` is the batch's (least, greatest)
+    source_timestamp when already known.
 
     With ``time_pruned`` only existing rows inside the batch's range of
     ``source_timestamp`` are read; that is exact when an event id fixes its change
     time, as deterministic ids do, and lets Parquet statistics skip the rest.
     """
     first = batch.dropDuplicates(["event_id"])
-    known = existing.select("event_id", "source_timestamp")
+    known = existing
     if time_pruned:
-        lo, hi = first.agg(F.min("source_timestamp"), F.max("source_timestamp")).first()
+        if time_range is None:
+            time_range = tuple(first.agg(F.min("source_timestamp"), F.max("source_timestamp")).first())
+        lo, hi = time_range
         if lo is None:
             known = known.where(F.lit(False))
         else:
             known = known.where(F.col("source_timestamp").between(F.lit(lo), F.lit(hi)))
+            if "event_date" in known.columns:
+                lo_day, hi_day = (F.to_date(F.to_utc_timestamp(F.lit(t), F.current_timezone())) for t in (lo, hi))
+                known = known.where(F.col("event_date").between(lo_day, hi_day))
     return first.join(known.select("event_id"), "event_id", "left_anti")
 
 
 def log_sequence(events: DataFrame, start: int = 0, seq_col: str = "seq",
-                 order=ARRIVAL_ORDER) -> DataFrame:
+                 order=ARRIVAL_ORDER, chunked: bool | None = None) -> DataFrame:
     """Numbers events ``start + 1 .. start + n`` in arrival order (capture time, then
     change time, then event id), each number once. Runs on balanced range chunks, so
     no single task sees all rows."""
-    return ordered_position(events, None, list(order), out=seq_col, start=start)
+    return ordered_position(events, None, list(order), out=seq_col, start=start, chunked=chunked)
 
 
 def pending(log: DataFrame, acks: DataFrame, destination: str = KAFKA_DESTINATION) -> DataFrame:

@@ -9,6 +9,13 @@ instead, so a hot key spreads over many chunks. Each chunk is scanned with an
 ordinary window, and the few values that cross a chunk boundary (one summary row
 per chunk and key) are carried over with a second, small window. The chunked rows
 are checkpointed so that both passes see the same chunk assignment.
+
+Chunking costs a checkpoint and a second pass, so it is used only when needed: the
+largest group is counted first (one aggregation), and when it fits comfortably in
+one task (``max_rows_per_task``) a plain window partitioned by the key is exact and
+cheaper. Passing ``num_chunks`` forces the chunked scan; ``chunked`` passes down a
+decision already taken for the same groups (a later stage never has larger groups
+than the rows it was derived from).
 """
 
 from __future__ import annotations
@@ -22,6 +29,29 @@ from tidelog.sources.state import checkpoint_root
 
 CHUNK = "_chunk"
 
+# Largest group a single window task may sort: above it, scans run on chunks.
+MAX_ROWS_PER_TASK = 2_000_000
+
+
+def _use_chunks(df: DataFrame, group: Sequence[str], num_chunks: int | None, max_rows_per_task: int | None,
+                chunked: bool | None) -> bool:
+    if num_chunks is not None:
+        return True
+    if chunked is not None:
+        return chunked
+    return not fits_one_task(df, group, max_rows_per_task)
+
+
+def fits_one_task(df: DataFrame, group: Sequence[str], max_rows_per_task: int | None = None) -> bool:
+    """True when the largest group of ``df`` has at most ``max_rows_per_task`` rows
+    (the whole frame when there is no group). One partial aggregation."""
+    limit = MAX_ROWS_PER_TASK if max_rows_per_task is None else max_rows_per_task
+    if group:
+        biggest = df.groupBy(*group).count().agg(F.max("count")).first()[0]
+    else:
+        biggest = df.count()
+    return (biggest or 0) <= limit
+
 
 def _names(cols: Sequence[str] | str | None) -> list[str]:
     if cols is None:
@@ -45,17 +75,21 @@ def range_chunks(df: DataFrame, order: Sequence[str], num_chunks: int | None = N
 
 def ordered_position(df: DataFrame, group: Sequence[str] | str | None, order: Sequence[str],
                      out: str = "position", start: int | Column = 0,
-                     num_chunks: int | None = None) -> DataFrame:
+                     num_chunks: int | None = None, max_rows_per_task: int | None = None,
+                     chunked: bool | None = None) -> DataFrame:
     """Adds ``out``: the row's place, counted from ``start + 1``, within its group in
     ``order``. ``order`` must make rows unique within a group."""
     g = _names(group)
     order = list(order)
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if not _use_chunks(df, g, num_chunks, max_rows_per_task, chunked):
+        w = Window.partitionBy(*g).orderBy(*_order_exprs(order))
+        return df.withColumn(out, (start_col + F.row_number().over(w)).cast("bigint"))
     ch = range_chunks(df, g + order, num_chunks)
     counts = ch.groupBy(CHUNK, *g).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*g).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     inner = Window.partitionBy(CHUNK, *g).orderBy(*_order_exprs(order))
-    start_col = start if isinstance(start, Column) else F.lit(start)
     numbered = ch.withColumn("_rn", F.row_number().over(inner))
     return (numbered.join(counts, [CHUNK, *g], "left")
             .withColumn(out, (start_col + F.col("_before") + F.col("_rn")).cast("bigint"))
@@ -64,16 +98,22 @@ def ordered_position(df: DataFrame, group: Sequence[str] | str | None, order: Se
 
 def with_neighbor(df: DataFrame, key: Sequence[str] | str | None, order: Sequence[str],
                   values: Sequence[str], prefix: str = "prev_", following: bool = False,
-                  num_chunks: int | None = None) -> DataFrame:
+                  num_chunks: int | None = None, max_rows_per_task: int | None = None,
+                     chunked: bool | None = None) -> DataFrame:
     """Adds ``prefix + v`` for each value column: its value on the previous row of the
     same key in ``order`` (the next row when ``following``), NULL on the key's first
     (last) row."""
     k = _names(key)
     order = list(order)
     values = list(values)
+    shift = F.lead if following else F.lag
+    if not _use_chunks(df, k, num_chunks, max_rows_per_task, chunked):
+        w = Window.partitionBy(*k).orderBy(*_order_exprs(order))
+        for v in values:
+            df = df.withColumn(prefix + v, shift(v).over(w))
+        return df
     ch = range_chunks(df, k + order, num_chunks)
     inner = Window.partitionBy(CHUNK, *k).orderBy(*_order_exprs(order))
-    shift = F.lead if following else F.lag
     packed = F.struct(*[F.col(v) for v in values])
     ch = ch.withColumn("_nb", shift(packed).over(inner)).withColumn("_edge", shift(F.lit(1)).over(inner).isNull())
     # The value carried into a chunk: the key's last (first) row of the nearest
@@ -92,11 +132,15 @@ def with_neighbor(df: DataFrame, key: Sequence[str] | str | None, order: Sequenc
 
 
 def running_max_before(df: DataFrame, group: Sequence[str] | str | None, order: Sequence[str],
-                       value: str, out: str, num_chunks: int | None = None) -> DataFrame:
+                       value: str, out: str, num_chunks: int | None = None,
+                       max_rows_per_task: int | None = None, chunked: bool | None = None) -> DataFrame:
     """Adds ``out``: the greatest ``value`` among earlier rows of the same group in
     ``order`` (NULL for the group's first row)."""
     g = _names(group)
     order = list(order)
+    if not _use_chunks(df, g, num_chunks, max_rows_per_task, chunked):
+        w = Window.partitionBy(*g).orderBy(*_order_exprs(order)).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.max(value).over(w))
     ch = range_chunks(df, g + order, num_chunks)
     inner = (Window.partitionBy(CHUNK, *g).orderBy(*_order_exprs(order))
              .rowsBetween(Window.unboundedPreceding, -1))

@@ -26,7 +26,10 @@ def write_table(df: DataFrame, path: str, partition_by=()) -> DataFrame:
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    reader = df.sparkSession.read
+    if not partition_by:
+        reader = reader.schema(df.schema)
+    return reader.parquet(path)
 
 
 def write_reports(spark: SparkSession, root: str, reports: list[tuple[str, str, str]]) -> None:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -33,6 +34,11 @@ from pyspark.sql.types import (
 
 from tidelog.functions.images import row_key
 
+
+def event_date(ts: str):
+    """UTC calendar date of an instant: the partition of appended log rows."""
+    return F.to_date(F.to_utc_timestamp(F.col(ts), F.current_timezone()))
+
 LOG_SCHEMA = StructType([
     StructField("id", LongType()),
     StructField("event_id", StringType()),
@@ -54,6 +60,9 @@ LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 
 # Stored log rows carry the row key beside the log columns.
 STORED_LOG_COLUMNS = LOG_COLUMNS + ["row_key"]
+STORED_LOG_SCHEMA = StructType(list(LOG_SCHEMA.fields) + [StructField("row_key", StringType())])
+
+_EXTRA_TYPES = {"row_key": StringType(), "event_date": DateType(), "batch_id": IntegerType()}
 
 ACK_SCHEMA = StructType([
     StructField("event_id", StringType()),
@@ -128,6 +137,7 @@ class CaptureState:
         self.seed_log = seed_log
         self.seed_acks = seed_acks
         self.seed_offsets = seed_offsets
+        self._seed_last_id: int | None = None
 
     # -- paths ---------------------------------------------------------------
     def _folder(self, kind: str) -> str:
@@ -141,38 +151,69 @@ class CaptureState:
         return (ids[-1] + 1) if ids else 0
 
     def _read_written(self, kind: str, schema: StructType, extra: list[str] = ()) -> DataFrame | None:
-        if not batch_ids(self.spark, self._folder(kind)):
+        """Rows of the committed batch folders of ``kind``, read with a fixed schema
+        (so empty batches are harmless); partition columns come from the paths."""
+        ids = batch_ids(self.spark, self._folder(kind))
+        if not ids:
             return None
-        df = self.spark.read.option("basePath", self._folder(kind)).parquet(self._folder(kind))
+        full = StructType(list(schema.fields) + [StructField(n, _EXTRA_TYPES[n]) for n in extra])
+        if "batch_id" not in extra:
+            full = full.add("batch_id", IntegerType())
+        paths = [self._batch_path(kind, b) for b in ids]
+        df = self.spark.read.schema(full).option("basePath", self._folder(kind)).parquet(*paths)
         cols = [f.name for f in schema.fields] + list(extra)
-        return df.select(*[c for c in cols if c in df.columns])
+        return df.select(*cols)
 
     # -- event log -----------------------------------------------------------
     def log(self) -> DataFrame:
-        """Every logged event (seed and appended), with ``row_key`` as text and the
-        ``batch_id`` that wrote it (-1 for the seed). ``published`` is the stored
-        flag; ``tidelog.operators.log.mark_published`` merges in the acks."""
+        """Every logged event (seed and appended), with ``row_key`` as text, the UTC
+        ``event_date`` of its change time (the partition of appended rows, so time
+        filters prune folders) and the ``batch_id`` that wrote it (-1 for the seed).
+        ``published`` is the stored flag; ``tidelog.operators.log.mark_published``
+        merges in the acks."""
         parts = []
         if self.seed_log is not None:
             seed = self.seed_log.select(*LOG_COLUMNS)
             parts.append(seed.withColumn("row_key", row_key().cast("string"))
+                         .withColumn("event_date", event_date("source_timestamp"))
                          .withColumn("batch_id", F.lit(-1)))
-        written = self._read_written("log", LOG_SCHEMA, ["row_key", "batch_id"])
+        written = self._read_written("log", LOG_SCHEMA, ["row_key", "event_date", "batch_id"])
         if written is not None:
-            parts.append(written.select(*STORED_LOG_COLUMNS, F.col("batch_id").cast("int")))
+            parts.append(written.select(*STORED_LOG_COLUMNS, F.col("event_date").cast("date"),
+                                        F.col("batch_id").cast("int")))
         if not parts:
             return (self.spark.createDataFrame([], LOG_SCHEMA)
                     .withColumn("row_key", F.lit(None).cast("string"))
+                    .withColumn("event_date", F.lit(None).cast("date"))
                     .withColumn("batch_id", F.lit(None).cast("int")))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
 
-    def last_sequence(self) -> int:
-        """Greatest arrival sequence number used so far (0 for an empty log)."""
-        hi = self.log().agg(F.max("id")).first()[0]
-        return int(hi or 0)
+    def _seed_sequence(self) -> int:
+        """Greatest id of the seed log, computed once and kept beside the state."""
+        if self.seed_log is None:
+            return 0
+        if self._seed_last_id is None:
+            path = f"{self.root}/seed_sequence"
+            if not path_exists(self.spark, path + "/_SUCCESS"):
+                (self.seed_log.agg(F.coalesce(F.max("id"), F.lit(0)).alias("last_id"))
+                 .write.mode("overwrite").parquet(path))
+            self._seed_last_id = int(self.spark.read.schema("last_id bigint").parquet(path).first()["last_id"])
+        return self._seed_last_id
+
+    def last_sequence(self, excluding: int | None = None) -> int:
+        """Greatest arrival sequence number used so far (0 for an empty log), from the
+        per-batch sequence manifest: no scan of the log itself."""
+        hi = self._seed_sequence()
+        folder = self._folder("sequence")
+        ids = [b for b in batch_ids(self.spark, folder) if b != excluding]
+        if ids:
+            m = (self.spark.read.schema("first_id bigint, last_id bigint, n_rows bigint")
+                 .parquet(*[f"{folder}/batch_id={b}" for b in ids]).agg(F.max("last_id")).first()[0])
+            hi = max(hi, int(m or 0))
+        return hi
 
     def append_events(self, events: DataFrame, now=None, batch_id: int | None = None,
                       time_pruned: bool = True, order=None) -> DataFrame:
@@ -182,7 +223,7 @@ class CaptureState:
         and ``created_at`` (extra columns are ignored). Repeats inside the batch are
         added once. New rows are numbered after the log's last sequence number in
         arrival order. With ``time_pruned`` the existing log is read only over the
-        batch's range of ``source_timestamp``: exact whenever equal event ids imply
+        batch's range of change dates and times: exact whenever equal event ids imply
         equal change times, as they do for deterministic ids. ``order`` overrides
         the arrival order used for numbering (a feed numbers by its log position).
 
@@ -195,20 +236,24 @@ class CaptureState:
         target = self._batch_path("log", batch_id)
         # A retried batch must not see its own earlier attempt as existing rows.
         existing = self.log().where(F.col("batch_id") != batch_id)
-        new = idempotent_new_rows(existing, events, time_pruned=time_pruned)
+        lo, hi, n = events.agg(F.min("source_timestamp"), F.max("source_timestamp"), F.count(F.lit(1))).first()
+        new = idempotent_new_rows(existing, events, time_pruned=time_pruned, time_range=(lo, hi))
         created = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
         new = (new.withColumn("published", F.lit(False))
                .withColumn("published_at", F.lit(None).cast("timestamp"))
                .withColumn("created_at", created))
-        start = self.last_sequence_excluding(batch_id)
-        numbered = log_sequence(new, start=start, seq_col="id", order=order or ARRIVAL_ORDER)
-        numbered.select(*STORED_LOG_COLUMNS).write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
-
-    def last_sequence_excluding(self, batch_id: int) -> int:
-        log = self.log().where(F.col("batch_id") != batch_id)
-        hi = log.agg(F.max("id")).first()[0]
-        return int(hi or 0)
+        start = self.last_sequence(excluding=batch_id)
+        # The batch size bounds the rows to number: small batches need no chunking.
+        from tidelog.operators.ordered import MAX_ROWS_PER_TASK
+        numbered = log_sequence(new, start=start, seq_col="id", order=order or ARRIVAL_ORDER,
+                                chunked=n > MAX_ROWS_PER_TASK)
+        (numbered.select(*STORED_LOG_COLUMNS).withColumn("event_date", event_date("source_timestamp"))
+         .write.mode("overwrite").partitionBy("event_date").parquet(target))
+        schema = StructType(list(STORED_LOG_SCHEMA.fields) + [StructField("event_date", DateType())])
+        added = self.spark.read.schema(schema).parquet(target)
+        (added.agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count(F.lit(1)).alias("n_rows"))
+         .write.mode("overwrite").parquet(self._batch_path("sequence", batch_id)))
+        return added
 
     # -- acks ----------------------------------------------------------------
     def acks(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.images import row_key
 from tidelog.operators.capture import SourceMeta, captured_events
-from tidelog.operators.delivery import record_checks
+from tidelog.operators.delivery import with_record_checks
 from tidelog.operators.projection import finish_aggregate, image_measures, is_live
 from tidelog.sources.state import CaptureState
 from tidelog.streaming.sinks import read_batches, read_latest, run_stream, write_batch
@@ -168,8 +168,9 @@ def consumer_dedup(records: DataFrame, sink: str, checkpoint: str, **trigger) ->
     """Consumes topic records and keeps, per event id of valid records, its first
     record in (timestamp, partition, offset) order and its number of copies. Seen
     ids live in streaming state, so a copy is dropped however late it arrives."""
-    reason, eid, _ = record_checks(F.col("value"))
-    valid = records.select(eid.alias("event_id"), "timestamp", "partition", "offset").where(reason.isNull())
+    checked = with_record_checks(records)
+    valid = (checked.where(F.col("_reason").isNull())
+             .select(F.col("_event_id").alias("event_id"), "timestamp", "partition", "offset"))
     firsts = valid.groupBy("event_id").agg(
         F.min(F.struct("timestamp", "partition", "offset")).alias("first"), F.count(F.lit(1)).alias("copies"))
     run_stream(firsts, checkpoint, lambda b, i: write_batch(b, sink, i), **trigger)
