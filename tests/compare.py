@@ -104,7 +104,8 @@ def rows_of_duckdb(sql: str, folder: str, tables):
 
 def _coarse(v):
     if isinstance(v, tuple) and len(v) == 2 and v[0] == "num":
-        return ("num", float(f"{v[1]:.4g}"))
+        x = v[1]
+        return v if x == int(x) or abs(x) >= 1e15 else ("num", float(f"{x:.4g}"))
     if isinstance(v, tuple):
         return tuple(_coarse(x) for x in v)
     return v
