@@ -59,3 +59,16 @@ def test_empty_input(spark):
     df = spark.createDataFrame([], "k int, o int, v int")
     assert with_neighbor(df, ["k"], ["o"], ["v"]).count() == 0
     assert ordered_position(df, None, ["o"]).where(F.col("position") > 0).count() == 0
+
+
+def test_null_keys_are_a_group(spark):
+    rows = [(None if i % 4 == 0 else i % 3, i, i * 7 % 11) for i in range(200)]
+    df = spark.createDataFrame(rows, "k int, o int, v int")
+    got = {r["o"]: r["prev_v"] for r in with_neighbor(df, ["k"], ["o"], ["v"], num_chunks=8).collect()}
+    pos = {r["o"]: r["p"] for r in ordered_position(df, ["k"], ["o"], out="p", num_chunks=8).collect()}
+    seen = {}
+    for k, o, v in rows:
+        prev = seen.get(k, [])
+        assert got[o] == (prev[-1] if prev else None)
+        assert pos[o] == len(prev) + 1
+        seen.setdefault(k, []).append(v)

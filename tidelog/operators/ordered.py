@@ -33,6 +33,17 @@ CHUNK = "_chunk"
 MAX_ROWS_PER_TASK = 2_000_000
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on columns where NULL matches NULL (a NULL key is still a key); the
+    right side's copies of the join columns are dropped."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in on else F.col(c) for c in right.columns])
+    cond = None
+    for c in on:
+        eq = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+        cond = eq if cond is None else cond & eq
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in on])
+
+
 def _use_chunks(df: DataFrame, group: Sequence[str], num_chunks: int | None, max_rows_per_task: int | None,
                 chunked: bool | None) -> bool:
     if num_chunks is not None:
@@ -91,7 +102,7 @@ def ordered_position(df: DataFrame, group: Sequence[str] | str | None, order: Se
     counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     inner = Window.partitionBy(CHUNK, *g).orderBy(*_order_exprs(order))
     numbered = ch.withColumn("_rn", F.row_number().over(inner))
-    return (numbered.join(counts, [CHUNK, *g], "left")
+    return (join_null_safe(numbered, counts, [CHUNK, *g], "left")
             .withColumn(out, (start_col + F.col("_before") + F.col("_rn")).cast("bigint"))
             .drop(CHUNK, "_rn", "_before"))
 
@@ -123,7 +134,7 @@ def with_neighbor(df: DataFrame, key: Sequence[str] | str | None, order: Sequenc
     edges = ch.groupBy(CHUNK, *k).agg(pick(packed, ordkey).alias("_end"))
     across = Window.partitionBy(*k).orderBy(CHUNK)
     edges = edges.withColumn("_carry", (F.lead if following else F.lag)("_end").over(across)).drop("_end")
-    joined = ch.join(edges, [CHUNK, *k], "left")
+    joined = join_null_safe(ch, edges, [CHUNK, *k], "left")
     nb = F.when(F.col("_edge"), F.col("_carry")).otherwise(F.col("_nb"))
     joined = joined.withColumn("_nbv", nb)
     for v in values:
@@ -148,6 +159,6 @@ def running_max_before(df: DataFrame, group: Sequence[str] | str | None, order:
     maxima = ch.groupBy(CHUNK, *g).agg(F.max(value).alias("_m"))
     earlier = Window.partitionBy(*g).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     maxima = maxima.withColumn("_prior", F.max("_m").over(earlier)).drop("_m")
-    return (ch.join(maxima, [CHUNK, *g], "left")
+    return (join_null_safe(ch, maxima, [CHUNK, *g], "left")
             .withColumn(out, F.greatest("_in", "_prior"))
             .drop(CHUNK, "_in", "_prior"))

@@ -7,13 +7,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark import cloudpickle
+
 from tidelog.functions.images import row_key
 from tidelog.operators.capture import SourceMeta, captured_events
 from tidelog.operators.delivery import with_record_checks
 from tidelog.operators.projection import finish_aggregate, image_measures, is_live
+from tidelog.operators.ordered import join_null_safe
 from tidelog.sources.state import CaptureState
+from tidelog.streaming import sessions
 from tidelog.streaming.sinks import read_batches, read_latest, run_stream, write_batch
 
+# The session state function runs on Python workers; ship its module by value.
+cloudpickle.register_pickle_by_value(sessions)
+
 
 # -- continuous capture ----------------------------------------------------------------
 
@@ -81,22 +88,38 @@ def read_sliding_change_rate(spark: SparkSession, sink: str) -> DataFrame:
             .agg(F.sum("n").alias("n_events"), F.count("row_key").alias("n_keys")))
 
 
+SESSION_STATE = "starts array<bigint>, lasts array<bigint>, counts array<bigint>"
+SESSION_OUT = "table_name string, row_key bigint, start_us bigint, last_us bigint, n_changes bigint"
+
+
 def key_change_sessions(log: DataFrame, sink: str, checkpoint: str, gap: str = "30 minutes", **trigger) -> None:
-    """Bursts of changes per row: session windows of change time with the given gap.
-    Late rows join or merge sessions, so sessions are never closed by a watermark;
-    each batch writes the complete session table."""
-    sessions = (log.withColumn("row_key", row_key())
-                .groupBy("table_name", "row_key", F.session_window("source_timestamp", gap).alias("s"))
-                .agg(F.count(F.lit(1)).alias("n_changes"))
-                .select("table_name", "row_key", F.col("s.start").alias("session_start"),
-                        F.col("s.end").alias("session_end"), "n_changes"))
-    run_stream(sessions, checkpoint, lambda b, i: write_batch(b, sink, i), output_mode="complete", **trigger)
+    """Bursts of changes per row: maximal runs of its change times at most ``gap``
+    apart. Each row's sessions are its streaming state (first time, last time and
+    count per session), so late changes join or merge sessions whenever they
+    arrive; each batch writes the full session list of the rows it touched."""
+    gap_us = int(log.sparkSession.sql(f"SELECT unix_micros(timestamp'1970-01-01 00:00:00 UTC' + INTERVAL {gap})")
+                 .first()[0])
+    update = sessions.session_updater(gap_us)
+    rows = log.select("table_name", row_key().alias("row_key"), F.unix_micros("source_timestamp").alias("us"))
+    per_row = rows.groupBy("table_name", "row_key").applyInPandasWithState(
+        update, outputStructType=SESSION_OUT, stateStructType=SESSION_STATE, outputMode="update",
+        timeoutConf="NoTimeout")
+    run_stream(per_row, checkpoint, lambda b, i: write_batch(b, sink, i), **trigger)
+    (log.sparkSession.createDataFrame([(gap_us,)], "gap_us bigint")
+     .write.mode("overwrite").parquet(f"{sink}_gap"))
 
 
 def read_key_change_sessions(spark: SparkSession, sink: str) -> DataFrame:
+    """Per row, the session list written by the latest batch that touched it."""
     df = read_batches(spark, sink)
-    last = df.agg(F.max("batch_id")).first()[0]
-    return df.where(F.col("batch_id") == last).drop("batch_id")
+    gap_us = spark.read.parquet(f"{sink}_gap").first()[0]
+    latest = df.groupBy("table_name", "row_key").agg(F.max("batch_id").alias("_b")).select(
+        F.col("table_name").alias("_t"), F.col("row_key").alias("_k"), "_b")
+    cond = (F.col("table_name").eqNullSafe(F.col("_t")) & F.col("row_key").eqNullSafe(F.col("_k"))
+            & (F.col("batch_id") == F.col("_b")))
+    cur = df.join(latest, cond)
+    return cur.select("table_name", "row_key", F.timestamp_micros("start_us").alias("session_start"),
+                      F.timestamp_micros(F.col("last_us") + F.lit(gap_us)).alias("session_end"), "n_changes")
 
 
 # -- live projection and aggregate -------------------------------------------------------
@@ -137,9 +160,9 @@ def live_aggregate(log: DataFrame, root: str, checkpoint: str, by: str = "status
         new = changed.select("table_name", "row_key", F.col("last").alias("new"))
         before = read_batches(spark, mirror, before=batch_id)
         if before is not None:
-            old = (before.join(new.select("table_name", "row_key"), ["table_name", "row_key"], "left_semi")
+            old = (join_null_safe(before, new.select("table_name", "row_key"), ["table_name", "row_key"], "left_semi")
                    .groupBy("table_name", "row_key").agg(F.max("last").alias("old")))
-            pairs = new.join(old, ["table_name", "row_key"], "left")
+            pairs = join_null_safe(new, old, ["table_name", "row_key"], "left")
         else:
             pairs = new.withColumn("old", F.lit(None).cast(new.schema["new"].dataType))
 

@@ -1,0 +1,49 @@
+"""Session state of one row for the streaming session job.
+
+This module is shipped to Python workers by value (it depends only on numpy and
+pandas), so executors need no installed copy of the package to run it.
+"""
+
+from __future__ import annotations
+
+
+def merge_sessions(starts, lasts, counts, times, gap_us: int):
+    """Merges a row's stored sessions (first time, last time, changes) with new change
+    times (epoch microseconds): after sorting by first time, an interval opens a
+    new session when it begins more than ``gap_us`` after everything before it."""
+    import numpy as np
+
+    s = np.concatenate([np.asarray(starts, dtype="int64"), np.asarray(times, dtype="int64")])
+    last = np.concatenate([np.asarray(lasts, dtype="int64"), np.asarray(times, dtype="int64")])
+    c = np.concatenate([np.asarray(counts, dtype="int64"), np.ones(len(times), dtype="int64")])
+    order = np.argsort(s, kind="stable")
+    s, last, c = s[order], last[order], c[order]
+    if len(s) == 0:
+        return s, last, c
+    reach = np.maximum.accumulate(last)
+    opens = np.concatenate([[True], s[1:] - reach[:-1] > gap_us])
+    sid = np.cumsum(opens) - 1
+    n = int(sid[-1]) + 1
+    out_l = np.full(n, np.iinfo("int64").min, dtype="int64")
+    np.maximum.at(out_l, sid, last)
+    out_c = np.bincount(sid, weights=c, minlength=n).astype("int64")
+    return s[opens], out_l, out_c
+
+
+def session_updater(gap_us: int):
+    """The per-row state function: new change times in, the row's full session list
+    out, the merged sessions kept as state."""
+
+    def update(key, frames, state):
+        import numpy as np
+        import pandas as pd
+
+        parts = [f["us"].to_numpy(dtype="int64") for f in frames]
+        times = np.concatenate(parts) if parts else np.array([], dtype="int64")
+        old = state.get if state.exists else ([], [], [])
+        s, last, c = merge_sessions(old[0], old[1], old[2], times, gap_us)
+        state.update((s.tolist(), last.tolist(), c.tolist()))
+        yield pd.DataFrame({"table_name": [key[0]] * len(s), "row_key": [key[1]] * len(s),
+                            "start_us": s, "last_us": last, "n_changes": c})
+
+    return update
