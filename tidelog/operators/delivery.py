@@ -46,7 +46,8 @@ def keyed_messages(log: DataFrame, partitions: int = 12) -> DataFrame:
     partition; ``position`` numbers them from 1 per partition in change order."""
     keyed = log.select(
         "event_id", "source_timestamp", "id",
-        F.encode(F.concat_ws(":", F.col("table_name"), row_key().cast("string")), "UTF-8").alias("key"))
+        F.encode(F.concat(F.col("table_name"), F.lit(":"), F.coalesce(row_key().cast("string"), F.lit(""))),
+                 "UTF-8").alias("key"))
     keyed = keyed.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
     placed = ordered_position(keyed, ["partition"], ["source_timestamp", "id"], out="position")
     return placed.select("event_id", "key", "partition", "position")
@@ -58,9 +59,11 @@ def route_events(log: DataFrame, config: DataFrame) -> DataFrame:
     routes = (config.where(F.col("enabled"))
               .select("connector", "table_name", F.explode("sinks").alias("destination"))
               .where(F.col("destination").isNotNull()).distinct())
+    # Routes are distinct per (connector, table, destination), so each log row
+    # meets each destination once: no distinct over the (large) output is needed.
     return (log.select("id", "event_id", "connector", "table_name")
             .join(routes, ["connector", "table_name"])
-            .select("id", "event_id", "destination").distinct())
+            .select("id", "event_id", "destination"))
 
 
 # --- validation of raw topic records -------------------------------------------------
