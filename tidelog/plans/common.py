@@ -50,7 +50,7 @@ def seeded_state(spark: SparkSession, tables: TableFolder, root: str | None, nam
     root = root or work_dir(spark, name)
 
     def opt(n):
-        return tables.read(n) if n and tables.has(n) else None
+        return (lambda: tables.read(n)) if n and tables.has(n) else None
 
     return CaptureState(spark, root, seed_log=opt(log_table), seed_acks=opt(acks_table),
                         seed_offsets=opt(offsets_table))

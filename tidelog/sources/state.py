@@ -130,15 +130,31 @@ def batch_ids(spark: SparkSession, folder: str) -> list[int]:
 class CaptureState:
     """Append-only state of one pipeline: event log, acks and offsets."""
 
-    def __init__(self, spark: SparkSession, root: str, seed_log: DataFrame | None = None,
-                 seed_acks: DataFrame | None = None, seed_offsets: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, seed_log=None, seed_acks=None, seed_offsets=None):
+        """Seeds are DataFrames, or functions returning one, read on first use."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.seed_log = seed_log
-        self.seed_acks = seed_acks
-        self.seed_offsets = seed_offsets
+        self._seeds = {"log": seed_log, "acks": seed_acks, "offsets": seed_offsets}
         self._seed_last_id: int | None = None
 
+    def _seed(self, kind: str) -> DataFrame | None:
+        s = self._seeds[kind]
+        if callable(s):
+            s = self._seeds[kind] = s()
+        return s
+
+    @property
+    def seed_log(self) -> DataFrame | None:
+        return self._seed("log")
+
+    @property
+    def seed_acks(self) -> DataFrame | None:
+        return self._seed("acks")
+
+    @property
+    def seed_offsets(self) -> DataFrame | None:
+        return self._seed("offsets")
+
     # -- paths ---------------------------------------------------------------
     def _folder(self, kind: str) -> str:
         return f"{self.root}/{kind}"
