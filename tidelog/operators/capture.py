@@ -30,6 +30,9 @@ class SourceMeta:
     schema: str = "public"
     key: str = "id"
     watermark: str = "updated_at"
+    # "deterministic": ids fixed by the change, so a repeat capture is dropped on
+    # append; "random": a fresh UUID per capture (a repeat becomes a new event).
+    id_mode: str = "deterministic"
 
 
 def check_watermark(df: DataFrame, column: str) -> None:
@@ -77,7 +80,9 @@ def row_images(df: DataFrame, key: str = "id", out: str = "image") -> DataFrame:
 def change_id(meta: SourceMeta, key: Column, ts: Column, operation: Column) -> Column:
     """Event id of a polled change: fixed by source, row key, change time (to the
     microsecond) and operation, so capturing the same row version again gives the
-    same id."""
+    same id. In ``random`` mode every capture gets a fresh UUID instead."""
+    if meta.id_mode == "random":
+        return F.uuid()
     return event_id(F.lit(meta.connector), F.lit(meta.database), F.lit(meta.schema),
                     F.lit(meta.table), key, F.unix_micros(ts), operation)
 

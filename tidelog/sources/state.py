@@ -232,7 +232,7 @@ class CaptureState:
         return hi
 
     def append_events(self, events: DataFrame, now=None, batch_id: int | None = None,
-                      time_pruned: bool = True, order=None) -> DataFrame:
+                      time_pruned: bool = True, order=None, stats: tuple | None = None) -> DataFrame:
         """Append change events, skipping ids the log already holds (first write wins).
 
         ``events`` has the log columns except ``id``, ``published``, ``published_at``
@@ -242,6 +242,8 @@ class CaptureState:
         batch's range of change dates and times: exact whenever equal event ids imply
         equal change times, as they do for deterministic ids. ``order`` overrides
         the arrival order used for numbering (a feed numbers by its log position).
+        ``stats`` is the batch's (least change time, greatest change time, rows) when
+        already known, for example observed while staging it.
 
         Returns the rows this append added, read back from storage.
         """
@@ -252,7 +254,9 @@ class CaptureState:
         target = self._batch_path("log", batch_id)
         # A retried batch must not see its own earlier attempt as existing rows.
         existing = self.log().where(F.col("batch_id") != batch_id)
-        lo, hi, n = events.agg(F.min("source_timestamp"), F.max("source_timestamp"), F.count(F.lit(1))).first()
+        if stats is None:
+            stats = events.agg(F.min("source_timestamp"), F.max("source_timestamp"), F.count(F.lit(1))).first()
+        lo, hi, n = stats
         new = idempotent_new_rows(existing, events, time_pruned=time_pruned, time_range=(lo, hi))
         created = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
         new = (new.withColumn("published", F.lit(False))
