@@ -85,3 +85,29 @@ def test_consumer_dedup_keeps_first_record(spark, data_root, scratch):
     _, w = rows_of_spark(want)
     _, g = rows_of_spark(out)
     assert same_rows(w, g)
+
+
+def test_streaming_pipeline_delivers_each_event_once(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001", "shop_orders.parquet")
+    orders = _split(spark, src, f"{scratch}/parts", 2, "id")
+    tables = f"{scratch}/tables"
+    root = f"{scratch}/pipe"
+    for part in (1, 2):
+        _stage(spark, f"{scratch}/parts", tables, "shop_orders", part)
+        sent = streams.streaming_pipeline(spark, tables, state_root=root)
+    keys = [r[0] for r in sent.select("key").collect()]
+    assert len(keys) == len(set(keys)) == orders.where(F.col("updated_at").isNotNull()).count()
+
+
+def test_scheduled_capture_runs_increments(spark, data_root, scratch):
+    from tidelog.operators.capture import SourceMeta
+    from tidelog.sources.state import CaptureState
+    from tidelog.streaming.jobs import scheduled_capture
+
+    src = os.path.join(data_root, "sf0.001", "shop_orders.parquet")
+    state = CaptureState(spark, f"{scratch}/sched")
+    scheduled_capture(spark, lambda: spark.read.parquet(src), state, SourceMeta(table="shop_orders"),
+                      "postgres:shop_orders", f"{scratch}/sched_ck", interval="1 second", runs=2)
+    want = spark.read.parquet(src).where(F.col("updated_at").isNotNull()).count()
+    assert state.log().count() == want
+    assert state.offsets().count() == 1  # the second run found nothing new

@@ -86,3 +86,19 @@ def consumer_dedup(spark: SparkSession, tables: str, state_root: str | None = No
     root = _root(spark, state_root, "consumer_dedup")
     jobs.consumer_dedup(_stream(spark, tables, "topic_messages", max_files), f"{root}/out", f"{root}/checkpoint")
     return jobs.read_consumer_dedup(spark, f"{root}/out")
+
+
+def streaming_pipeline(spark: SparkSession, tables: str, table: str = "shop_orders",
+                       connector_id: str = "postgres:shop_orders", state_root: str | None = None,
+                       now=None, kafka: dict | None = None) -> DataFrame:
+    """The whole flow as streams: the source table's files are captured into the
+    event log, and the log's new batches are relayed to the change topic with acks.
+    Run it again on the same ``state_root`` to continue after a stop. Returns every
+    record the relay has sent."""
+    root = _root(spark, state_root, "streaming_pipeline")
+    state = CaptureState(spark, f"{root}/state")
+    jobs.continuous_capture(_stream(spark, tables, table, None), state, SourceMeta(table=table),
+                            f"{root}/capture_checkpoint", connector_id, now)
+    relay = CaptureState(spark, f"{root}/relay")
+    jobs.stream_relay(jobs.log_stream(state), relay, f"{root}/topic", f"{root}/relay_checkpoint", now, kafka)
+    return spark.read.schema("log_id bigint, topic string, key binary, value binary").parquet(f"{root}/topic")

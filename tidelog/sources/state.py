@@ -277,21 +277,25 @@ class CaptureState:
 
     # -- acks ----------------------------------------------------------------
     def acks(self) -> DataFrame:
+        """Every delivery mark (seed and appended) with the ``batch_id`` that wrote it
+        (-1 for the seed)."""
         parts = []
         if self.seed_acks is not None:
-            parts.append(self.seed_acks.select(*[f.name for f in ACK_SCHEMA.fields]))
-        written = self._read_written("acks", ACK_SCHEMA)
+            parts.append(self.seed_acks.select(*[f.name for f in ACK_SCHEMA.fields]).withColumn("batch_id", F.lit(-1)))
+        written = self._read_written("acks", ACK_SCHEMA, ["batch_id"])
         if written is not None:
             parts.append(written)
         if not parts:
-            return self.spark.createDataFrame([], ACK_SCHEMA)
+            return self.spark.createDataFrame([], ACK_SCHEMA).withColumn("batch_id", F.lit(None).cast("int"))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
 
     def append_acks(self, acks: DataFrame, batch_id: int | None = None) -> None:
-        """Record delivery marks by appending them; the log is never rewritten."""
+        """Records delivery marks by appending them as batch ``batch_id`` (the next one
+        by default), replacing an earlier attempt of the same batch; the log is never
+        rewritten."""
         if batch_id is None:
             batch_id = self.next_batch_id("acks")
         acks.select(*[f.name for f in ACK_SCHEMA.fields]).write.mode("overwrite").parquet(

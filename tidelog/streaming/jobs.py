@@ -203,3 +203,71 @@ def read_consumer_dedup(spark: SparkSession, sink: str) -> DataFrame:
     cur = read_latest(spark, sink, ["event_id"])
     return cur.select("event_id", F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"),
                       F.col("first.timestamp").alias("timestamp"), "copies")
+
+
+# -- relay and whole pipeline ------------------------------------------------------------
+
+def log_stream(state: CaptureState, max_files: int | None = None) -> DataFrame:
+    """The appended part of a state's event log as a stream: every batch folder the
+    capture writes becomes new input."""
+    from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+
+    from tidelog.sources.state import STORED_LOG_SCHEMA
+
+    schema = StructType(list(STORED_LOG_SCHEMA.fields) + [StructField("batch_id", IntegerType()),
+                                                           StructField("event_date", DateType())])
+    reader = state.spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.option("basePath", f"{state.root}/log").parquet(f"{state.root}/log")
+
+
+def stream_relay(events: DataFrame, relay: CaptureState, sink: str, checkpoint: str, now=None,
+                 kafka: dict | None = None, **trigger) -> None:
+    """Relays newly logged events as they arrive: each micro-batch sends its events
+    that have no ack yet (in log id order) and then records their acks. The acks of
+    micro-batch N are written as relay batch N, so a retried micro-batch rewrites
+    the same records and acks instead of adding copies."""
+    from tidelog.operators.delivery import TOPIC, message_value
+    from tidelog.operators.log import KAFKA_DESTINATION, pending
+    from tidelog.plans.relay import send
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # A retried micro-batch must not count its own earlier acks as delivered.
+        acks = relay.acks().where(F.col("batch_id") != batch_id)
+        pend = pending(batch, acks)
+        records = pend.select(F.col("id").alias("log_id"), "event_id", F.lit(TOPIC).alias("topic"),
+                              F.encode("event_id", "UTF-8").alias("key"), message_value(pend).alias("value"))
+        plan_path = f"{relay.root}/relay_plans/batch_id={batch_id}"
+        records.write.mode("overwrite").parquet(plan_path)
+        plan = batch.sparkSession.read.schema(records.schema).parquet(plan_path)
+        send(plan.orderBy("log_id").select("log_id", "topic", "key", "value"), f"{sink}/batch_id={batch_id}", kafka)
+        stamp = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+        relay.append_acks(plan.select("event_id", F.lit(KAFKA_DESTINATION).alias("destination"),
+                                      stamp.alias("published_at")), batch_id=batch_id)
+
+    run_stream(events, checkpoint, handle, output_mode="append", **trigger)
+
+
+def scheduled_capture(spark: SparkSession, read_source, state: CaptureState, meta: SourceMeta, connector_id: str,
+                      checkpoint: str, interval: str = "2 seconds", runs: int | None = None, now=None):
+    """Captures a batch-only source (such as a JDBC table) on a schedule: every tick
+    of a rate stream runs one capture increment (offset, filter, stage, append,
+    offset commit). ``read_source()`` returns the source DataFrame afresh each run.
+    With ``runs`` the query stops after that many increments; otherwise it is
+    returned running."""
+    import time
+
+    from tidelog.plans.capture import capture_table
+
+    def handle(_: DataFrame, batch_id: int) -> None:
+        capture_table(state, read_source(), meta, connector_id, now=now)
+
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
+    q = run_stream(ticks, checkpoint, handle, output_mode="append", available_now=False, processing_time=interval)
+    if runs is None:
+        return q
+    while q.isActive and (q.lastProgress is None or q.lastProgress["batchId"] < runs - 1):
+        time.sleep(0.2)
+    q.stop()
+    return q
