@@ -20,9 +20,10 @@ REPORT_SCHEMA = StructType([
 
 
 def write_table(df: DataFrame, path: str, partition_by=()) -> DataFrame:
-    """Writes ``df`` as a Parquet table at ``path`` (replacing it) and reads it back,
-    which also cuts the lineage of whatever computed it."""
-    w = df.write.mode("overwrite")
+    """Writes ``df`` as a Parquet table at ``path``, which must not exist yet (nothing
+    is ever replaced), and reads it back, which also cuts the lineage of whatever
+    computed it."""
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

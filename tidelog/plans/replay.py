@@ -26,5 +26,5 @@ def replay_to_sink(log: DataFrame, start, end, tables, path: str, topic: str = "
     leaving acks and offsets untouched. Returns the replayed rows."""
     rows = replay_events(log, start, end, tables)
     log_rows = log.join(rows.select("id"), "id", "left_semi")
-    topic_records(log_rows, topic).write.mode("overwrite").parquet(path)
+    topic_records(log_rows, topic).write.parquet(path)
     return rows

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tidelog.operators.capture import SourceMeta
 from tidelog.plans.capture import EVENT_COLUMNS
+from tidelog.plans.relay import PLAN_SCHEMA
+from tidelog.sources.batches import read_batches
 from tidelog.sources.state import CaptureState, work_dir
 from tidelog.sources.tables import TableFolder
 from tidelog.streaming import jobs
@@ -101,4 +103,6 @@ def streaming_pipeline(spark: SparkSession, tables: str, table: str = "shop_orde
                             f"{root}/capture_checkpoint", connector_id, now)
     relay = CaptureState(spark, f"{root}/relay")
     jobs.stream_relay(jobs.log_stream(state), relay, f"{root}/topic", f"{root}/relay_checkpoint", now, kafka)
-    return spark.read.schema("log_id bigint, topic string, key binary, value binary").parquet(f"{root}/topic")
+    sent = read_batches(spark, f"{root}/topic", PLAN_SCHEMA)
+    return sent.select("log_id", "topic", "key", "value") if sent is not None else spark.createDataFrame(
+        [], "log_id bigint, topic string, key binary, value binary")

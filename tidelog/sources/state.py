@@ -3,13 +3,14 @@
 Parquet tables cannot be updated in place, so all three are append-only folders
 under one state root, written one batch at a time:
 
-* ``log/batch_id=N/``     change events, with their arrival sequence ``id``
-* ``acks/batch_id=N/``    delivery marks (event_id, destination, published_at)
-* ``offsets/batch_id=N/`` offset commits (commit_seq, connector_id, last_offset, updated_at)
-
-A batch folder is written whole with ``overwrite``, so a retried batch replaces its
-own earlier attempt instead of adding to it: a lost executor or a restarted driver
-never duplicates rows. The published flag of the log is derived from the acks on
+* ``log/batch_id=N/``      change events with their arrival sequence ``id``, by change date
+* ``acks/batch_id=N/``     delivery marks (event_id, destination, published_at)
+* ``offsets/batch_id=N/``  offset commits (commit_seq, connector_id, last_offset, updated_at)
+* ``sequence/batch_id=N/`` the id range each log batch used
+
+Each write of a batch is a new attempt folder (``tidelog.sources.batches``) and
+readers take the latest committed attempt of every batch, so a retried batch never
+duplicates rows and nothing written earlier is ever removed. The published flag of the log is derived from the acks on
 read, never rewritten. An existing log, acks table or offsets table (for example an
 export of a database-backed outbox) can seed the state; it is read, never written.
 """
@@ -33,6 +34,7 @@ from pyspark.sql.types import (
 )
 
 from tidelog.functions.images import row_key
+from tidelog.sources.batches import batch_ids, path_exists, read_attempt, read_batches, write_batch
 
 
 def event_date(ts: str):
@@ -70,6 +72,12 @@ ACK_SCHEMA = StructType([
     StructField("published_at", TimestampType()),
 ])
 
+SEQUENCE_SCHEMA = StructType([
+    StructField("first_id", LongType()),
+    StructField("last_id", LongType()),
+    StructField("n_rows", LongType()),
+])
+
 OFFSET_SCHEMA = StructType([
     StructField("commit_seq", LongType()),
     StructField("connector_id", StringType()),
@@ -101,32 +109,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tidelog/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def batch_ids(spark: SparkSession, folder: str) -> list[int]:
-    """Batch numbers written under ``folder`` (from the folder listing, not the data)."""
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch_id="):
-            fs2, sub = _fs(spark, st.getPath().toString() + "/_SUCCESS")
-            if fs2.exists(sub):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 class CaptureState:
     """Append-only state of one pipeline: event log, acks and offsets."""
 
@@ -159,26 +141,19 @@ class CaptureState:
     def _folder(self, kind: str) -> str:
         return f"{self.root}/{kind}"
 
-    def _batch_path(self, kind: str, batch_id: int) -> str:
-        return f"{self._folder(kind)}/batch_id={batch_id}"
-
     def next_batch_id(self, kind: str = "log") -> int:
         ids = batch_ids(self.spark, self._folder(kind))
         return (ids[-1] + 1) if ids else 0
 
-    def _read_written(self, kind: str, schema: StructType, extra: list[str] = ()) -> DataFrame | None:
-        """Rows of the committed batch folders of ``kind``, read with a fixed schema
-        (so empty batches are harmless); partition columns come from the paths."""
-        ids = batch_ids(self.spark, self._folder(kind))
-        if not ids:
+    def _read_written(self, kind: str, schema: StructType, partitions=()) -> DataFrame | None:
+        """Rows of the committed batches of ``kind`` (latest attempt of each), read
+        with a fixed schema, plus ``batch_id`` and any ``partitions`` columns from
+        the paths."""
+        parts = [StructField(n, _EXTRA_TYPES[n]) for n in partitions]
+        df = read_batches(self.spark, self._folder(kind), schema, parts)
+        if df is None:
             return None
-        full = StructType(list(schema.fields) + [StructField(n, _EXTRA_TYPES[n]) for n in extra])
-        if "batch_id" not in extra:
-            full = full.add("batch_id", IntegerType())
-        paths = [self._batch_path(kind, b) for b in ids]
-        df = self.spark.read.schema(full).option("basePath", self._folder(kind)).parquet(*paths)
-        cols = [f.name for f in schema.fields] + list(extra)
-        return df.select(*cols)
+        return df.select(*[f.name for f in schema.fields], *partitions, F.col("batch_id").cast("int"))
 
     # -- event log -----------------------------------------------------------
     def log(self) -> DataFrame:
@@ -193,10 +168,9 @@ class CaptureState:
             parts.append(seed.withColumn("row_key", row_key().cast("string"))
                          .withColumn("event_date", event_date("source_timestamp"))
                          .withColumn("batch_id", F.lit(-1)))
-        written = self._read_written("log", LOG_SCHEMA, ["row_key", "event_date", "batch_id"])
+        written = self._read_written("log", STORED_LOG_SCHEMA, ["event_date"])
         if written is not None:
-            parts.append(written.select(*STORED_LOG_COLUMNS, F.col("event_date").cast("date"),
-                                        F.col("batch_id").cast("int")))
+            parts.append(written)
         if not parts:
             return (self.spark.createDataFrame([], LOG_SCHEMA)
                     .withColumn("row_key", F.lit(None).cast("string"))
@@ -212,11 +186,13 @@ class CaptureState:
         if self.seed_log is None:
             return 0
         if self._seed_last_id is None:
-            path = f"{self.root}/seed_sequence"
-            if not path_exists(self.spark, path + "/_SUCCESS"):
-                (self.seed_log.agg(F.coalesce(F.max("id"), F.lit(0)).alias("last_id"))
-                 .write.mode("overwrite").parquet(path))
-            self._seed_last_id = int(self.spark.read.schema("last_id bigint").parquet(path).first()["last_id"])
+            folder = f"{self.root}/seed_sequence"
+            schema = StructType([StructField("last_id", LongType())])
+            df = read_batches(self.spark, folder, schema)
+            if df is None:
+                write_batch(self.seed_log.agg(F.coalesce(F.max("id"), F.lit(0)).alias("last_id")), folder, 0)
+                df = read_batches(self.spark, folder, schema)
+            self._seed_last_id = int(df.first()["last_id"])
         return self._seed_last_id
 
     def last_sequence(self, excluding: int | None = None) -> int:
@@ -224,10 +200,9 @@ class CaptureState:
         per-batch sequence manifest: no scan of the log itself."""
         hi = self._seed_sequence()
         folder = self._folder("sequence")
-        ids = [b for b in batch_ids(self.spark, folder) if b != excluding]
-        if ids:
-            m = (self.spark.read.schema("first_id bigint, last_id bigint, n_rows bigint")
-                 .parquet(*[f"{folder}/batch_id={b}" for b in ids]).agg(F.max("last_id")).first()[0])
+        df = read_batches(self.spark, folder, SEQUENCE_SCHEMA, keep=lambda b: b != excluding)
+        if df is not None:
+            m = df.agg(F.max("last_id")).first()[0]
             hi = max(hi, int(m or 0))
         return hi
 
@@ -251,7 +226,6 @@ class CaptureState:
 
         if batch_id is None:
             batch_id = self.next_batch_id("log")
-        target = self._batch_path("log", batch_id)
         # A retried batch must not see its own earlier attempt as existing rows.
         existing = self.log().where(F.col("batch_id") != batch_id)
         if stats is None:
@@ -267,12 +241,11 @@ class CaptureState:
         from tidelog.operators.ordered import MAX_ROWS_PER_TASK
         numbered = log_sequence(new, start=start, seq_col="id", order=order or ARRIVAL_ORDER,
                                 chunked=n > MAX_ROWS_PER_TASK)
-        (numbered.select(*STORED_LOG_COLUMNS).withColumn("event_date", event_date("source_timestamp"))
-         .write.mode("overwrite").partitionBy("event_date").parquet(target))
-        schema = StructType(list(STORED_LOG_SCHEMA.fields) + [StructField("event_date", DateType())])
-        added = self.spark.read.schema(schema).parquet(target)
-        (added.agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count(F.lit(1)).alias("n_rows"))
-         .write.mode("overwrite").parquet(self._batch_path("sequence", batch_id)))
+        target = write_batch(numbered.select(*STORED_LOG_COLUMNS).withColumn("event_date", event_date("source_timestamp")),
+                             self._folder("log"), batch_id, partition_by=["event_date"])
+        added = read_attempt(self.spark, target, STORED_LOG_SCHEMA, [StructField("event_date", DateType())])
+        write_batch(added.agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"),
+                              F.count(F.lit(1)).alias("n_rows")), self._folder("sequence"), batch_id)
         return added
 
     # -- acks ----------------------------------------------------------------
@@ -282,7 +255,7 @@ class CaptureState:
         parts = []
         if self.seed_acks is not None:
             parts.append(self.seed_acks.select(*[f.name for f in ACK_SCHEMA.fields]).withColumn("batch_id", F.lit(-1)))
-        written = self._read_written("acks", ACK_SCHEMA, ["batch_id"])
+        written = self._read_written("acks", ACK_SCHEMA)
         if written is not None:
             parts.append(written)
         if not parts:
@@ -298,8 +271,7 @@ class CaptureState:
         rewritten."""
         if batch_id is None:
             batch_id = self.next_batch_id("acks")
-        acks.select(*[f.name for f in ACK_SCHEMA.fields]).write.mode("overwrite").parquet(
-            self._batch_path("acks", batch_id))
+        write_batch(acks.select(*[f.name for f in ACK_SCHEMA.fields]), self._folder("acks"), batch_id)
 
     # -- offsets -------------------------------------------------------------
     def offsets(self) -> DataFrame:
@@ -308,7 +280,7 @@ class CaptureState:
             parts.append(self.seed_offsets.select(*[f.name for f in OFFSET_SCHEMA.fields]))
         written = self._read_written("offsets", OFFSET_SCHEMA)
         if written is not None:
-            parts.append(written)
+            parts.append(written.drop("batch_id"))
         if not parts:
             return self.spark.createDataFrame([], OFFSET_SCHEMA)
         out = parts[0]
@@ -335,5 +307,4 @@ class CaptureState:
         rows = (offsets.where(F.col("last_offset").isNotNull())
                 .withColumn("commit_seq", F.lit(int(hi)) + F.row_number().over(w))
                 .withColumn("updated_at", stamp))
-        rows.select(*[f.name for f in OFFSET_SCHEMA.fields]).write.mode("overwrite").parquet(
-            self._batch_path("offsets", batch_id))
+        write_batch(rows.select(*[f.name for f in OFFSET_SCHEMA.fields]), self._folder("offsets"), batch_id)

@@ -16,6 +16,8 @@ from tidelog.operators.projection import finish_aggregate, image_measures, is_li
 from tidelog.operators.ordered import join_null_safe
 from tidelog.sources.state import CaptureState
 from tidelog.streaming import sessions
+from tidelog.sources.batches import read_attempt
+from tidelog.sources.batches import write_batch as write_attempt
 from tidelog.streaming.sinks import read_batches, read_latest, run_stream, write_batch
 
 # The session state function runs on Python workers; ship its module by value.
@@ -36,9 +38,8 @@ def continuous_capture(source: DataFrame, state: CaptureState, meta: SourceMeta,
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col(meta.watermark).isNotNull() & F.col(meta.key).isNotNull())
         events = captured_events(rows, meta, now)
-        staged_path = f"{state.root}/staging/batch_id={batch_id}"
-        events.write.mode("overwrite").parquet(staged_path)
-        staged = batch.sparkSession.read.parquet(staged_path)
+        staged = read_attempt(batch.sparkSession, write_attempt(events, f"{state.root}/staging", batch_id),
+                              events.schema)
         state.append_events(staged, now=now, batch_id=batch_id)
         _, prev, _ = stored_offset(state.offsets(), connector_id)
         hi = F.max("source_timestamp")
@@ -105,14 +106,12 @@ def key_change_sessions(log: DataFrame, sink: str, checkpoint: str, gap: str = "
         update, outputStructType=SESSION_OUT, stateStructType=SESSION_STATE, outputMode="update",
         timeoutConf="NoTimeout")
     run_stream(per_row, checkpoint, lambda b, i: write_batch(b, sink, i), **trigger)
-    (log.sparkSession.createDataFrame([(gap_us,)], "gap_us bigint")
-     .write.mode("overwrite").parquet(f"{sink}_gap"))
 
 
-def read_key_change_sessions(spark: SparkSession, sink: str) -> DataFrame:
+def read_key_change_sessions(spark: SparkSession, sink: str, gap: str = "30 minutes") -> DataFrame:
     """Per row, the session list written by the latest batch that touched it."""
     df = read_batches(spark, sink)
-    gap_us = spark.read.parquet(f"{sink}_gap").first()[0]
+    gap_us = int(spark.sql(f"SELECT unix_micros(timestamp'1970-01-01 00:00:00 UTC' + INTERVAL {gap})").first()[0])
     latest = df.groupBy("table_name", "row_key").agg(F.max("batch_id").alias("_b")).select(
         F.col("table_name").alias("_t"), F.col("row_key").alias("_k"), "_b")
     cond = (F.col("table_name").eqNullSafe(F.col("_t")) & F.col("row_key").eqNullSafe(F.col("_k"))
@@ -210,11 +209,14 @@ def read_consumer_dedup(spark: SparkSession, sink: str) -> DataFrame:
 def log_stream(state: CaptureState, max_files: int | None = None) -> DataFrame:
     """The appended part of a state's event log as a stream: every batch folder the
     capture writes becomes new input."""
-    from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+    from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
     from tidelog.sources.state import STORED_LOG_SCHEMA
 
+    # Path columns: batch, attempt (a retried append writes a second attempt, whose
+    # repeated events the relay drops by event id) and change date.
     schema = StructType(list(STORED_LOG_SCHEMA.fields) + [StructField("batch_id", IntegerType()),
+                                                           StructField("attempt", StringType()),
                                                            StructField("event_date", DateType())])
     reader = state.spark.readStream.schema(schema)
     if max_files:
@@ -235,13 +237,13 @@ def stream_relay(events: DataFrame, relay: CaptureState, sink: str, checkpoint:
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A retried micro-batch must not count its own earlier acks as delivered.
         acks = relay.acks().where(F.col("batch_id") != batch_id)
-        pend = pending(batch, acks)
+        # A batch folder read twice (a retried append) carries its events twice.
+        pend = pending(batch.dropDuplicates(["event_id"]), acks)
         records = pend.select(F.col("id").alias("log_id"), "event_id", F.lit(TOPIC).alias("topic"),
                               F.encode("event_id", "UTF-8").alias("key"), message_value(pend).alias("value"))
-        plan_path = f"{relay.root}/relay_plans/batch_id={batch_id}"
-        records.write.mode("overwrite").parquet(plan_path)
-        plan = batch.sparkSession.read.schema(records.schema).parquet(plan_path)
-        send(plan.orderBy("log_id").select("log_id", "topic", "key", "value"), f"{sink}/batch_id={batch_id}", kafka)
+        plan = read_attempt(batch.sparkSession, write_attempt(records, f"{relay.root}/relay_plans", batch_id),
+                            records.schema)
+        send(plan.orderBy("log_id").select("log_id", "topic", "key", "value"), sink, batch_id, kafka)
         stamp = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
         relay.append_acks(plan.select("event_id", F.lit(KAFKA_DESTINATION).alias("destination"),
                                       stamp.alias("published_at")), batch_id=batch_id)

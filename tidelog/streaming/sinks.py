@@ -1,37 +1,39 @@
 """Micro-batch sinks that survive retries and restarts.
 
-Every micro-batch writes to ``<sink>/batch_id=N`` with overwrite: if the batch is
-retried after a failure (same id, same input, per the checkpoint's offset log) it
-replaces its own earlier attempt. Reading the sink back takes, per key, the row of
-the latest batch, which is the current value of an update-mode aggregation.
+Every micro-batch writes a new attempt of ``<sink>/batch_id=N`` (see
+``tidelog.sources.batches``): if the batch is retried after a failure (same id, same
+input, per the checkpoint's offset log) readers see only its latest complete
+attempt. Reading the sink back takes, per key, the row of the latest batch, which
+is the current value of an update-mode aggregation.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.sources.state import batch_ids
-
-
-def batch_folder(sink: str, batch_id: int) -> str:
-    return f"{sink}/batch_id={batch_id}"
+from tidelog.sources import batches
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
-    """Writes one micro-batch's output, replacing an earlier attempt of the batch."""
-    df.write.mode("overwrite").parquet(batch_folder(sink, batch_id))
+    """Writes one micro-batch's output as a new attempt of the batch."""
+    batches.write_batch(df, sink, batch_id)
 
 
 def read_batches(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame | None:
-    """All committed batch folders of a sink (only those before ``before`` when given)."""
-    ids = [b for b in batch_ids(spark, sink) if before is None or b < before]
-    if not ids:
+    """The latest committed attempt of every batch of a sink (only batches before
+    ``before`` when given), with ``batch_id``; None when there is none."""
+    paths = [p for b, p in batches.committed_batches(spark, sink).items() if before is None or b < before]
+    if not paths:
+        return None
+    try:
+        df = spark.read.option("basePath", sink).parquet(*paths)
+    except AnalysisException:
         return None
-    df = spark.read.option("basePath", sink).parquet(*[batch_folder(sink, b) for b in ids])
-    return df.withColumn("batch_id", F.col("batch_id").cast("long"))
+    return df.drop("attempt").withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
 def read_latest(spark: SparkSession, sink: str, keys: Sequence[str], schema=None) -> DataFrame:
