@@ -1,4 +1,4 @@
-"""Small table folders built by the tests."""
+"""Small table folders built by the tests. The rows are made up for the tests."""
 
 from __future__ import annotations
 

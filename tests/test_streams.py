@@ -77,9 +77,9 @@ def test_consumer_dedup_keeps_first_record(spark, data_root, scratch):
     folder = os.path.join(data_root, "odd")
     out = streams.consumer_dedup(spark, folder, state_root=f"{scratch}/cd")
     recs = spark.read.parquet(f"{folder}/topic_messages.parquet")
-    verdict = delivery.dead_letter(recs).where("valid").join(
+    checked = delivery.dead_letter(recs).where("valid").join(
         recs.select("partition", "offset", "timestamp"), ["partition", "offset"])
-    firsts = verdict.groupBy("event_id").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("f"),
+    firsts = checked.groupBy("event_id").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("f"),
                                              F.count(F.lit(1)).alias("copies"))
     want = firsts.select("event_id", "f.partition", "f.offset", "f.timestamp", "copies")
     _, w = rows_of_spark(want)
