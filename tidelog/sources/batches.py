@@ -28,14 +28,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _subdirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(p)
-            if st.isDirectory() and st.getPath().getName().startswith(prefix)]
-
-
 def new_attempt(folder: str, batch_id: int) -> str:
     """A fresh attempt path of a batch; names sort by creation time."""
     return f"{folder}/batch_id={batch_id}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -52,14 +44,20 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by=()) -> s
 
 
 def committed_batches(spark: SparkSession, folder: str) -> dict[int, str]:
-    """Batch number -> path of its latest committed attempt."""
-    out = {}
-    for b in _subdirs(spark, folder, "batch_id="):
-        attempts = sorted(_subdirs(spark, f"{folder}/{b}", "attempt="), reverse=True)
-        for a in attempts:
-            if path_exists(spark, f"{folder}/{b}/{a}/_SUCCESS"):
-                out[int(b.split("=", 1)[1])] = f"{folder}/{b}/{a}"
-                break
+    """Batch number -> path of its latest committed attempt, from one glob over the
+    attempts' commit markers."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return {}
+    jvm = spark.sparkContext._jvm
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id=*/attempt=*/_SUCCESS")) or []
+    out: dict[int, str] = {}
+    for st in found:
+        attempt = st.getPath().getParent()
+        batch = int(attempt.getParent().getName().split("=", 1)[1])
+        path = attempt.toString()
+        if batch not in out or path > out[batch]:
+            out[batch] = path
     return dict(sorted(out.items()))
 
 

@@ -34,7 +34,7 @@ from pyspark.sql.types import (
 )
 
 from tidelog.functions.images import row_key
-from tidelog.sources.batches import batch_ids, path_exists, read_attempt, read_batches, write_batch
+from tidelog.sources.batches import batch_ids, read_attempt, read_batches, write_batch
 
 
 def event_date(ts: str):
