@@ -28,7 +28,9 @@ class SourceMeta:
     connector: str = "postgres"
     database: str = "source_db"
     schema: str = "public"
-    key: str = "id"
+    # One key column, several (a composite key, written as a JSON array), or None
+    # for a keyless table (the row image is the key, so identical rows merge).
+    key: str | tuple | None = "id"
     watermark: str = "updated_at"
     # "deterministic": ids fixed by the change, so a repeat capture is dropped on
     # append; "random": a fresh UUID per capture (a repeat becomes a new event).
@@ -77,6 +79,27 @@ def row_images(df: DataFrame, key: str = "id", out: str = "image") -> DataFrame:
     return df.select(F.col(key), row_image(df).alias(out))
 
 
+def key_text(meta: SourceMeta, df: DataFrame) -> Column:
+    """The row key as text: the key column in decimal or as written, a JSON array for
+    a composite key, or a hash of the whole row image for a keyless table."""
+    if meta.key is None:
+        return F.sha2(row_image(df), 256)
+    if isinstance(meta.key, str):
+        return F.col(meta.key).cast("string")
+    return F.to_json(F.array(*[F.col(k).cast("string") for k in meta.key]))
+
+
+def key_present(meta: SourceMeta) -> Column:
+    """Rows whose key is complete (NULL key parts would make ids collide)."""
+    if meta.key is None:
+        return F.lit(True)
+    cols = [meta.key] if isinstance(meta.key, str) else list(meta.key)
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def change_id(meta: SourceMeta, key: Column, ts: Column, operation: Column) -> Column:
     """Event id of a polled change: fixed by source, row key, change time (to the
     microsecond) and operation, so capturing the same row version again gives the
@@ -94,7 +117,7 @@ def change_envelope(df: DataFrame, meta: SourceMeta, now=None, source_ts: Column
     the capture time; plus ``row_key`` (the key as decimal text) and any ``carry``
     columns (expressions over the source row, kept out of the image)."""
     ts = source_ts if source_ts is not None else F.col(meta.watermark).cast("timestamp")
-    key = F.col(meta.key).cast("string")
+    key = key_text(meta, df)
     op = F.lit(UPSERT)
     captured = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
     return df.select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark import cloudpickle
 
 from tidelog.functions.images import row_key
-from tidelog.operators.capture import SourceMeta, captured_events
+from tidelog.operators.capture import SourceMeta, captured_events, key_present
 from tidelog.operators.delivery import with_record_checks
 from tidelog.operators.projection import finish_aggregate, image_measures, is_live
 from tidelog.operators.ordered import join_null_safe
@@ -36,7 +36,7 @@ def continuous_capture(source: DataFrame, state: CaptureState, meta: SourceMeta,
     from tidelog.operators.offsets import stored_offset
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col(meta.watermark).isNotNull() & F.col(meta.key).isNotNull())
+        rows = batch.where(F.col(meta.watermark).isNotNull() & key_present(meta))
         events = captured_events(rows, meta, now)
         staged = read_attempt(batch.sparkSession, write_attempt(events, f"{state.root}/staging", batch_id),
                               events.schema)
