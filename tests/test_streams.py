@@ -111,3 +111,12 @@ def test_scheduled_capture_runs_increments(spark, data_root, scratch):
     want = spark.read.parquet(src).where(F.col("updated_at").isNotNull()).count()
     assert state.log().count() == want
     assert state.offsets().count() == 1  # the second run found nothing new
+
+
+def test_streaming_classifier_equals_batch(spark, data_root, scratch):
+    from tidelog.plans import reports
+
+    folder = os.path.join(data_root, "odd")
+    _, a = rows_of_spark(streams.classify_changes_stream(spark, folder, state_root=f"{scratch}/cls"))
+    _, b = rows_of_spark(reports.classify_changes(spark, folder))
+    assert same_rows(b, a)

@@ -106,3 +106,21 @@ def streaming_pipeline(spark: SparkSession, tables: str, table: str = "shop_orde
     sent = read_batches(spark, f"{root}/topic", PLAN_SCHEMA)
     return sent.select("log_id", "topic", "key", "value") if sent is not None else spark.createDataFrame(
         [], "log_id bigint, topic string, key binary, value binary")
+
+
+def classify_changes_stream(spark: SparkSession, tables: str, table: str = "account_profiles",
+                            state_root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """account_profiles versions from the log classified into INSERT / UPDATE /
+    DELETE as a stream, with before images; equals the batch classification when
+    each row's versions arrive in change order."""
+    from tidelog.streaming.sinks import read_batches as read_sink
+
+    root = _root(spark, state_root, "classify_changes_stream")
+    log = _stream(spark, tables, "cdc_log", max_files).where(F.col("table_name") == table)
+    jobs.classify_changes(log, f"{root}/out", f"{root}/checkpoint")
+    out = read_sink(spark, f"{root}/out")
+    cols = ["id", "row_key", "operation", "before_data", "after_data"]
+    if out is None:
+        return spark.createDataFrame([], "id bigint, row_key bigint, operation string, before_data string, "
+                                         "after_data string")
+    return out.select(*cols)

@@ -15,13 +15,14 @@ from tidelog.operators.delivery import with_record_checks
 from tidelog.operators.projection import finish_aggregate, image_measures, is_live
 from tidelog.operators.ordered import join_null_safe
 from tidelog.sources.state import CaptureState
-from tidelog.streaming import sessions
+from tidelog.streaming import classify, sessions
 from tidelog.sources.batches import read_attempt
 from tidelog.sources.batches import write_batch as write_attempt
 from tidelog.streaming.sinks import read_batches, read_latest, run_stream, write_batch
 
-# The session state function runs on Python workers; ship its module by value.
+# The per-row state functions run on Python workers; ship their modules by value.
 cloudpickle.register_pickle_by_value(sessions)
+cloudpickle.register_pickle_by_value(classify)
 
 
 # -- continuous capture ----------------------------------------------------------------
@@ -273,3 +274,20 @@ def scheduled_capture(spark: SparkSession, read_source, state: CaptureState, met
         time.sleep(0.2)
     q.stop()
     return q
+
+
+def classify_changes(log: DataFrame, sink: str, checkpoint: str, tombstone_field: str = "is_deleted",
+                     **trigger) -> None:
+    """Classifies a table's row versions into INSERT / UPDATE / DELETE as they
+    arrive. Per row, the state is one flag and the latest live image; a micro-batch's
+    versions are classified in change order against it. Versions arriving older
+    than ones already classified are flagged ``out_of_order`` (repair by replaying
+    the range with the batch classifier)."""
+    tomb = (F.col("operation") == "DELETE") | F.coalesce(
+        F.get_json_object("after_data", f"$.{tombstone_field}") == "true", F.lit(False))
+    rows = log.select("id", row_key().alias("row_key"), F.unix_micros("source_timestamp").alias("ts"),
+                      tomb.alias("tomb"), "after_data")
+    out = rows.groupBy("row_key").applyInPandasWithState(
+        classify.classifier(), outputStructType=classify.CLASSIFY_OUT, stateStructType=classify.CLASSIFY_STATE,
+        outputMode="append", timeoutConf="NoTimeout")
+    run_stream(out, checkpoint, lambda b, i: write_batch(b, sink, i), output_mode="append", **trigger)
