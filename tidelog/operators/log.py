@@ -58,9 +58,15 @@ def log_sequence(events: DataFrame, start: int = 0, seq_col: str = "seq",
 
 
 def pending(log: DataFrame, acks: DataFrame, destination: str = KAFKA_DESTINATION) -> DataFrame:
-    """Log rows not yet delivered to ``destination``: unpublished and without a mark."""
+    """Log rows not yet delivered to ``destination``: unpublished and without a mark.
+
+    The marks are first narrowed to the unpublished candidates with a semi-join,
+    whose small side (the backlog) adaptive execution can broadcast, so the acks
+    table, which grows with every delivery, is scanned but not shuffled."""
+    candidates = log.where(~F.col("published"))
     marks = acks.where(F.col("destination") == destination).select("event_id")
-    return log.where(~F.col("published")).join(marks, "event_id", "left_anti")
+    delivered = marks.join(candidates.select("event_id"), "event_id", "left_semi")
+    return candidates.join(delivered, "event_id", "left_anti")
 
 
 def pending_events(log: DataFrame, acks: DataFrame, limit: int = 50,
