@@ -46,7 +46,10 @@ def idempotent_new_rows(existing: DataFrame, batch: DataFrame, time_pruned: bool
             if "event_date" in known.columns:
                 lo_day, hi_day = (F.to_date(F.to_utc_timestamp(F.lit(t), F.current_timezone())) for t in (lo, hi))
                 known = known.where(F.col("event_date").between(lo_day, hi_day))
-    return first.join(known.select("event_id"), "event_id", "left_anti")
+    # Narrow the log to the batch's ids first: the batch side of that semi-join can
+    # be broadcast, so the log slice is scanned but not shuffled.
+    held = known.select("event_id").join(first.select("event_id"), "event_id", "left_semi")
+    return first.join(held, "event_id", "left_anti")
 
 
 def log_sequence(events: DataFrame, start: int = 0, seq_col: str = "seq",
