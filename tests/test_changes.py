@@ -81,7 +81,7 @@ def test_field_type_drift_flags_amount(spark, data_root):
 
 
 def test_column_change_stats_counts_pairs(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
+    folder = os.path.join(data_root, "odd")
     out = {(r["table_name"], r["field"]): r for r in reports.column_change_stats(spark, folder).collect()}
     log = spark.read.parquet(os.path.join(folder, "cdc_log.parquet")).where("after_data IS NOT NULL").collect()
     seq = {}
@@ -90,15 +90,15 @@ def test_column_change_stats_counts_pairs(spark, data_root):
         b = r["before_data"] and json.loads(r["before_data"])
         key = (r["table_name"], a.get("id", (b or {}).get("id")))
         seq.setdefault(key, []).append(a)
-    pairs, changed = {}, {}
+    compared, changed = {}, {}
     for (t, _), imgs in seq.items():
         for x, y in zip(imgs, imgs[1:]):
-            pairs[t] = pairs.get(t, 0) + 1
             for f in set(x) | set(y):
+                compared[(t, f)] = compared.get((t, f), 0) + 1
                 if _canon(x.get(f)) != _canon(y.get(f)):
                     changed[(t, f)] = changed.get((t, f), 0) + 1
     for (t, f), r in out.items():
-        assert r["n_compared"] == pairs.get(t, 0)
+        assert r["n_compared"] == compared.get((t, f), 0), (t, f)
         assert r["n_changed"] == changed.get((t, f), 0), (t, f)
 
 
