@@ -118,3 +118,17 @@ def test_capture_and_relay_sends_pending_and_new(spark, data_root, scratch):
         v = json.loads(r["value"].decode())
         assert v["event_id"] == r["event_id"] and v["source"]["table"] == r["table_name"]
     assert relay.capture_and_relay(spark, folder, state_root=f"{scratch}/car").count() == 0
+
+
+def test_heavy_hitters_sketch_with_few_counters(spark):
+    import random
+
+    from tidelog.operators.observe import approx_hot_rows
+
+    rnd = random.Random(3)
+    keys = [0] * 1000 + [1] * 450 + [rnd.randint(2, 5000) for _ in range(1550)]
+    rnd.shuffle(keys)
+    log = spark.createDataFrame([("t", f'{{"id":{k}}}', None) for k in keys],
+                                "table_name string, after_data string, before_data string").repartition(6)
+    got = {r["row_key"]: r["approx_events"] for r in approx_hot_rows(log, share=0.1, counters=20).collect()}
+    assert got == {0: 1000, 1: 450}
