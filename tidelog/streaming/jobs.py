@@ -12,10 +12,9 @@ from pyspark import cloudpickle
 from tidelog.functions.images import row_key
 from tidelog.operators.capture import SourceMeta, captured_events, key_present
 from tidelog.operators.delivery import with_record_checks
-from tidelog.operators.projection import finish_aggregate, image_measures, is_live
-from tidelog.operators.ordered import join_null_safe
+from tidelog.operators.projection import finish_aggregate, is_live
 from tidelog.sources.state import CaptureState
-from tidelog.streaming import classify, sessions
+from tidelog.streaming import classify, live_state, sessions
 from tidelog.sources.batches import read_attempt
 from tidelog.sources.batches import write_batch as write_attempt
 from tidelog.streaming.sinks import read_batches, read_latest, run_stream, write_batch
@@ -23,6 +22,7 @@ from tidelog.streaming.sinks import read_batches, read_latest, run_stream, write
 # The per-row state functions run on Python workers; ship their modules by value.
 cloudpickle.register_pickle_by_value(sessions)
 cloudpickle.register_pickle_by_value(classify)
+cloudpickle.register_pickle_by_value(live_state)
 
 
 # -- continuous capture ----------------------------------------------------------------
@@ -149,39 +149,34 @@ def read_live_projection(spark: SparkSession, sink: str) -> DataFrame:
 
 def live_aggregate(log: DataFrame, root: str, checkpoint: str, by: str = "status", measure: str = "amount",
                    **trigger) -> None:
-    """Keeps count, sum and average of ``measure`` by ``by`` over the live rows. The
-    last change per row is streaming state; each batch looks up the version it
-    replaces in the mirror folder and writes signed deltas (+ new live version,
-    - replaced one), so the groups are the sum of all deltas."""
-    mirror, deltas = f"{root}/mirror", f"{root}/deltas"
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        new = changed.select("table_name", "row_key", F.col("last").alias("new"))
-        before = read_batches(spark, mirror, before=batch_id)
-        if before is not None:
-            old = (join_null_safe(before, new.select("table_name", "row_key"), ["table_name", "row_key"], "left_semi")
-                   .groupBy("table_name", "row_key").agg(F.max("last").alias("old")))
-            pairs = join_null_safe(new, old, ["table_name", "row_key"], "left")
-        else:
-            pairs = new.withColumn("old", F.lit(None).cast(new.schema["new"].dataType))
-
-        def signed(side: str, weight: int) -> DataFrame:
-            live = pairs.where(F.col(side).isNotNull() & is_live(F.col(f"{side}.operation"), F.col(f"{side}.after_data")))
-            return live.select(*image_measures(F.col(f"{side}.after_data"), by, measure), F.lit(weight).alias("_w"))
-
-        write_batch(signed("new", 1).unionByName(signed("old", -1)), deltas, batch_id)
-        write_batch(changed, mirror, batch_id)
-
-    run_stream(_last_per_key(log), checkpoint, handle, **trigger)
+    """Keeps count, sum and average of ``measure`` by ``by`` over the live rows. Per
+    row, the streaming state is its last change; when a newer change arrives the
+    row emits signed deltas (+1 for the new live version, -1 for the one it
+    replaces), appended per micro-batch. The groups are the sums of all deltas, so
+    no batch ever rereads earlier output. Group and measure are read from the image
+    on the JVM side; only a row's last change crosses to Python."""
+    rows = log.select(
+        row_key().alias("row_key"), F.unix_micros("source_timestamp").alias("ts"), "id",
+        is_live().alias("live"),
+        F.get_json_object("after_data", f"$.{by}").alias("grp"),
+        F.get_json_object("after_data", f"$.{measure}").try_cast("decimal(38,2)").cast("string").alias("measure"))
+    deltas = rows.groupBy("row_key").applyInPandasWithState(
+        live_state.delta_updater(), outputStructType=live_state.DELTA_OUT, stateStructType=live_state.LIVE_STATE,
+        outputMode="append", timeoutConf="NoTimeout")
+    run_stream(deltas, checkpoint, lambda b, i: write_batch(b, f"{root}/deltas", i), output_mode="append", **trigger)
 
 
 def read_live_aggregate(spark: SparkSession, root: str, by: str = "status") -> DataFrame:
+    """The current groups: the sum of every delta written so far."""
     d = read_batches(spark, f"{root}/deltas")
-    agg = d.groupBy(by).agg(
-        F.sum("_w").alias("n_rows"),
-        F.sum(F.when(F.col("_m").isNotNull(), F.col("_w")).otherwise(0)).alias("n_amount"),
-        F.sum(F.col("_m") * F.col("_w")).cast("decimal(38,2)").alias("total_amount"))
+    if d is None:
+        return spark.createDataFrame([], f"{by} string, n_rows bigint, n_amount bigint, "
+                                         "total_amount decimal(38,2), avg_amount double")
+    m = F.col("measure").cast("decimal(38,2)")
+    agg = d.groupBy(F.col("grp").alias(by)).agg(
+        F.sum("w").alias("n_rows"),
+        F.sum(F.when(m.isNotNull(), F.col("w")).otherwise(0)).alias("n_amount"),
+        F.sum(m * F.col("w")).cast("decimal(38,2)").alias("total_amount"))
     return finish_aggregate(agg, by)
 
 
