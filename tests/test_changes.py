@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tidelog.operators import changes, schema, transform
+from tidelog.operators import changes, transform
 from tidelog.plans import reports, setup
 
 
