@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tidelog.operators import changes, transform
+from tidelog.operators import changes, schema, transform
 from tidelog.plans import reports, setup
 
 
@@ -118,3 +118,13 @@ def test_config_validation(spark, data_root):
     assert "bad_filter" in out["pgoutput:payments"]["problems"]
     assert "missing_table" in out["postgres:legacy_returns"]["problems"]
     assert all(r["problems"] == sorted(r["problems"]) for r in out.values())
+
+
+def test_history_in_the_shape_of_a_version(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    log = spark.read.parquet(os.path.join(folder, "cdc_log.parquet"))
+    versions = schema.schema_versions(log)
+    shape = schema.version_shape(versions, "shop_orders", 1, {"id": "bigint", "amount": "decimal(12,2)"})
+    assert sorted(shape) == ["amount", "customer_id", "id", "note", "status", "updated_at"]
+    out = schema.reconstruct_history(log.where("table_name = 'shop_orders'"), shape)
+    assert out.columns == ["event_id", *shape] and out.where("id IS NULL").count() == 0

@@ -120,3 +120,37 @@ def test_streaming_classifier_equals_batch(spark, data_root, scratch):
     _, a = rows_of_spark(streams.classify_changes_stream(spark, folder, state_root=f"{scratch}/cls"))
     _, b = rows_of_spark(reports.classify_changes(spark, folder))
     assert same_rows(b, a)
+
+
+def test_feed_ingest_stream_equals_batch(spark, data_root, scratch):
+    from tidelog.plans import capture
+
+    folder = os.path.join(data_root, "odd")
+    streamed = streams.feed_ingest_stream(spark, folder, state_root=f"{scratch}/fs")
+    batch = capture.change_feed_ingest(spark, folder, state_root=f"{scratch}/fb")
+    cols = ["event_id", "operation", "before_data", "after_data", "row_key", "source_timestamp"]
+    assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+    assert streamed.count() == batch.count()
+
+
+def test_started_pipeline_runs_until_stopped(spark, data_root, scratch):
+    import time
+
+    from tidelog.sources.batches import read_batches
+    from tidelog.plans.relay import PLAN_SCHEMA
+
+    folder = os.path.join(data_root, "sf0.001")
+    root = f"{scratch}/live"
+    queries = streams.start_pipeline(spark, folder, root, interval="1 second")
+    want = spark.read.parquet(f"{folder}/shop_orders.parquet").where("updated_at IS NOT NULL").count()
+    try:
+        deadline = time.time() + 120
+        sent = 0
+        while time.time() < deadline and sent < want:
+            time.sleep(1)
+            got = read_batches(spark, f"{root}/topic", PLAN_SCHEMA)
+            sent = got.select("key").distinct().count() if got is not None else 0
+    finally:
+        for q in queries:
+            q.stop()
+    assert sent == want

@@ -124,3 +124,28 @@ def classify_changes_stream(spark: SparkSession, tables: str, table: str = "acco
         return spark.createDataFrame([], "id bigint, row_key bigint, operation string, before_data string, "
                                          "after_data string")
     return out.select(*cols)
+
+
+def start_pipeline(spark: SparkSession, tables: str, state_root: str, table: str = "shop_orders",
+                   connector_id: str = "postgres:shop_orders", interval: str = "10 seconds",
+                   kafka: dict | None = None):
+    """Starts the capture and relay streams of ``streaming_pipeline`` to run
+    continuously on ``interval`` triggers; returns the two running queries."""
+    state = CaptureState(spark, f"{state_root}/state")
+    trigger = {"available_now": False, "processing_time": interval}
+    capture_q = jobs.continuous_capture(_stream(spark, tables, table, None), state, SourceMeta(table=table),
+                                        f"{state_root}/capture_checkpoint", connector_id, **trigger)
+    relay = CaptureState(spark, f"{state_root}/relay")
+    relay_q = jobs.stream_relay(jobs.log_stream(state), relay, f"{state_root}/topic",
+                                f"{state_root}/relay_checkpoint", kafka=kafka, **trigger)
+    return capture_q, relay_q
+
+
+def feed_ingest_stream(spark: SparkSession, tables: str, feed: str = "wal_changes", state_root: str | None = None,
+                       max_files: int | None = None) -> DataFrame:
+    """The decoded replication feed ingested into the event log as a stream of
+    files; returns every event the log received."""
+    root = _root(spark, state_root, "feed_ingest_stream")
+    state = CaptureState(spark, f"{root}/state")
+    jobs.feed_ingest(_stream(spark, tables, feed, max_files), state, f"{root}/checkpoint")
+    return state.log().select(*EVENT_COLUMNS)

@@ -28,6 +28,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Creates ``path`` (and its parents) if missing, e.g. before a stream watches it."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        fs.mkdirs(p)
+
+
 def new_attempt(folder: str, batch_id: int) -> str:
     """A fresh attempt path of a batch; names sort by creation time."""
     return f"{folder}/batch_id={batch_id}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -15,7 +15,7 @@ from tidelog.operators.delivery import with_record_checks
 from tidelog.operators.projection import finish_aggregate, is_live
 from tidelog.sources.state import CaptureState
 from tidelog.streaming import classify, live_state, sessions
-from tidelog.sources.batches import read_attempt
+from tidelog.sources.batches import ensure_folder, read_attempt
 from tidelog.sources.batches import write_batch as write_attempt
 from tidelog.streaming.sinks import read_batches, read_latest, run_stream, write_batch
 
@@ -51,7 +51,7 @@ def continuous_capture(source: DataFrame, state: CaptureState, meta: SourceMeta,
         if not offs.isEmpty():
             state.commit_offsets(offs, now=now, batch_id=batch_id)
 
-    run_stream(source, checkpoint, handle, output_mode="append", **trigger)
+    return run_stream(source, checkpoint, handle, output_mode="append", **trigger)
 
 
 # -- windowed counts -------------------------------------------------------------------
@@ -214,6 +214,7 @@ def log_stream(state: CaptureState, max_files: int | None = None) -> DataFrame:
     schema = StructType(list(STORED_LOG_SCHEMA.fields) + [StructField("batch_id", IntegerType()),
                                                            StructField("attempt", StringType()),
                                                            StructField("event_date", DateType())])
+    ensure_folder(state.spark, f"{state.root}/log")
     reader = state.spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
@@ -244,7 +245,7 @@ def stream_relay(events: DataFrame, relay: CaptureState, sink: str, checkpoint:
         relay.append_acks(plan.select("event_id", F.lit(KAFKA_DESTINATION).alias("destination"),
                                       stamp.alias("published_at")), batch_id=batch_id)
 
-    run_stream(events, checkpoint, handle, output_mode="append", **trigger)
+    return run_stream(events, checkpoint, handle, output_mode="append", **trigger)
 
 
 def scheduled_capture(spark: SparkSession, read_source, state: CaptureState, meta: SourceMeta, connector_id: str,
@@ -286,3 +287,25 @@ def classify_changes(log: DataFrame, sink: str, checkpoint: str, tombstone_field
         classify.classifier(), outputStructType=classify.CLASSIFY_OUT, stateStructType=classify.CLASSIFY_STATE,
         outputMode="append", timeoutConf="NoTimeout")
     run_stream(out, checkpoint, lambda b, i: write_batch(b, sink, i), output_mode="append", **trigger)
+
+
+def feed_ingest(feed: DataFrame, state: CaptureState, checkpoint: str, connector: str = "pgoutput", now=None,
+                **trigger) -> None:
+    """Ingests a decoded replication feed arriving as files: each micro-batch's
+    changes become events (one per log position; redelivered positions give the
+    same id, so the append skips them) numbered in lsn order, and each table's
+    greatest ingested lsn is committed as its feed offset after the log write."""
+    from tidelog.operators.changes import change_feed_events
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        events = change_feed_events(batch, now, connector=connector)
+        staged = read_attempt(batch.sparkSession, write_attempt(events, f"{state.root}/staging", batch_id),
+                              events.schema)
+        state.append_events(staged, now=now, batch_id=batch_id, order=["lsn", "event_id"])
+        offs = (staged.groupBy("table_name").agg(F.max("lsn").alias("_lsn"))
+                .select(F.concat(F.lit(f"{connector}:"), "table_name").alias("connector_id"),
+                        F.col("_lsn").cast("string").alias("last_offset")))
+        if not offs.isEmpty():
+            state.commit_offsets(offs, now=now, batch_id=batch_id)
+
+    run_stream(feed, checkpoint, handle, output_mode="append", **trigger)
