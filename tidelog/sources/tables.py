@@ -7,11 +7,13 @@ column added to the source appears in the images without a code change.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidelog.sources.batches import hadoop_fs as _fs
+from tidelog.sources.batches import path_exists
+
 IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -43,13 +45,14 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict
     return reader.load()
 
 
-def _stream_path(path: str) -> str:
+def _stream_path(spark: SparkSession, path: str) -> str:
     """A folder streams as it is; a single file streams through a one-file glob
     (the file source wants a folder or a pattern)."""
-    if os.path.isdir(path) or path.endswith("/") or "://" in path and not path.endswith((".parquet", ".json")):
+    fs, p = _fs(spark, path)
+    if not fs.exists(p) or fs.getFileStatus(p).isDirectory():
         return path
-    head, tail = os.path.split(path)
-    return os.path.join(head, f"[{tail[0]}]{tail[1:]}") if tail else path
+    head, tail = path.rstrip("/").rsplit("/", 1)
+    return f"{head}/[{tail[0]}]{tail[1:]}"
 
 
 def stream_table(spark: SparkSession, path: str, schema=None, fmt: str = "parquet",
@@ -60,7 +63,7 @@ def stream_table(spark: SparkSession, path: str, schema=None, fmt: str = "parque
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(_stream_path(path))
+    return reader.load(_stream_path(spark, path))
 
 
 class TableFolder:
@@ -74,7 +77,7 @@ class TableFolder:
         return f"{self.folder}/{name}.parquet"
 
     def has(self, name: str) -> bool:
-        return is_identifier(name) and os.path.exists(self.path(name))
+        return is_identifier(name) and path_exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name))
