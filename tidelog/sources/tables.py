@@ -84,3 +84,15 @@ class TableFolder:
 
     def stream(self, name: str, **kw) -> DataFrame:
         return stream_table(self.spark, self.path(name), **kw)
+
+
+def stream_topic(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest",
+                 options: dict | None = None) -> DataFrame:
+    """Topic records as a stream (needs Spark's Kafka connector on the classpath):
+    (topic, partition, offset, key, value, timestamp), the columns the consumer
+    jobs read; a file folder of records with these columns streams the same way."""
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic).option("startingOffsets", starting_offsets))
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return reader.load().select("topic", "partition", "offset", "key", "value", "timestamp")
