@@ -78,6 +78,11 @@ SEQUENCE_SCHEMA = StructType([
     StructField("n_rows", LongType()),
 ])
 
+WATERMARK_SCHEMA = StructType([
+    StructField("destination", StringType()),
+    StructField("last_id", LongType()),
+])
+
 OFFSET_SCHEMA = StructType([
     StructField("commit_seq", LongType()),
     StructField("connector_id", StringType()),
@@ -145,31 +150,45 @@ class CaptureState:
         ids = batch_ids(self.spark, self._folder(kind))
         return (ids[-1] + 1) if ids else 0
 
-    def _read_written(self, kind: str, schema: StructType, partitions=()) -> DataFrame | None:
-        """Rows of the committed batches of ``kind`` (latest attempt of each), read
-        with a fixed schema, plus ``batch_id`` and any ``partitions`` columns from
-        the paths."""
+    def _read_written(self, kind: str, schema: StructType, partitions=(), keep=None) -> DataFrame | None:
+        """Rows of the committed batches of ``kind`` (latest attempt of each, only
+        batches for which ``keep`` holds when given), read with a fixed schema, plus
+        ``batch_id`` and any ``partitions`` columns from the paths."""
         parts = [StructField(n, _EXTRA_TYPES[n]) for n in partitions]
-        df = read_batches(self.spark, self._folder(kind), schema, parts)
+        df = read_batches(self.spark, self._folder(kind), schema, parts, keep=keep or (lambda b: True))
         if df is None:
             return None
         return df.select(*[f.name for f in schema.fields], *partitions, F.col("batch_id").cast("int"))
 
     # -- event log -----------------------------------------------------------
-    def log(self) -> DataFrame:
+    def log(self, after_id: int | None = None) -> DataFrame:
         """Every logged event (seed and appended), with ``row_key`` as text, the UTC
         ``event_date`` of its change time (the partition of appended rows, so time
         filters prune folders) and the ``batch_id`` that wrote it (-1 for the seed).
         ``published`` is the stored flag; ``tidelog.operators.log.mark_published``
-        merges in the acks."""
+        merges in the acks.
+
+        With ``after_id`` only events with a greater id are returned, and only the
+        appended batches whose id range (from the sequence manifest) reaches past it
+        are read at all."""
         parts = []
         if self.seed_log is not None:
             seed = self.seed_log.select(*LOG_COLUMNS)
+            if after_id is not None:
+                seed = seed.where(F.col("id") > after_id)
             parts.append(seed.withColumn("row_key", row_key().cast("string"))
                          .withColumn("event_date", event_date("source_timestamp"))
                          .withColumn("batch_id", F.lit(-1)))
-        written = self._read_written("log", STORED_LOG_SCHEMA, ["event_date"])
+        keep = None
+        if after_id is not None:
+            ranges = read_batches(self.spark, self._folder("sequence"), SEQUENCE_SCHEMA)
+            wanted = set() if ranges is None else {
+                r["batch_id"] for r in ranges.where(F.col("last_id") > after_id).select("batch_id").collect()}
+            keep = wanted.__contains__
+        written = self._read_written("log", STORED_LOG_SCHEMA, ["event_date"], keep=keep)
         if written is not None:
+            if after_id is not None:
+                written = written.where(F.col("id") > after_id)
             parts.append(written)
         if not parts:
             return (self.spark.createDataFrame([], LOG_SCHEMA)
@@ -273,6 +292,22 @@ class CaptureState:
             batch_id = self.next_batch_id("acks")
         write_batch(acks.select(*[f.name for f in ACK_SCHEMA.fields]), self._folder("acks"), batch_id)
 
+    # -- relay progress ------------------------------------------------------
+    def relay_watermark(self, destination: str) -> int | None:
+        """Greatest log id up to which every event has been delivered to
+        ``destination`` (None before the first complete relay run)."""
+        df = read_batches(self.spark, self._folder("relay_watermark"), WATERMARK_SCHEMA)
+        if df is None:
+            return None
+        hi = df.where(F.col("destination") == destination).agg(F.max("last_id")).first()[0]
+        return None if hi is None else int(hi)
+
+    def commit_relay_watermark(self, destination: str, last_id: int) -> None:
+        """Records that every event up to ``last_id`` is delivered to ``destination``."""
+        folder = self._folder("relay_watermark")
+        nxt = (batch_ids(self.spark, folder) or [-1])[-1] + 1
+        write_batch(self.spark.createDataFrame([(destination, int(last_id))], WATERMARK_SCHEMA), folder, nxt)
+
     # -- offsets -------------------------------------------------------------
     def offsets(self) -> DataFrame:
         parts = []
