@@ -119,3 +119,19 @@ def test_publish_batch_empty_writes_nothing(spark, data_root, scratch):
     first = relay.publish_batch(spark, folder, state_root=root).count()
     assert first > 0
     assert relay.publish_batch(spark, folder, state_root=root).count() == 0
+
+
+def test_relay_reads_only_the_tail_after_its_watermark(spark, data_root, scratch):
+    from tidelog.operators.capture import SourceMeta, captured_events
+    from tidelog.plans.common import seeded_state
+    from tidelog.sources.tables import TableFolder
+
+    folder = os.path.join(data_root, "sf0.001")
+    state = seeded_state(spark, TableFolder(spark, folder), f"{scratch}/wm", "wm")
+    first = relay.relay_pending(state, f"{scratch}/wm/topic").count()
+    assert first > 0 and state.relay_watermark("kafka:cdc-events") == state.last_sequence()
+    orders = spark.read.parquet(f"{folder}/shop_orders.parquet").where("updated_at IS NOT NULL").limit(7)
+    state.append_events(captured_events(orders, SourceMeta(table="shop_orders")))
+    sent = relay.relay_pending(state, f"{scratch}/wm/topic")
+    assert sent.count() == 7
+    assert min(r[0] for r in sent.select("log_id").collect()) > state.relay_watermark("kafka:cdc-events") - 7
