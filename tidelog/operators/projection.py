@@ -81,6 +81,8 @@ def materialize_aggregate(log: DataFrame, table: str = "shop_orders", by: str =
 
 
 def image_measures(image: Column, by: str, measure: str) -> list[Column]:
+    """The group value (text as stored) and the measure (a JSON number or numeric
+    string, as a decimal) of an image."""
     return [image_field(image, by).alias(by),
             image_field(image, measure).try_cast("decimal(38,2)").alias("_m")]
 
@@ -98,6 +100,7 @@ def aggregate_images(images: DataFrame, by: str, measure: str, weight: Column |
 
 
 def finish_aggregate(agg: DataFrame, by: str) -> DataFrame:
+    """Final columns of a count / sum / average aggregate; empty groups dropped."""
     agg = agg.where(F.col("n_rows") > 0)
     return agg.select(
         by, F.col("n_rows").cast("bigint"), F.col("n_amount").cast("bigint"),

@@ -11,5 +11,6 @@ from importlib import resources
 
 
 def all_sql() -> dict[str, str]:
+    """Query name -> its expected-result SQL."""
     folder = resources.files("tidelog.plans").joinpath("sql")
     return {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}

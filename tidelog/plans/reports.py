@@ -98,8 +98,6 @@ def transaction_assembly(spark: SparkSession, tables: str) -> DataFrame:
     return changes.transaction_assembly(_t(spark, tables).read("wal_changes"))
 
 
-def feed_projection_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return changes.feed_projection(_t(spark, tables).read("wal_changes"))
 
 
 def replay_range(spark: SparkSession, tables: str, start: str = "2024-03-10T00:00:00Z",
@@ -109,8 +107,6 @@ def replay_range(spark: SparkSession, tables: str, start: str = "2024-03-10T00:0
     return replay_events(_t(spark, tables).read("cdc_log"), start, end, list(table_names))
 
 
-def rebuild_projection_rows(spark: SparkSession, tables: str, as_of: str = "2024-03-20T00:00:00Z") -> DataFrame:
-    return projection.rebuild_projection(_t(spark, tables).read("cdc_log"), as_of)
 
 
 def materialize_aggregate(spark: SparkSession, tables: str) -> DataFrame:
@@ -118,8 +114,6 @@ def materialize_aggregate(spark: SparkSession, tables: str) -> DataFrame:
     return projection.materialize_aggregate(_t(spark, tables).read("cdc_log"))
 
 
-def schema_version_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return schema.schema_versions(_t(spark, tables).read("cdc_log"))
 
 
 # The first shop_orders payload shape, with the type each field is read as.
@@ -143,13 +137,8 @@ def transform_events(spark: SparkSession, tables: str) -> DataFrame:
                       transform.transform_image(F.col("after_data"), **steps).alias("after_data"))
 
 
-def route_event_rows(spark: SparkSession, tables: str) -> DataFrame:
-    t = _t(spark, tables)
-    return delivery.route_events(t.read("cdc_log"), t.read("capture_config"))
 
 
-def dead_letter_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return delivery.dead_letter(_t(spark, tables).read("topic_messages"))
 
 
 def audit_trail(spark: SparkSession, tables: str) -> DataFrame:
@@ -195,12 +184,8 @@ def hot_rows_topk(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     return observe.hot_rows_topk(_t(spark, tables).read("cdc_log"), k)
 
 
-def versioned_history_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return projection.versioned_history(_t(spark, tables).read("cdc_log"))
 
 
-def log_compaction_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return logops.log_compaction(_t(spark, tables).read("cdc_log"))
 
 
 def source_projection_diff(spark: SparkSession, tables: str) -> DataFrame:
@@ -254,8 +239,6 @@ def offset_lookup(spark: SparkSession, tables: str) -> DataFrame:
     return offsets.offset_lookup(t.read("capture_config"), t.read("offset_commits"))
 
 
-def offset_upsert_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return offsets.current_offsets(_t(spark, tables).read("offset_commits"))
 
 
 def offset_validation(spark: SparkSession, tables: str) -> DataFrame:

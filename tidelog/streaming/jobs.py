@@ -68,6 +68,7 @@ def windowed_change_counts(log: DataFrame, sink: str, checkpoint: str, size: str
 
 
 def read_windowed_change_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Current count of every window: its row from the latest batch that updated it."""
     return read_latest(spark, sink, ["table_name", "operation", "window_start"]).select(
         "table_name", "operation", "window_start", "window_end", "n_events")
 
@@ -85,6 +86,8 @@ def sliding_change_rate(log: DataFrame, sink: str, checkpoint: str, size: str =
 
 
 def read_sliding_change_rate(spark: SparkSession, sink: str) -> DataFrame:
+    """Per table and window: changes and distinct changed rows, from the current
+    per-row counts of the sink."""
     per_key = read_latest(spark, sink, ["table_name", "window_start", "row_key"])
     return (per_key.groupBy("table_name", "window_start", "window_end")
             .agg(F.sum("n").alias("n_events"), F.count("row_key").alias("n_keys")))
@@ -139,6 +142,8 @@ def live_projection(log: DataFrame, sink: str, checkpoint: str, **trigger) -> No
 
 
 def read_live_projection(spark: SparkSession, sink: str) -> DataFrame:
+    """The mirror: per row its greatest written last change, rows ending in a delete
+    or without an image left out."""
     rows = read_batches(spark, sink)
     cur = rows.groupBy("table_name", "row_key").agg(F.max("last").alias("last"))
     return (cur.where(is_live(F.col("last.operation"), F.col("last.after_data")))
@@ -195,6 +200,7 @@ def consumer_dedup(records: DataFrame, sink: str, checkpoint: str, **trigger) ->
 
 
 def read_consumer_dedup(spark: SparkSession, sink: str) -> DataFrame:
+    """Per event id, its first valid record and number of copies so far."""
     cur = read_latest(spark, sink, ["event_id"])
     return cur.select("event_id", F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"),
                       F.col("first.timestamp").alias("timestamp"), "copies")
