@@ -135,3 +135,59 @@ def test_relay_reads_only_the_tail_after_its_watermark(spark, data_root, scratch
     sent = relay.relay_pending(state, f"{scratch}/wm/topic")
     assert sent.count() == 7
     assert min(r[0] for r in sent.select("log_id").collect()) > state.relay_watermark("kafka:cdc-events") - 7
+
+
+def _reason_in_python(value):
+    """The record checks written directly in Python, as an independent oracle."""
+    import datetime as dt
+    import re
+
+    if value is None:
+        return None, "null_value"
+    try:
+        text = bytes(value).decode("utf-8")
+    except UnicodeDecodeError:
+        return None, "not_utf8"
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return None, "not_json"
+    if not isinstance(obj, dict):
+        return None, "not_json"
+
+    def is_str(x):
+        return isinstance(x, str)
+
+    src = obj.get("source")
+    ok = (is_str(obj.get("event_id")) and isinstance(src, dict)
+          and all(is_str(src.get(k)) for k in ("connector", "database", "schema", "table", "ts"))
+          and is_str(obj.get("operation"))
+          and isinstance(obj.get("schema_version"), int) and not isinstance(obj.get("schema_version"), bool)
+          and is_str(obj.get("timestamp")))
+    if not ok:
+        return None, "missing_field"
+    if obj["operation"] not in ("INSERT", "UPDATE", "DELETE", "UPSERT"):
+        return None, "bad_operation"
+    pat = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$")
+
+    def ts_ok(t):
+        if not pat.match(t):
+            return False
+        try:
+            dt.datetime.fromisoformat(re.sub(r"(\.\d{6})\d+", r"\1", t).replace("Z", "+00:00"))
+            return True
+        except ValueError:
+            return False
+
+    if not (ts_ok(src["ts"]) and ts_ok(obj["timestamp"])):
+        return None, "bad_timestamp"
+    return obj["event_id"], None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dead_letter_matches_python_rules(spark, data_root, folder):
+    path = os.path.join(data_root, folder, "topic_messages.parquet")
+    records = spark.read.parquet(path)
+    got = {(r["partition"], r["offset"]): (r["event_id"], r["reason"]) for r in delivery.dead_letter(records).collect()}
+    for r in records.collect():
+        assert got[(r["partition"], r["offset"])] == _reason_in_python(r["value"]), (r["partition"], r["offset"])
