@@ -154,3 +154,21 @@ def test_started_pipeline_runs_until_stopped(spark, data_root, scratch):
         for q in queries:
             q.stop()
     assert sent == want
+
+
+def test_allowed_lateness_bounds_window_state(spark, scratch):
+    import datetime as dt
+
+    from tidelog.streaming.jobs import read_windowed_change_counts, windowed_change_counts
+
+    # Made-up log rows: one on time, one an hour late, written as two files.
+    base = dt.datetime(2024, 3, 1, 12, 0, 0)
+    ddl = "id bigint, table_name string, operation string, source_timestamp timestamp"
+    src = f"{scratch}/log"
+    spark.createDataFrame([(1, "t", "UPSERT", base + dt.timedelta(hours=2))], ddl).write.parquet(f"{src}/a")
+    stream = spark.readStream.schema(ddl).option("maxFilesPerTrigger", "1").parquet(f"{src}/*")
+    windowed_change_counts(stream, f"{scratch}/out", f"{scratch}/ck", allowed_lateness="10 minutes")
+    spark.createDataFrame([(2, "t", "UPSERT", base)], ddl).write.parquet(f"{src}/b")
+    windowed_change_counts(stream, f"{scratch}/out", f"{scratch}/ck", allowed_lateness="10 minutes")
+    got = read_windowed_change_counts(spark, f"{scratch}/out").collect()
+    assert [r["n_events"] for r in got] == [1]  # the late row fell behind the watermark
