@@ -191,3 +191,20 @@ def test_dead_letter_matches_python_rules(spark, data_root, folder):
     got = {(r["partition"], r["offset"]): (r["event_id"], r["reason"]) for r in delivery.dead_letter(records).collect()}
     for r in records.collect():
         assert got[(r["partition"], r["offset"])] == _reason_in_python(r["value"]), (r["partition"], r["offset"])
+
+
+def test_exactly_once_sends_new_events_after_an_empty_run(spark, data_root, scratch):
+    from tidelog.operators.capture import SourceMeta, captured_events
+    from tidelog.plans.common import seeded_state
+    from tidelog.sources.tables import TableFolder
+
+    folder = os.path.join(data_root, "sf0.001")
+    root = f"{scratch}/eo2"
+    first = relay.exactly_once_delivery(spark, folder, state_root=root).count()
+    assert relay.exactly_once_delivery(spark, folder, state_root=root).count() == first  # nothing new
+    state = seeded_state(spark, TableFolder(spark, folder), root, "eo2")
+    orders = spark.read.parquet(f"{folder}/shop_orders.parquet").where("updated_at IS NOT NULL").limit(5)
+    state.append_events(captured_events(orders, SourceMeta(table="shop_orders")))
+    out = relay.exactly_once_delivery(spark, folder, state_root=root)
+    ids = [r[0] for r in out.select("event_id").collect()]
+    assert len(ids) == len(set(ids)) == first + 5
