@@ -172,3 +172,23 @@ def test_allowed_lateness_bounds_window_state(spark, scratch):
     windowed_change_counts(stream, f"{scratch}/out", f"{scratch}/ck", allowed_lateness="10 minutes")
     got = read_windowed_change_counts(spark, f"{scratch}/out").collect()
     assert [r["n_events"] for r in got] == [1]  # the late row fell behind the watermark
+
+
+def test_stream_results_on_empty_input(spark, scratch):
+    from pyspark.sql.types import StructType
+
+    from tidelog.streaming import jobs
+
+    ddl = ("id bigint, event_id string, table_name string, operation string, before_data string, "
+           "after_data string, source_timestamp timestamp")
+    folder = f"{scratch}/empty"
+    spark.createDataFrame([], ddl).write.parquet(f"{folder}/log")
+    log = spark.readStream.schema(ddl).parquet(f"{folder}/log")
+    jobs.windowed_change_counts(log, f"{folder}/w", f"{folder}/wck")
+    jobs.key_change_sessions(log, f"{folder}/s", f"{folder}/sck")
+    jobs.live_projection(log, f"{folder}/p", f"{folder}/pck")
+    assert jobs.read_windowed_change_counts(spark, f"{folder}/w").count() == 0
+    assert jobs.read_key_change_sessions(spark, f"{folder}/s").count() == 0
+    assert jobs.read_live_projection(spark, f"{folder}/p").count() == 0
+    assert isinstance(jobs.read_sliding_change_rate(spark, f"{folder}/none").schema, StructType)
+    assert jobs.read_consumer_dedup(spark, f"{folder}/none").count() == 0

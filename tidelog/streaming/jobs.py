@@ -77,7 +77,8 @@ def windowed_change_counts(log: DataFrame, sink: str, checkpoint: str, size: str
 
 def read_windowed_change_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Current count of every window: its row from the latest batch that updated it."""
-    return read_latest(spark, sink, ["table_name", "operation", "window_start"]).select(
+    empty = "table_name string, operation string, window_start timestamp, window_end timestamp, n_events bigint"
+    return read_latest(spark, sink, ["table_name", "operation", "window_start"], schema=empty).select(
         "table_name", "operation", "window_start", "window_end", "n_events")
 
 
@@ -97,7 +98,8 @@ def sliding_change_rate(log: DataFrame, sink: str, checkpoint: str, size: str =
 def read_sliding_change_rate(spark: SparkSession, sink: str) -> DataFrame:
     """Per table and window: changes and distinct changed rows, from the current
     per-row counts of the sink."""
-    per_key = read_latest(spark, sink, ["table_name", "window_start", "row_key"])
+    empty = "table_name string, window_start timestamp, window_end timestamp, row_key bigint, n bigint"
+    per_key = read_latest(spark, sink, ["table_name", "window_start", "row_key"], schema=empty)
     return (per_key.groupBy("table_name", "window_start", "window_end")
             .agg(F.sum("n").alias("n_events"), F.count("row_key").alias("n_keys")))
 
@@ -124,6 +126,9 @@ def key_change_sessions(log: DataFrame, sink: str, checkpoint: str, gap: str = "
 def read_key_change_sessions(spark: SparkSession, sink: str, gap: str = "30 minutes") -> DataFrame:
     """Per row, the session list written by the latest batch that touched it."""
     df = read_batches(spark, sink)
+    if df is None:
+        return spark.createDataFrame([], "table_name string, row_key bigint, session_start timestamp, "
+                                         "session_end timestamp, n_changes bigint")
     gap_us = int(spark.sql(f"SELECT unix_micros(timestamp'1970-01-01 00:00:00 UTC' + INTERVAL {gap})").first()[0])
     latest = df.groupBy("table_name", "row_key").agg(F.max("batch_id").alias("_b")).select(
         F.col("table_name").alias("_t"), F.col("row_key").alias("_k"), "_b")
@@ -154,6 +159,9 @@ def read_live_projection(spark: SparkSession, sink: str) -> DataFrame:
     """The mirror: per row its greatest written last change, rows ending in a delete
     or without an image left out."""
     rows = read_batches(spark, sink)
+    if rows is None:
+        return spark.createDataFrame([], "table_name string, row_key bigint, image string, "
+                                         "last_source_timestamp timestamp, last_event_id string")
     cur = rows.groupBy("table_name", "row_key").agg(F.max("last").alias("last"))
     return (cur.where(is_live(F.col("last.operation"), F.col("last.after_data")))
             .select("table_name", "row_key", F.col("last.after_data").alias("image"),
@@ -210,7 +218,8 @@ def consumer_dedup(records: DataFrame, sink: str, checkpoint: str, **trigger) ->
 
 def read_consumer_dedup(spark: SparkSession, sink: str) -> DataFrame:
     """Per event id, its first valid record and number of copies so far."""
-    cur = read_latest(spark, sink, ["event_id"])
+    empty = ("event_id string, first struct<timestamp:timestamp,partition:int,offset:bigint>, copies bigint")
+    cur = read_latest(spark, sink, ["event_id"], schema=empty)
     return cur.select("event_id", F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"),
                       F.col("first.timestamp").alias("timestamp"), "copies")
 
