@@ -15,9 +15,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidelog.llm.labelled import fit_in_task, labelled_sample
-from tidelog.llm.tables import columns_of
 from tidelog.llm.words import LOWER, hash_spans, mix, small_batches, spans, text_bytes
 
 TERMS = 1024
@@ -55,8 +55,8 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text", 2 << 20):
+def _groups(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, column, 2 << 20):
         for at in range(0, batch.num_rows, GROUP):
             yield batch.slice(at, GROUP)
 
@@ -79,16 +79,16 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = 1500, siz
     return fit_in_task(labelled_sample(docs, labels, per_class), _fit(size))
 
 
-def _score(model: bytes, neighbours: int):
+def _score(model: bytes, neighbours: int, column: str, name: str):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         saved = np.load(io.BytesIO(model)) if model else None
         if saved is not None:
             turn, known, labels = saved["turn"], saved["known"], saved["labels"]
             k = min(neighbours, len(labels))
-        for batch in _groups(batches):
+        for batch in _groups(batches, column):
             scores = np.full(batch.num_rows, 0.5)
             if saved is not None:
-                own = _unit(term_counts(batch.column("text")) @ turn)
+                own = _unit(term_counts(batch.column(column)) @ turn)
                 near = own @ known.T
                 at = np.argpartition(-near, k - 1, axis=1)[:, :k]
                 alike = np.maximum(np.take_along_axis(near, at, axis=1), 0).astype(np.float64)
@@ -96,16 +96,16 @@ def _score(model: bytes, neighbours: int):
                 found = total > 0
                 scores[:] = labels.mean()
                 scores[found] = np.clip((alike * labels[at]).sum(axis=1)[found] / total[found], 0, 1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, name])
     return score
 
 
-def quality_scores(docs: DataFrame, model: bytes, neighbours: int = 15, id_column: str = "doc_id",
-                   text_column: str = "text") -> DataFrame:
-    """(id, score) of every row: the similarity-weighted share of good texts among the nearest labelled ones.
+def with_quality(docs: DataFrame, model: bytes, neighbours: int = 15, text_column: str = "text", score_column: str = "quality") -> DataFrame:
+    """All rows and columns, with the share of good texts among the nearest labelled ones in ``score_column``, which replaces one of that name.
 
-    A null or empty text is near nothing and gets the mean label of the sample; an empty
-    model gives 0.5.
+    Neighbours count by their similarity. A null or empty text is near nothing and gets the
+    mean label of the sample; an empty model gives 0.5.
     """
-    own = columns_of(docs, id=id_column, text=text_column)
-    return own.mapInArrow(_score(model, neighbours), "id long, text string, score double").select("id", "score")
+    docs = docs.drop(score_column)
+    schema = StructType([*docs.schema.fields, StructField(score_column, DoubleType())])
+    return docs.mapInArrow(_score(model, neighbours, text_column, score_column), schema)

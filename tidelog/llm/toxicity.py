@@ -15,9 +15,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidelog.llm.labelled import fit_in_task, labelled_sample
-from tidelog.llm.tables import columns_of
 from tidelog.llm.words import LOWER, hash_spans, pair, small_batches, spans, text_bytes
 
 BITS = 20
@@ -103,27 +103,28 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000, pa
     return fit_in_task(labelled_sample(docs, labels, per_class), _fit(passes))
 
 
-def _score(model: bytes):
+def _score(model: bytes, column: str, name: str):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w, bias = np.zeros(1 << BITS, np.float32), 0.0
         if model:
             saved = np.load(io.BytesIO(model))
             w[saved["at"]], bias = saved["w"], float(saved["bias"])
-        for batch in small_batches(batches, "text", 1 << 20):
-            places, rows = text_features(batch.column("text"))
+        for batch in small_batches(batches, column, 1 << 20):
+            places, rows = text_features(batch.column(column))
             hit = w[places] != 0
             seen = np.unique(rows[hit].astype(np.int64) << BITS | places[hit])
             total = np.bincount(seen >> BITS, w[seen & ((1 << BITS) - 1)], batch.num_rows)
             scores = 1 / (1 + np.exp(-np.clip(total + bias, -35, 35)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, name])
     return score
 
 
-def toxicity_scores(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, score) of every row: the probability that its text is toxic.
+def with_toxicity(docs: DataFrame, model: bytes, text_column: str = "text", score_column: str = "toxicity") -> DataFrame:
+    """All rows and columns, with the probability that the text is toxic in ``score_column``, which replaces one of that name.
 
     A null or empty text has no features and gets the model's bias alone; an empty model
     gives 0.5.
     """
-    own = columns_of(docs, id=id_column, text=text_column)
-    return own.mapInArrow(_score(model), "id long, text string, score double").select("id", "score")
+    docs = docs.drop(score_column)
+    schema = StructType([*docs.schema.fields, StructField(score_column, DoubleType())])
+    return docs.mapInArrow(_score(model, text_column, score_column), schema)
