@@ -22,8 +22,8 @@ def message_value(log: DataFrame) -> Column:
                  F.col("schema_name").alias("schema"), F.col("table_name").alias("table"),
                  F.col("source_timestamp").alias("ts")).alias("source"),
         F.col("operation"),
-        F.try_parse_json("before_data").alias("before"),
-        F.try_parse_json("after_data").alias("after"),
+        F.parse_json(F.nullif(F.trim("before_data"), F.lit(""))).alias("before"),
+        F.parse_json(F.nullif(F.trim("after_data"), F.lit(""))).alias("after"),
         F.col("schema_version"),
         F.col("ingest_timestamp").alias("timestamp"),
     )

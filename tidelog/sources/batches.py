@@ -10,11 +10,12 @@ attempt is simply never read.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def hadoop_fs(spark: SparkSession, path: str):
@@ -41,6 +42,18 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
         fs.mkdirs(p)
 
 
+def new_batch() -> int:
+    """A batch number that no other writer takes; later ones are greater."""
+    return time.time_ns() // 1000 * 1000 + uuid.uuid4().int % 1000
+
+
+def batch_of(writer: str, number: int) -> int:
+    """The batch number of a stream's micro-batch: the same when it is retried, another
+    for each stream, which ``writer`` (its checkpoint folder) names."""
+    digest = hashlib.blake2b(f"{writer.rstrip('/')}#{number}".encode(), digest_size=8).digest()
+    return int.from_bytes(digest, "big") >> 2
+
+
 def new_attempt(folder: str, batch_id: int) -> str:
     """A fresh attempt path of a batch; names sort by creation time."""
     return f"{folder}/batch_id={batch_id}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -85,7 +98,7 @@ def with_batch_columns(schema: StructType, partition_fields=()) -> StructType:
     fields = list(schema.fields) + list(partition_fields)
     names = {f.name for f in fields}
     if "batch_id" not in names:
-        fields.append(StructField("batch_id", IntegerType()))
+        fields.append(StructField("batch_id", LongType()))
     fields.append(StructField("attempt", StringType()))
     return StructType(fields)
 

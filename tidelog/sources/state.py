@@ -34,7 +34,7 @@ from pyspark.sql.types import (
 )
 
 from tidelog.functions.images import row_key
-from tidelog.sources.batches import batch_ids, read_attempt, read_batches, write_batch
+from tidelog.sources.batches import batch_ids, read_attempt, read_batches, write_batch, new_batch
 
 
 def event_date(ts: str):
@@ -64,7 +64,7 @@ LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 STORED_LOG_COLUMNS = LOG_COLUMNS + ["row_key"]
 STORED_LOG_SCHEMA = StructType(list(LOG_SCHEMA.fields) + [StructField("row_key", StringType())])
 
-_EXTRA_TYPES = {"row_key": StringType(), "event_date": DateType(), "batch_id": IntegerType()}
+_EXTRA_TYPES = {"row_key": StringType(), "event_date": DateType(), "batch_id": LongType()}
 
 ACK_SCHEMA = StructType([
     StructField("event_id", StringType()),
@@ -158,7 +158,7 @@ class CaptureState:
         df = read_batches(self.spark, self._folder(kind), schema, parts, keep=keep or (lambda b: True))
         if df is None:
             return None
-        return df.select(*[f.name for f in schema.fields], *partitions, F.col("batch_id").cast("int"))
+        return df.select(*[f.name for f in schema.fields], *partitions, "batch_id")
 
     # -- event log -----------------------------------------------------------
     def log(self, after_id: int | None = None) -> DataFrame:
@@ -194,7 +194,7 @@ class CaptureState:
             return (self.spark.createDataFrame([], LOG_SCHEMA)
                     .withColumn("row_key", F.lit(None).cast("string"))
                     .withColumn("event_date", F.lit(None).cast("date"))
-                    .withColumn("batch_id", F.lit(None).cast("int")))
+                    .withColumn("batch_id", F.lit(None).cast("long")))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -225,6 +225,30 @@ class CaptureState:
             hi = max(hi, int(m or 0))
         return hi
 
+    def _reserve_sequence(self, batch_id: int, n: int) -> int:
+        """Takes the next ``n`` ids for a batch before its rows are written, and returns the
+        id before the first. A writer that dies leaves a gap, never ids that another batch
+        uses again. A writer that finds its range taken by another one as well moves on."""
+        folder = self._folder("sequence")
+        while True:
+            start = self.last_sequence(excluding=batch_id)
+            if not n:
+                return start
+            taken = zip((start + 1, start + n, n), SEQUENCE_SCHEMA.fieldNames())
+            write_batch(self.spark.range(1).select(*(F.lit(v).cast("long").alias(c) for v, c in taken)), folder, batch_id)
+            others = read_batches(self.spark, folder, SEQUENCE_SCHEMA, keep=lambda b: b != batch_id)
+            if others is None or others.where((F.col("first_id") <= start + n) & (F.col("last_id") > start)).isEmpty():
+                return start
+
+    def settled_sequence(self, upto: int, after: int | None = None) -> int:
+        """The greatest id up to ``upto`` below which no batch is still being written."""
+        ranges = read_batches(self.spark, self._folder("sequence"), SEQUENCE_SCHEMA)
+        if ranges is None:
+            return upto
+        done = set(batch_ids(self.spark, self._folder("log")))
+        recent = ranges.where(F.col("last_id") > (after or 0)).select("batch_id", "first_id").collect()
+        return min([upto, *(r.first_id - 1 for r in recent if r.batch_id not in done)])
+
     def append_events(self, events: DataFrame, now=None, batch_id: int | None = None,
                       time_pruned: bool = True, order=None, stats: tuple | None = None) -> DataFrame:
         """Append change events, skipping ids the log already holds (first write wins).
@@ -244,7 +268,7 @@ class CaptureState:
         from tidelog.operators.log import ARRIVAL_ORDER, idempotent_new_rows, log_sequence
 
         if batch_id is None:
-            batch_id = self.next_batch_id("log")
+            batch_id = new_batch()
         # A retried batch must not see its own earlier attempt as existing rows.
         existing = self.log().where(F.col("batch_id") != batch_id)
         if stats is None:
@@ -255,17 +279,14 @@ class CaptureState:
         new = (new.withColumn("published", F.lit(False))
                .withColumn("published_at", F.lit(None).cast("timestamp"))
                .withColumn("created_at", created))
-        start = self.last_sequence(excluding=batch_id)
+        start = self._reserve_sequence(batch_id, int(n or 0))
         # The batch size bounds the rows to number: small batches need no chunking.
         from tidelog.operators.ordered import MAX_ROWS_PER_TASK
         numbered = log_sequence(new, start=start, seq_col="id", order=order or ARRIVAL_ORDER,
                                 chunked=n > MAX_ROWS_PER_TASK)
         target = write_batch(numbered.select(*STORED_LOG_COLUMNS).withColumn("event_date", event_date("source_timestamp")),
                              self._folder("log"), batch_id, partition_by=["event_date"])
-        added = read_attempt(self.spark, target, STORED_LOG_SCHEMA, [StructField("event_date", DateType())])
-        write_batch(added.agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"),
-                              F.count(F.lit(1)).alias("n_rows")), self._folder("sequence"), batch_id)
-        return added
+        return read_attempt(self.spark, target, STORED_LOG_SCHEMA, [StructField("event_date", DateType())])
 
     # -- acks ----------------------------------------------------------------
     def acks(self) -> DataFrame:
@@ -278,7 +299,7 @@ class CaptureState:
         if written is not None:
             parts.append(written)
         if not parts:
-            return self.spark.createDataFrame([], ACK_SCHEMA).withColumn("batch_id", F.lit(None).cast("int"))
+            return self.spark.createDataFrame([], ACK_SCHEMA).withColumn("batch_id", F.lit(None).cast("long"))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -334,7 +355,7 @@ class CaptureState:
         from pyspark.sql import Window
 
         if batch_id is None:
-            batch_id = self.next_batch_id("offsets")
+            batch_id = new_batch()
         hi = self.offsets().agg(F.max("commit_seq")).first()[0] or 0
         stamp = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
         # Offsets are one row per connector: a small, bounded frame.

@@ -16,6 +16,7 @@ from tidelog.operators.projection import finish_aggregate, is_live
 from tidelog.sources.state import CaptureState
 from tidelog.streaming import classify, live_state, sessions
 from tidelog.sources.batches import ensure_folder, read_attempt
+from tidelog.sources.batches import batch_of
 from tidelog.sources.batches import write_batch as write_attempt
 from tidelog.streaming.sinks import read_batches, read_latest, run_stream, write_batch
 
@@ -37,6 +38,7 @@ def continuous_capture(source: DataFrame, state: CaptureState, meta: SourceMeta,
     from tidelog.operators.offsets import stored_offset
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch_id = batch_of(checkpoint, batch_id)
         rows = batch.where(F.col(meta.watermark).isNotNull() & key_present(meta))
         events = captured_events(rows, meta, now)
         staged = read_attempt(batch.sparkSession, write_attempt(events, f"{state.root}/staging", batch_id),
@@ -229,13 +231,13 @@ def read_consumer_dedup(spark: SparkSession, sink: str) -> DataFrame:
 def log_stream(state: CaptureState, max_files: int | None = None) -> DataFrame:
     """The appended part of a state's event log as a stream: every batch folder the
     capture writes becomes new input."""
-    from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
+    from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
     from tidelog.sources.state import STORED_LOG_SCHEMA
 
     # Path columns: batch, attempt (a retried append writes a second attempt, whose
     # repeated events the relay drops by event id) and change date.
-    schema = StructType(list(STORED_LOG_SCHEMA.fields) + [StructField("batch_id", IntegerType()),
+    schema = StructType(list(STORED_LOG_SCHEMA.fields) + [StructField("batch_id", LongType()),
                                                            StructField("attempt", StringType()),
                                                            StructField("event_date", DateType())])
     ensure_folder(state.spark, f"{state.root}/log")
@@ -322,6 +324,7 @@ def feed_ingest(feed: DataFrame, state: CaptureState, checkpoint: str, connector
     from tidelog.operators.changes import change_feed_events
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch_id = batch_of(checkpoint, batch_id)
         events = change_feed_events(batch, now, connector=connector)
         staged = read_attempt(batch.sparkSession, write_attempt(events, f"{state.root}/staging", batch_id),
                               events.schema)
