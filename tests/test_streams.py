@@ -156,7 +156,7 @@ def test_started_pipeline_runs_until_stopped(spark, data_root, scratch):
     assert sent == want
 
 
-def test_allowed_lateness_bounds_window_state(spark, scratch):
+def test_late_rows_count_in_their_windows(spark, scratch):
     import datetime as dt
 
     from tidelog.streaming.jobs import read_windowed_change_counts, windowed_change_counts
@@ -167,11 +167,11 @@ def test_allowed_lateness_bounds_window_state(spark, scratch):
     src = f"{scratch}/log"
     spark.createDataFrame([(1, "t", "UPSERT", base + dt.timedelta(hours=2))], ddl).write.parquet(f"{src}/a")
     stream = spark.readStream.schema(ddl).option("maxFilesPerTrigger", "1").parquet(f"{src}/*")
-    windowed_change_counts(stream, f"{scratch}/out", f"{scratch}/ck", allowed_lateness="10 minutes")
+    windowed_change_counts(stream, f"{scratch}/out", f"{scratch}/ck")
     spark.createDataFrame([(2, "t", "UPSERT", base)], ddl).write.parquet(f"{src}/b")
-    windowed_change_counts(stream, f"{scratch}/out", f"{scratch}/ck", allowed_lateness="10 minutes")
+    windowed_change_counts(stream, f"{scratch}/out", f"{scratch}/ck")
     got = read_windowed_change_counts(spark, f"{scratch}/out").collect()
-    assert [r["n_events"] for r in got] == [1]  # the late row fell behind the watermark
+    assert sorted((r["window_start"], r["n_events"]) for r in got) == [(base, 1), (base + dt.timedelta(hours=2), 1)]
 
 
 def test_stream_results_on_empty_input(spark, scratch):

@@ -41,6 +41,12 @@ def offset_status(text: Column | str) -> Column:
     )
 
 
+def instant(micros: int) -> Column:
+    """The instant of epoch microseconds. Values that pass through the driver travel this
+    way: a Python datetime has no zone and would shift where the driver's clock does."""
+    return F.timestamp_micros(F.lit(micros))
+
+
 def format_offset(ts: Column | str) -> Column:
     """RFC 3339 UTC text of an instant: six fraction digits with trailing zeros
     removed (and no dot when all are zero), then ``Z``."""

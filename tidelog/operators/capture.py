@@ -60,7 +60,8 @@ def page_boundary(df: DataFrame, watermark: str, page_size: int):
     when fewer rows remain; None for no rows. A distributed top-k: each task keeps
     at most ``page_size`` values."""
     top = df.where(F.col(watermark).isNotNull()).select(watermark).orderBy(watermark).limit(page_size)
-    return top.agg(F.max(watermark)).first()[0]
+    last = top.agg(F.unix_micros(F.max(watermark).cast("timestamp"))).first()[0]
+    return None if last is None else F.timestamp_micros(F.lit(last))
 
 
 def poll_page(df: DataFrame, watermark: str, offset, page_size: int = 100) -> DataFrame:
@@ -70,7 +71,7 @@ def poll_page(df: DataFrame, watermark: str, offset, page_size: int = 100) -> Da
     bound = page_boundary(rows, watermark, page_size)
     if bound is None:
         return rows.where(F.lit(False))
-    return rows.where(F.col(watermark) <= F.lit(bound))
+    return rows.where(F.col(watermark) <= bound)
 
 
 def row_images(df: DataFrame, key: str = "id", out: str = "image") -> DataFrame:

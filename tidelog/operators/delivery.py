@@ -99,7 +99,13 @@ def with_record_checks(records: DataFrame, value: str = "value") -> DataFrame:
     field's type is read once, so the checks never parse a record twice."""
     raw = F.col(value)
     text = raw.cast("string")
-    step = records.withColumn("_text", text).withColumn("_v", F.try_parse_json("_text"))
+    # The parser ignores what follows a value. In a list with the text's own hash as the
+    # second item, that item is only found if the text is one whole value.
+    digest = F.sha2("_text", 256)
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit(',"'), digest, F.lit('"]')))
+    whole = F.try_variant_get("_list", "$[1]", "string") == digest
+    step = records.withColumn("_text", text).withColumn("_list", listed)
+    step = step.withColumn("_v", F.when(whole, F.try_variant_get("_list", "$[0]", "variant"))).drop("_list")
     kinds = [F.schema_of_variant(F.try_variant_get(F.col("_v"), path, "variant")).alias(f"_k{i}")
              for i, (path, _) in enumerate(REQUIRED_FIELDS)]
     step = step.withColumn("_kinds", F.struct(F.schema_of_variant("_v").alias("_root"), *kinds))

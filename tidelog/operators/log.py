@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions.images import normalize_image, row_key
+from tidelog.functions.time import instant
 from tidelog.operators.ordered import ordered_position
 
 KAFKA_DESTINATION = "kafka:cdc-events"
@@ -27,7 +28,7 @@ def idempotent_new_rows(existing: DataFrame, batch: DataFrame, time_pruned: bool
     """The rows of ``batch`` to append: one per event id, none whose id ``existing``
     already holds. The first write of an id wins, so a conflicting later payload
     never replaces it. ``time_range`` is the batch's (least, greatest)
-    source_timestamp when already known.
+    source_timestamp in epoch microseconds when already known.
 
     With ``time_pruned`` only existing rows inside the batch's range of
     ``source_timestamp`` are read; that is exact when an event id fixes its change
@@ -37,14 +38,15 @@ def idempotent_new_rows(existing: DataFrame, batch: DataFrame, time_pruned: bool
     known = existing
     if time_pruned:
         if time_range is None:
-            time_range = tuple(first.agg(F.min("source_timestamp"), F.max("source_timestamp")).first())
+            time_range = tuple(first.agg(*(F.unix_micros(f("source_timestamp")) for f in (F.min, F.max))).first())
         lo, hi = time_range
         if lo is None:
             known = known.where(F.lit(False))
         else:
-            known = known.where(F.col("source_timestamp").between(F.lit(lo), F.lit(hi)))
+            lo, hi = instant(lo), instant(hi)
+            known = known.where(F.col("source_timestamp").between(lo, hi))
             if "event_date" in known.columns:
-                lo_day, hi_day = (F.to_date(F.to_utc_timestamp(F.lit(t), F.current_timezone())) for t in (lo, hi))
+                lo_day, hi_day = (F.to_date(F.to_utc_timestamp(t, F.current_timezone())) for t in (lo, hi))
                 known = known.where(F.col("event_date").between(lo_day, hi_day))
     return first.join(known.select("event_id"), "event_id", "left_anti")
 

@@ -37,6 +37,10 @@ from tidelog.functions.images import row_key
 from tidelog.sources.batches import batch_ids, read_attempt, read_batches, write_batch, new_batch
 
 
+# Rows of a batch that one task numbers and writes.
+ROWS_PER_TASK = 100_000
+
+
 def event_date(ts: str):
     """UTC calendar date of an instant: the partition of appended log rows."""
     return F.to_date(F.to_utc_timestamp(F.col(ts), F.current_timezone()))
@@ -260,30 +264,33 @@ class CaptureState:
         batch's range of change dates and times: exact whenever equal event ids imply
         equal change times, as they do for deterministic ids. ``order`` overrides
         the arrival order used for numbering (a feed numbers by its log position).
-        ``stats`` is the batch's (least change time, greatest change time, rows) when
+        ``stats`` is the batch's (least and greatest change time in epoch microseconds, rows) when
         already known, for example observed while staging it.
 
         Returns the rows this append added, read back from storage.
         """
-        from tidelog.operators.log import ARRIVAL_ORDER, idempotent_new_rows, log_sequence
+        from tidelog.operators.log import ARRIVAL_ORDER, idempotent_new_rows
 
         if batch_id is None:
             batch_id = new_batch()
         # A retried batch must not see its own earlier attempt as existing rows.
         existing = self.log().where(F.col("batch_id") != batch_id)
         if stats is None:
-            stats = events.agg(F.min("source_timestamp"), F.max("source_timestamp"), F.count(F.lit(1))).first()
+            stats = events.agg(F.unix_micros(F.min("source_timestamp")), F.unix_micros(F.max("source_timestamp")), F.count(F.lit(1))).first()
         lo, hi, n = stats
         new = idempotent_new_rows(existing, events, time_pruned=time_pruned, time_range=(lo, hi))
         created = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
         new = (new.withColumn("published", F.lit(False))
                .withColumn("published_at", F.lit(None).cast("timestamp"))
                .withColumn("created_at", created))
-        start = self._reserve_sequence(batch_id, int(n or 0))
-        # The batch size bounds the rows to number: small batches need no chunking.
-        from tidelog.operators.ordered import MAX_ROWS_PER_TASK
-        numbered = log_sequence(new, start=start, seq_col="id", order=order or ARRIVAL_ORDER,
-                                chunked=n > MAX_ROWS_PER_TASK)
+        # Each task numbers one range of the arrival order, in an id range of its own that
+        # would hold the whole batch: ids ascend in arrival order, with gaps between tasks.
+        n, order = int(n or 0), list(order or ARRIVAL_ORDER)
+        tasks = n // ROWS_PER_TASK + 1
+        start = self._reserve_sequence(batch_id, n * tasks)
+        place = F.monotonically_increasing_id()  # the task's number above the lowest 33 bits, the row's below
+        numbered = (new.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+                    .withColumn("id", F.lit(start + 1) + F.shiftright(place, 33) * n + place.bitwiseAND(F.lit((1 << 33) - 1))))
         target = write_batch(numbered.select(*STORED_LOG_COLUMNS).withColumn("event_date", event_date("source_timestamp")),
                              self._folder("log"), batch_id, partition_by=["event_date"])
         return read_attempt(self.spark, target, STORED_LOG_SCHEMA, [StructField("event_date", DateType())])

@@ -58,19 +58,11 @@ def continuous_capture(source: DataFrame, state: CaptureState, meta: SourceMeta,
 
 # -- windowed counts -------------------------------------------------------------------
 
-def _bounded(log: DataFrame, allowed_lateness: str | None) -> DataFrame:
-    """With ``allowed_lateness`` a watermark on change time lets Spark drop the
-    state of windows that can no longer change (rows later than that are then
-    ignored); without it every row counts however late, and state is kept."""
-    return log if allowed_lateness is None else log.withWatermark("source_timestamp", allowed_lateness)
-
-
-def windowed_change_counts(log: DataFrame, sink: str, checkpoint: str, size: str = "5 minutes",
-                           allowed_lateness: str | None = None, **trigger) -> None:
-    """Changes per table, operation and tumbling window of change time. By default
-    no watermark: every row counts however late it arrives; the window state is kept
+def windowed_change_counts(log: DataFrame, sink: str, checkpoint: str, size: str = "5 minutes", **trigger) -> None:
+    """Changes per table, operation and tumbling window of change time. No
+    watermark: every row counts however late it arrives; the window state is kept
     in the checkpoint across restarts and each batch writes the windows it changed."""
-    counts = (_bounded(log, allowed_lateness).groupBy("table_name", "operation", F.window("source_timestamp", size).alias("w"))
+    counts = (log.groupBy("table_name", "operation", F.window("source_timestamp", size).alias("w"))
               .agg(F.count(F.lit(1)).alias("n_events"))
               .select("table_name", "operation", F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), "n_events"))
@@ -85,11 +77,11 @@ def read_windowed_change_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def sliding_change_rate(log: DataFrame, sink: str, checkpoint: str, size: str = "1 hour",
-                        slide: str = "15 minutes", allowed_lateness: str | None = None, **trigger) -> None:
+                        slide: str = "15 minutes", **trigger) -> None:
     """Change volume per table and sliding window, kept per changed row so that the
-    number of distinct changed rows stays exact; by default every row counts however
+    number of distinct changed rows stays exact; every row counts however
     late (the state then grows with changed rows times windows)."""
-    per_key = (_bounded(log, allowed_lateness).withColumn("row_key", row_key())
+    per_key = (log.withColumn("row_key", row_key())
                .groupBy("table_name", F.window("source_timestamp", size, slide).alias("w"), "row_key")
                .agg(F.count(F.lit(1)).alias("n"))
                .select("table_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
