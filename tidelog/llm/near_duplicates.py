@@ -85,10 +85,10 @@ def _sketches(width: int):
 def _confirm(width: int, percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centre_id, centre = None, None
-        for batch in small_batches(small_batches(batches, "text"), "centre_text"):
-            ids, texts = batch.column("b").to_pylist(), batch.column("centre_text")
+        for batch in small_batches(small_batches(batches, "a_text"), "b_text"):
+            ids, texts = batch.column("b").to_pylist(), batch.column("b_text")
             keep = []
-            for i, s in enumerate(shingle_sets(batch.column("text"), width)):
+            for i, s in enumerate(shingle_sets(batch.column("a_text"), width)):
                 if centre_id != ids[i]:
                     centre_id, centre = ids[i], next(shingle_sets(texts.slice(i, 1), width))
                 at = np.searchsorted(centre, s)
@@ -129,9 +129,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     same = written(some.groupBy("f1", "f2").agg(F.min("id").alias("first")), "same")
     firsts = some.join(same.select(F.col("first").alias("id"), "f1", "f2"), ["id", "f1", "f2"]).dropDuplicates(["id"])
     pairs = written(candidate_links(firsts, percent), "pairs")
-    texts = own.where("id is not null")
-    members = pairs.join(texts.withColumnRenamed("id", "a"), "a")
-    both = members.join(texts.select(F.col("id").alias("b"), F.col("text").alias("centre_text")), "b")
+    # Both joins read the same columns by the same key, so that Spark shuffles the texts once for the two.
+    members = pairs.join(own.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a")
+    both = members.join(own.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b")
     links = written(both.mapInArrow(_confirm(width, percent), "a long, b long").distinct(), "confirmed")
     groups = connected_components(links)
     named = written(same.join(groups, F.col("first") == F.col("node"), "left").select(
