@@ -7,7 +7,9 @@ texts that agree in a whole band share a bucket. In each bucket every text is co
 with two centres only, so pairs grow with the number of texts, not with its square: one
 centre is drawn by hash, anew in each band; the other is the text whose buckets are
 fullest, which in a group of copies is the one the others were made from. Every such
-pair is confirmed on the full shingle sets, and confirmed links form the groups.
+pair is confirmed on the full shingle sets, and confirmed links form the groups. Where
+members of a bucket are then still in different groups, all their pairs across groups are
+compared as well, so no two texts that share a bucket stay apart without a comparison.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from tidelog.llm.tables import columns_of, written
 from tidelog.llm.words import mix, pair, small_batches, word_hashes
 
 PLACES, BANDS = 128, 32
+#: Shingles on each side of one comparison of many texts with many.
+BLOCK = 400_000
 _U = np.uint64
 _STARTS = np.arange(PLACES, dtype=_U) << _U(57)
 _BORROW = np.random.RandomState(11).randint(0, PLACES, (64, PLACES))
@@ -98,21 +102,77 @@ def _confirm(width: int, percent: int):
     return confirm
 
 
-def candidate_links(sketches: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) to compare: every text of a bucket with the bucket's two centres."""
+def bucket_members(sketches: DataFrame) -> DataFrame:
+    """(band, bucket, id, n_shingles, drawn, hub) of every text in a bucket with others; the last two are the bucket's centres."""
     rows = written(sketches.select("id", "n_shingles", F.posexplode("bands").alias("band", "bucket")), "buckets")
     counts = rows.groupBy("band", "bucket").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", "band")).alias("drawn"))
     shared = written(counts.where("n > 1"), "shared")
     members = written(rows.join(shared, ["band", "bucket"]), "members")
     standing = members.groupBy("id").agg(F.sum("n").alias("standing"))
     ranked = written(members.join(standing, "id"), "ranked")
-    hubs = written(ranked.groupBy("band", "bucket").agg(
-        F.max_by("id", F.col("standing")).alias("hub"), F.max_by("n_shingles", F.col("standing")).alias("size")), "hubs")
-    to_hub = members.join(hubs, ["band", "bucket"]).select("id", F.col("hub").alias("centre"))
-    pairs = members.select("id", F.col("drawn").alias("centre")).union(to_hub).where("id != centre")
+    hubs = written(ranked.groupBy("band", "bucket").agg(F.max_by("id", F.col("standing")).alias("hub")), "hubs")
+    return members.join(hubs, ["band", "bucket"]).drop("n")
+
+
+def candidate_links(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) to compare: every text of a bucket with the bucket's two centres."""
+    pairs = members.select("id", F.explode(F.array("drawn", "hub")).alias("centre")).where("id != centre")
     return pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
 
 
+def _compare_all(width: int, percent: int):
+    def compare(cell: pa.Table) -> pa.Table:
+        """One link at least between any two groups of the cell that similar texts join."""
+        cell = cell.combine_chunks()
+        ids, groups, asks = (cell.column(c).to_numpy() for c in ("id", "component", "asks"))
+        sets = [s for chunk in cell.column("text").chunks for s in shingle_sets(chunk, width)]
+        sizes = np.array([len(s) for s in sets])
+        held = np.flatnonzero(~asks)
+        found: list[tuple[int, int]] = []
+        if len(held):
+            shingles, owners = np.concatenate([sets[i] for i in held]), np.repeat(np.arange(len(held)), sizes[held])
+            order = np.argsort(shingles, kind="stable")
+            shingles, owners = shingles[order], owners[order]
+            for i in np.flatnonzero(asks):
+                low, high = np.searchsorted(shingles, sets[i]), np.searchsorted(shingles, sets[i], "right")
+                n = high - low
+                at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+                common = np.bincount(owners[at], minlength=len(held))
+                alike = (100 * common >= percent * (sizes[i] + sizes[held] - common)) & (common > 0) & (groups[held] != groups[i])
+                near = held[alike]
+                found.extend((ids[i], ids[j]) for j in near[np.unique(groups[near], return_index=True)[1]])
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    return compare
+
+
+def remaining_links(members: DataFrame, groups: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between texts of one bucket that the comparison with its centres left in different groups.
+
+    In each bucket the texts outside its largest group ask all others. Both sides are dealt
+    into blocks, and each pair of blocks is one cell of work, so a large bucket spreads over many tasks.
+    """
+    bucket = ["band", "bucket"]
+    rest = members.where("id != drawn and id != hub").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    rest = written(rest.select(*bucket, "id", "n_shingles", F.coalesce("component", "id").alias("component")), "rest")
+    sizes = rest.groupBy(*bucket, "component").agg(F.sum("n_shingles").alias("size"))
+    split = sizes.groupBy(*bucket).agg(F.count("*").alias("groups"), F.max_by("component", "size").alias("largest"),
+                                       F.sum("size").alias("all"), F.max("size").alias("most")).where("groups > 1")
+    open_rows = written(rest.join(split, bucket).select(
+        *bucket, "id", "component", "largest", F.ceil(F.col("all") / BLOCK).alias("blocks"),
+        F.ceil((F.col("all") - F.col("most")) / BLOCK).alias("asking")), "open")
+
+    def dealt(rows: DataFrame, asks: bool) -> DataFrame:
+        own, other = ("asking", "blocks") if asks else ("blocks", "asking")
+        return rows.select(*bucket, "id", "component", F.lit(asks).alias("asks"), F.pmod(F.xxhash64("id"), own).alias(own),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other)).select(
+            *bucket, "blocks", "asking", "id", "component", "asks")
+
+    cells = dealt(open_rows, False).union(dealt(open_rows.where("component != largest"), True))
+    return (cells.join(texts, "id").groupBy(*bucket, "blocks", "asking")
+            .applyInArrow(_compare_all(width, percent), "a long, b long").distinct())
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     width: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents whose shingle sets overlap by at least ``percent`` of their union.
@@ -128,12 +188,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     some = sketches.where("n_shingles > 0 and id is not null")
     same = written(some.groupBy("f1", "f2").agg(F.min("id").alias("first")), "same")
     firsts = some.join(same.select(F.col("first").alias("id"), "f1", "f2"), ["id", "f1", "f2"]).dropDuplicates(["id"])
-    pairs = written(candidate_links(firsts, percent), "pairs")
+    members = written(bucket_members(firsts), "centred")
+    pairs = written(candidate_links(members), "pairs")
     # Both joins read the same columns by the same key, so that Spark shuffles the texts once for the two.
-    members = pairs.join(own.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a")
-    both = members.join(own.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b")
+    halves = pairs.join(own.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a")
+    both = halves.join(own.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b")
     links = written(both.mapInArrow(_confirm(width, percent), "a long, b long").distinct(), "confirmed")
     groups = connected_components(links)
+    more = written(remaining_links(members, groups, own, width, percent), "remaining")
+    if not more.isEmpty():
+        groups = connected_components(links.union(more))
     named = written(same.join(groups, F.col("first") == F.col("node"), "left").select(
         "f1", "f2", F.coalesce("component", "first").alias("component_id")), "named")
     rows = sketches.join(named, ["f1", "f2"], "left")
