@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog.llm.alignment import align_tokens
+from tidelog.llm.clusters import cluster_vectors
 from tidelog.llm.decontamination import find_questions
 from tidelog.llm.labelled import id_remainder
 from tidelog.llm.language_model import score_texts, train_pairs
 from tidelog.llm.main_text import extract_main_text
 from tidelog.llm.near_duplicates import near_duplicates
 from tidelog.llm.nearest import top_inner_products
+from tidelog.llm.personal_data import KINDS, find_personal_data
 from tidelog.llm.pieces import encode_texts
 from tidelog.llm.quality import train_quality, with_quality
 from tidelog.llm.sharding import shard_documents
@@ -104,3 +107,41 @@ def quality_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return with_quality(docs, model, score_column="score").select(
         "doc_id", (id_remainder(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
         (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, or words that give such data away."""
+    found = find_personal_data(TableFolder(spark, folder).read("documents")).spans
+    base = F.filter("spans", lambda s: s.kind < len(KINDS) - 1)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        names = F.array(*map(F.lit, KINDS))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s.kind), s.start.cast("string"), s.end.cast("string"))), ",")
+
+    return found.select(F.col("id").alias("doc_id"), *map(count, KINDS[:-1]), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two vocabularies' tokens line up in every document, and how usual the links between their ids are."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    aligned = align_tokens(TableFolder(spark, folder).read("documents"), ranks, piece_model())
+
+    def ids(numbers: Column) -> Column:
+        return F.array_join(numbers.cast("array<string>"), ",")
+
+    listed = F.array_join(F.transform("groups", lambda g: F.concat(ids(g.a), F.lit("|"), ids(g.b))), ";")
+    return aligned.select(F.col("id").alias("doc_id"), "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), "n_links", "n_best", "count_sum",
+                          F.when(F.col("n_a") > 0, F.sha2(listed, 256)).otherwise("").alias("groups_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, with the spread of its cluster and of all."""
+    vectors, clusters = cluster_vectors(TableFolder(spark, folder).read("embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    known = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"), digest.alias("centroid_sha256"))
+    whole = clusters.agg(F.sum("inertia").alias("inertia"))  # both have at most a row for each centroid
+    return vectors.join(F.broadcast(known.crossJoin(whole)), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
