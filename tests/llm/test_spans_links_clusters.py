@@ -94,10 +94,11 @@ def test_aligned_tokens_cover_the_text(spark):
     folder = os.environ["TOKENIZER_DIR"]
     texts = [(1, "the cat"), (2, "the cat"), (3, "the 中 dog</s><|endoftext|>"), (4, None), (5, ""), (6, "a ▁ b"), (7, " " * 500 + "x" * 5000)]
     got = {r.id: r for r in align_tokens(_docs(spark, texts), f"{folder}/byte_bpe_50k.tiktoken", f"{folder}/piece_bpe_32k.model").collect()}
-    assert len(got) == 7 and all(tuple(got[i])[1:] == (0, 0, [], 0, 0, 0) for i in (4, 5, 6))
+    assert len(got) == 7 and all(tuple(got[i])[1:] == (0, 0, 0, "", 0, 0, 0) for i in (4, 5, 6))
     assert got[1].count_sum == 5 and got[1].n_best == got[1].n_links == 2  # "the" is in three texts, "cat" in two
     for i in (1, 3, 7):
-        assert sum(len(g.a) for g in got[i].groups) == got[i].n_a and sum(len(g.b) for g in got[i].groups) == got[i].n_b
+        a, b = zip(*(group.split("|") for group in got[i].groups.split(";")))
+        assert len(",".join(a).split(",")) == got[i].n_a and len(",".join(b).split(",")) == got[i].n_b
         assert got[i].n_links >= max(got[i].n_a, got[i].n_b)
 
 

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,9 @@ from tidelog.llm.words import small_batches
 from tidelog.sources.state import work_dir
 
 STRIDE = 16
-# Pairs of ids that a task adds up before it hands them on.
-WAITING = 4_000_000
+# Tokens that are aligned at a time, and pairs of ids that a task adds up before it hands them on.
+PORTION = 300_000
+WAITING = 2_000_000
 PARTS = 64
 ID_BITS = 20
 # How the byte-level vocabulary splits text before merging.
@@ -112,7 +114,7 @@ def _lists(rows: list) -> pa.Array:
 def _encode(ranks_file: str, model_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (first, first_bytes), (second, second_bytes) = byte_level(ranks_file), pieces(model_file)
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", 1 << 20):
             a, b = [], []
             for text in batch.column("text").to_pylist():
                 one = first.encode_ordinary(" " + text) if text else []
@@ -125,6 +127,17 @@ def _encode(ranks_file: str, model_file: str):
     return run
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about PORTION tokens (one row at least)."""
+    for batch in batches:
+        ends, at = np.cumsum(np.asarray(batch.column("a").value_lengths())), 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, before + PORTION, "right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 class Aligned:
     """The links of a batch of encoded texts."""
 
@@ -149,7 +162,7 @@ def _count(sizes: tuple[np.ndarray, np.ndarray]):
             waiting.clear()
             return pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(n)], ["pair", "n"])
 
-        for batch in batches:
+        for batch in _portions(batches):
             found = Aligned(batch, sizes)
             once = np.unique(found.link_row.astype(_U) << _U(2 * ID_BITS) | found.pairs)
             waiting.append(once & _U((1 << 2 * ID_BITS) - 1))
@@ -177,7 +190,7 @@ def _save_counts(folder: str):
 def _score(folder: str, sizes: tuple[np.ndarray, np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = [[mapped(folder, f"{n}-{i}") for n in ("pairs", "counts")] if exists(folder, f"pairs-{i}") else None for i in range(PARTS)]
-        for batch in batches:
+        for batch in _portions(batches):
             found, rows = Aligned(batch, sizes), batch.num_rows
             pairs, of = np.unique(found.pairs, return_inverse=True)
             known, pairs = np.zeros(len(pairs), np.int64), pairs.astype(np.int64)
@@ -188,15 +201,15 @@ def _score(folder: str, sizes: tuple[np.ndarray, np.ndarray]):
             links = known[of]
             groups = np.bincount(found.row[found.a_common], minlength=rows)
             cuts = [pa.array(np.concatenate([[0], x + 1]), pa.int32()) for x in (found.a_common, found.b_common)]
-            both = [pa.ListArray.from_arrays(cut, pa.array(ids)) for cut, ids in zip(cuts, (found.a, found.b))]
-            table = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(groups)]), pa.int32()), pa.StructArray.from_arrays(both, ["a", "b"]))
+            a, b = (pc.binary_join(pa.ListArray.from_arrays(cut, pa.array(ids).cast(pa.string())), ",") for cut, ids in zip(cuts, (found.a, found.b)))
+            both = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(groups)]), pa.int32()), pc.binary_join_element_wise(a, b, "|"))
             yield pa.RecordBatch.from_arrays([
-                batch.column("id"), pa.array(found.a_counts), pa.array(found.b_counts), table,
+                batch.column("id"), pa.array(found.a_counts), pa.array(found.b_counts), pa.array(groups), pc.binary_join(both, ";"),
                 pa.array(np.bincount(found.link_row, minlength=rows)),
                 pa.array(np.bincount(found.link_row[links % 2 == 1], minlength=rows)),
                 pa.array(np.add.reduceat(np.append(links // 2, 0), np.searchsorted(found.link_row, np.arange(rows)))
                          * (np.bincount(found.link_row, minlength=rows) > 0))],
-                ["id", "n_a", "n_b", "groups", "n_links", "n_best", "count_sum"])
+                ["id", "n_a", "n_b", "n_groups", "groups", "n_links", "n_best", "count_sum"])
     return run
 
 
@@ -204,11 +217,11 @@ def align_tokens(docs: DataFrame, ranks_file: str, model_file: str, id_column: s
     """Aligns the tokens of a byte-level vocabulary (A) with those of a SentencePiece model (B).
 
     A encodes a space and the text, B the text, to which it adds the space itself; neither adds
-    special tokens, whose names in a text are plain text. Returns for each row id, n_a, n_b, groups
-    (the smallest runs of tokens that cover the same bytes, as id lists a and b), n_links (pairs of
-    overlapping tokens), and how usual its links are: the count of a pair of ids is the number of
-    rows that link them, n_best counts links whose pair has the highest count of its A id, and
-    count_sum adds up all links' counts.
+    special tokens, whose names in a text are plain text. Returns for each row id, n_a, n_b, n_groups,
+    groups (the smallest runs of tokens that cover the same bytes, as ids: ``1,2|7;3|8,9`` are two
+    groups), n_links (pairs of overlapping tokens), and how usual its links are: the count of a pair
+    of ids is the number of rows that link them, n_best counts links whose pair has the highest count
+    of its A id, and count_sum adds up all links' counts.
 
     Null and empty texts have no tokens, nor have texts that one of the tokenizers changes, such as
     those with a U+2581. Repeated rows count each time; an empty table gives no rows. Workers map
@@ -223,5 +236,5 @@ def align_tokens(docs: DataFrame, ranks_file: str, model_file: str, id_column: s
     folder = work_dir(spark, "llm-links")
     parts = counts.withColumn("part", (F.shiftright("pair", ID_BITS) % PARTS).cast("int"))
     parts.groupBy("part").applyInArrow(_save_counts(folder), "part int").collect()
-    return tokens.mapInArrow(_score(folder, sizes), "id long, n_a long, n_b long, groups array<struct<a:array<int>,b:array<int>>>, "
+    return tokens.mapInArrow(_score(folder, sizes), "id long, n_a long, n_b long, n_groups long, groups string, "
                                                     "n_links long, n_best long, count_sum long")

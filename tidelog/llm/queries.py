@@ -128,13 +128,8 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How two vocabularies' tokens line up in every document, and how usual the links between their ids are."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     aligned = align_tokens(TableFolder(spark, folder).read("documents"), ranks, piece_model())
-
-    def ids(numbers: Column) -> Column:
-        return F.array_join(numbers.cast("array<string>"), ",")
-
-    listed = F.array_join(F.transform("groups", lambda g: F.concat(ids(g.a), F.lit("|"), ids(g.b))), ";")
-    return aligned.select(F.col("id").alias("doc_id"), "n_a", "n_b", F.size("groups").cast("long").alias("n_groups"), "n_links", "n_best", "count_sum",
-                          F.when(F.col("n_a") > 0, F.sha2(listed, 256)).otherwise("").alias("groups_sha256"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
 
 
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
