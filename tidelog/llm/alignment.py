@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from tidelog.llm.arrays import exists, mapped, save
 from tidelog.llm.tables import columns_of, written
-from tidelog.llm.words import small_batches
+from tidelog.llm.words import small_batches, text_bytes
 from tidelog.sources.state import work_dir
 
-STRIDE = 16
-# Tokens that are aligned at a time, and pairs of ids that a task adds up before it hands them on.
-PORTION = 300_000
+STRIDE = 3
+# Bytes of ids that are aligned at a time, and pairs of ids that a task adds up before it hands them on.
+PORTION = 500_000
 WAITING = 2_000_000
 PARTS = 64
 ID_BITS = 20
@@ -105,15 +105,20 @@ def pieces(model_file: str):
     return model, [spelt(i) for i in range(model.get_piece_size())]
 
 
-def _lists(rows: list) -> pa.Array:
-    sizes = np.concatenate([[0], np.cumsum([len(r) for r in rows])])
-    flat = np.fromiter((i for r in rows for i in r), np.int32, sizes[-1])
-    return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(flat))
+def _kind(ids) -> type:
+    """The smallest number type for all ids of a vocabulary."""
+    return np.uint16 if len(ids) <= 1 << 16 else np.uint32
+
+
+def _packed(rows: list, dtype: type) -> pa.Array:
+    """The ids of each row as bytes, which take less memory than lists on their way through the executors."""
+    return pa.array([np.array(ids, dtype).tobytes() for ids in rows], pa.binary())
 
 
 def _encode(ranks_file: str, model_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (first, first_bytes), (second, second_bytes) = byte_level(ranks_file), pieces(model_file)
+        kinds = _kind(first_bytes), _kind(second_bytes)
         for batch in small_batches(batches, "text", 1 << 20):
             a, b = [], []
             for text in batch.column("text").to_pylist():
@@ -123,14 +128,14 @@ def _encode(ranks_file: str, model_file: str):
                 same = b"".join([first_bytes[i] for i in one]) == whole == b"".join([second_bytes[i] for i in two])
                 a.append(one if same else [])
                 b.append(two if same else [])
-            yield pa.RecordBatch.from_arrays([batch.column("id"), _lists(a), _lists(b)], ["id", "a", "b"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), _packed(a, kinds[0]), _packed(b, kinds[1])], ["id", "a", "b"])
     return run
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about PORTION tokens (one row at least)."""
+    """The same rows in batches of about PORTION bytes of ids (one row at least)."""
     for batch in batches:
-        ends, at = np.cumsum(np.asarray(batch.column("a").value_lengths())), 0
+        ends, at = np.cumsum(np.asarray(pc.binary_length(batch.column("a")))), 0
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
             end = max(at + 1, int(np.searchsorted(ends, before + PORTION, "right")))
@@ -138,13 +143,17 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = end
 
 
+def _ids(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a column of packed ones, and how many each row has."""
+    data, bounds = text_bytes(column)
+    return data.view(kind).astype(np.int32), np.diff(bounds) // np.dtype(kind).itemsize
+
+
 class Aligned:
-    """The links of a batch of encoded texts."""
+    """The links of a batch of encoded texts; ``sizes`` holds how many bytes each id of either vocabulary covers."""
 
     def __init__(self, batch: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray]):
-        a, b = batch.column("a"), batch.column("b")
-        self.a, self.b = np.asarray(a.flatten()), np.asarray(b.flatten())
-        self.a_counts, self.b_counts = (np.asarray(x.value_lengths()).astype(np.int64) for x in (a, b))
+        (self.a, self.a_counts), (self.b, self.b_counts) = (_ids(batch.column(c), _kind(s)) for c, s in zip("ab", sizes))
         self.a_common, self.b_common, of_a, of_b = overlaps(np.cumsum(sizes[0][self.a]), np.cumsum(sizes[1][self.b]))
         rows = np.arange(batch.num_rows)
         self.row = np.repeat(rows, self.a_counts)
@@ -231,7 +240,7 @@ def align_tokens(docs: DataFrame, ranks_file: str, model_file: str, id_column: s
     spark = docs.sparkSession
     sizes = tuple(np.array([len(t) for t in table], np.int64) for table in (byte_level(ranks_file)[1], pieces(model_file)[1]))
     own = columns_of(docs, id=id_column, text=text_column)
-    tokens = written(own.mapInArrow(_encode(ranks_file, model_file), "id long, a array<int>, b array<int>"), "tokens")
+    tokens = written(own.mapInArrow(_encode(ranks_file, model_file), "id long, a binary, b binary"), "tokens")
     counts = tokens.mapInArrow(_count(sizes), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     folder = work_dir(spark, "llm-links")
     parts = counts.withColumn("part", (F.shiftright("pair", ID_BITS) % PARTS).cast("int"))
