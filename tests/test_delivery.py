@@ -1,5 +1,6 @@
 """Messages, routing, dead letters and relay failure handling."""
 
+import datetime as dt
 import json
 import os
 
@@ -208,3 +209,40 @@ def test_exactly_once_sends_new_events_after_an_empty_run(spark, data_root, scra
     out = relay.exactly_once_delivery(spark, folder, state_root=root)
     ids = [r[0] for r in out.select("event_id").collect()]
     assert len(ids) == len(set(ids)) == first + 5
+
+
+def test_a_malformed_image_fails_the_send(spark, scratch):
+    """The images are made up for the test."""
+    from tidelog.sources.state import LOG_SCHEMA
+
+    def values(*images):
+        now = dt.datetime(2024, 3, 1)
+        rows = [(i, f"e{i}", "c", "d", "s", "t", "UPSERT", None, image, 1, now, now, False, None, now) for i, image in enumerate(images)]
+        return [json.loads(r.value).get("after", "left out") for r in delivery.events_to_messages(spark.createDataFrame(rows, LOG_SCHEMA)).collect()]
+
+    assert values('{"b":[1,null]}', " ", None, "{}", "null") == [{"b": [1, None]}, "left out", "left out", {}, None]
+    for bad in ('{"a":1} junk', '{"a":1},{"b":2}', '{"a":'):
+        with pytest.raises(Exception, match="MALFORMED_RECORD|not one JSON value"):
+            values('{"a":1}', bad)
+
+
+def test_batches_are_acknowledged_one_by_one(spark, data_root, scratch, monkeypatch):
+    folder, root = os.path.join(data_root, "sf0.01"), f"{scratch}/batches"
+    backlog = [r.id for r in reports.pending_events(spark, folder, limit=10_000).collect()]
+    size = len(backlog) // 4
+    send, calls = relay.send, []
+
+    def third_fails(*args):
+        calls.append(args)
+        if len(calls) == 3:
+            raise RuntimeError("made up for the test: the broker is down")
+        send(*args)
+
+    monkeypatch.setattr(relay, "send", third_fails)
+    with pytest.raises(RuntimeError):
+        relay.relay_in_batches(spark, folder, size, state_root=root)
+    rest = relay.relay_in_batches(spark, folder, size, state_root=root).collect()
+    assert sorted(r.log_id for r in rest) == backlog[2 * size:]
+    for r in rest:
+        assert r.batch_no == backlog[2 * size:].index(r.log_id) // size + 1
+    assert relay.relay_in_batches(spark, folder, size, state_root=root).isEmpty()

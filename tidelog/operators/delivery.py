@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +15,34 @@ TOPIC = "cdc-events"
 OPERATIONS = ("INSERT", "UPDATE", "DELETE", "UPSERT")
 
 
+def _listed(text: Column, mark: str) -> Column:
+    """The text as the first item of a JSON list that ends in ``mark``. The parser ignores what
+    follows a value; the mark is the second item only if the text is exactly one value."""
+    return F.concat(F.lit("["), text, F.lit(f',"{mark}"]'))
+
+
+def embedded_image(image: str) -> Column:
+    """An image column as a JSON value, NULL if it is blank. Text that is not exactly one JSON value fails the query."""
+    mark = secrets.token_hex(16)
+    text = F.nullif(F.trim(image), F.lit(""))
+    listed = F.parse_json(_listed(text, mark))
+    whole = F.try_variant_get(listed, "$[1]", "string") == mark
+    broken = F.raise_error(F.concat(F.lit("image is not one JSON value: "), F.left(text, F.lit(200)))).cast("variant")
+    return F.when(text.isNotNull(), F.when(whole, F.variant_get(listed, "$[0]", "variant")).otherwise(broken))
+
+
 def message_value(log: DataFrame) -> Column:
     """The event JSON of a log row: images embedded as JSON values (absent ones
-    omitted, inner NULLs kept), times RFC 3339 UTC with microseconds."""
+    omitted, inner NULLs kept), times RFC 3339 UTC with microseconds. A malformed
+    image fails the whole batch rather than being sent cut short."""
     event = F.struct(
         F.col("event_id"),
         F.struct(F.col("connector").alias("connector"), F.col("database_name").alias("database"),
                  F.col("schema_name").alias("schema"), F.col("table_name").alias("table"),
                  F.col("source_timestamp").alias("ts")).alias("source"),
         F.col("operation"),
-        F.parse_json(F.nullif(F.trim("before_data"), F.lit(""))).alias("before"),
-        F.parse_json(F.nullif(F.trim("after_data"), F.lit(""))).alias("after"),
+        embedded_image("before_data").alias("before"),
+        embedded_image("after_data").alias("after"),
         F.col("schema_version"),
         F.col("ingest_timestamp").alias("timestamp"),
     )
@@ -99,11 +118,9 @@ def with_record_checks(records: DataFrame, value: str = "value") -> DataFrame:
     field's type is read once, so the checks never parse a record twice."""
     raw = F.col(value)
     text = raw.cast("string")
-    # The parser ignores what follows a value. In a list with the text's own hash as the
-    # second item, that item is only found if the text is one whole value.
-    digest = F.sha2("_text", 256)
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit(',"'), digest, F.lit('"]')))
-    whole = F.try_variant_get("_list", "$[1]", "string") == digest
+    mark = secrets.token_hex(16)
+    listed = F.try_parse_json(_listed(F.col("_text"), mark))
+    whole = F.try_variant_get("_list", "$[1]", "string") == mark
     step = records.withColumn("_text", text).withColumn("_list", listed)
     step = step.withColumn("_v", F.when(whole, F.try_variant_get("_list", "$[0]", "variant"))).drop("_list")
     kinds = [F.schema_of_variant(F.try_variant_get(F.col("_v"), path, "variant")).alias(f"_k{i}")

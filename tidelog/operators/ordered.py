@@ -10,12 +10,8 @@ ordinary window, and the few values that cross a chunk boundary (one summary row
 per chunk and key) are carried over with a second, small window. The chunked rows
 are checkpointed so that both passes see the same chunk assignment.
 
-Chunking costs a checkpoint and a second pass, so it is used only when needed: the
-largest group is counted first (one aggregation), and when it fits comfortably in
-one task (``max_rows_per_task``) a plain window partitioned by the key is exact and
-cheaper. Passing ``num_chunks`` forces the chunked scan; ``chunked`` passes down a
-decision already taken for the same groups (a later stage never has larger groups
-than the rows it was derived from).
+Several scans over the same keys and order can share the chunks: pass the result of
+``range_chunks`` to each of them.
 """
 
 from __future__ import annotations
@@ -29,39 +25,15 @@ from tidelog.sources.state import checkpoint_root
 
 CHUNK = "_chunk"
 
-# Largest group a single window task may sort: above it, scans run on chunks.
-MAX_ROWS_PER_TASK = 2_000_000
 
-
-def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on columns where NULL matches NULL (a NULL key is still a key); the
-    right side's copies of the join columns are dropped."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in on else F.col(c) for c in right.columns])
-    cond = None
+def _with_carried(rows: DataFrame, carried: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Adds what earlier (later) chunks hand on to a chunk. Only the first (last) key of a chunk
+    can have rows in another one, so there are no more of these than chunks. NULL matches NULL."""
+    renamed = carried.select(*[F.col(c).alias(f"_r_{c}") if c in on else F.col(c) for c in carried.columns])
+    match = F.lit(True)
     for c in on:
-        eq = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
-        cond = eq if cond is None else cond & eq
-    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in on])
-
-
-def _use_chunks(df: DataFrame, group: Sequence[str], num_chunks: int | None, max_rows_per_task: int | None,
-                chunked: bool | None) -> bool:
-    if num_chunks is not None:
-        return True
-    if chunked is not None:
-        return chunked
-    return not fits_one_task(df, group, max_rows_per_task)
-
-
-def fits_one_task(df: DataFrame, group: Sequence[str], max_rows_per_task: int | None = None) -> bool:
-    """True when the largest group of ``df`` has at most ``max_rows_per_task`` rows
-    (the whole frame when there is no group). One partial aggregation."""
-    limit = MAX_ROWS_PER_TASK if max_rows_per_task is None else max_rows_per_task
-    if group:
-        biggest = df.groupBy(*group).count().agg(F.max("count")).first()[0]
-    else:
-        biggest = df.count()
-    return (biggest or 0) <= limit
+        match = match & F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+    return rows.join(F.broadcast(renamed), match, "left").drop(*[f"_r_{c}" for c in on])
 
 
 def _names(cols: Sequence[str] | str | None) -> list[str]:
@@ -84,81 +56,62 @@ def range_chunks(df: DataFrame, order: Sequence[str], num_chunks: int | None = N
     return ranged.checkpoint(eager=True)
 
 
+def _chunked(df: DataFrame, order: Sequence[str], num_chunks: int | None) -> tuple[DataFrame, list[str]]:
+    """The rows in chunks, and the chunk column if the caller does not expect it."""
+    if CHUNK in df.columns:
+        return df, []
+    return range_chunks(df, order, num_chunks), [CHUNK]
+
+
 def ordered_position(df: DataFrame, group: Sequence[str] | str | None, order: Sequence[str],
-                     out: str = "position", start: int | Column = 0,
-                     num_chunks: int | None = None, max_rows_per_task: int | None = None,
-                     chunked: bool | None = None) -> DataFrame:
+                     out: str = "position", start: int | Column = 0, num_chunks: int | None = None) -> DataFrame:
     """Adds ``out``: the row's place, counted from ``start + 1``, within its group in
     ``order``. ``order`` must make rows unique within a group."""
-    g = _names(group)
-    order = list(order)
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    if not _use_chunks(df, g, num_chunks, max_rows_per_task, chunked):
-        w = Window.partitionBy(*g).orderBy(*_order_exprs(order))
-        return df.withColumn(out, (start_col + F.row_number().over(w)).cast("bigint"))
-    ch = range_chunks(df, g + order, num_chunks)
+    g, order = _names(group), list(order)
+    ch, extra = _chunked(df, g + order, num_chunks)
     counts = ch.groupBy(CHUNK, *g).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*g).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    earlier = Window.partitionBy(*g).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.withColumn("_before", F.sum("_n").over(earlier)).where(F.col("_before").isNotNull()).drop("_n")
     inner = Window.partitionBy(CHUNK, *g).orderBy(*_order_exprs(order))
     numbered = ch.withColumn("_rn", F.row_number().over(inner))
-    return (join_null_safe(numbered, counts, [CHUNK, *g], "left")
-            .withColumn(out, (start_col + F.col("_before") + F.col("_rn")).cast("bigint"))
-            .drop(CHUNK, "_rn", "_before"))
+    place = (start if isinstance(start, Column) else F.lit(start)) + F.coalesce("_before", F.lit(0)) + F.col("_rn")
+    return _with_carried(numbered, before, [CHUNK, *g]).withColumn(out, place.cast("bigint")).drop("_rn", "_before", *extra)
 
 
 def with_neighbor(df: DataFrame, key: Sequence[str] | str | None, order: Sequence[str],
                   values: Sequence[str], prefix: str = "prev_", following: bool = False,
-                  num_chunks: int | None = None, max_rows_per_task: int | None = None,
-                     chunked: bool | None = None) -> DataFrame:
+                  num_chunks: int | None = None) -> DataFrame:
     """Adds ``prefix + v`` for each value column: its value on the previous row of the
     same key in ``order`` (the next row when ``following``), NULL on the key's first
     (last) row."""
-    k = _names(key)
-    order = list(order)
-    values = list(values)
+    k, order, values = _names(key), list(order), list(values)
     shift = F.lead if following else F.lag
-    if not _use_chunks(df, k, num_chunks, max_rows_per_task, chunked):
-        w = Window.partitionBy(*k).orderBy(*_order_exprs(order))
-        for v in values:
-            df = df.withColumn(prefix + v, shift(v).over(w))
-        return df
-    ch = range_chunks(df, k + order, num_chunks)
+    ch, extra = _chunked(df, k + order, num_chunks)
     inner = Window.partitionBy(CHUNK, *k).orderBy(*_order_exprs(order))
     packed = F.struct(*[F.col(v) for v in values])
-    ch = ch.withColumn("_nb", shift(packed).over(inner)).withColumn("_edge", shift(F.lit(1)).over(inner).isNull())
     # The value carried into a chunk: the key's last (first) row of the nearest
     # earlier (later) chunk that holds the key.
-    ordkey = F.struct(*[F.col(c) for c in order])
     pick = F.min_by if following else F.max_by
-    edges = ch.groupBy(CHUNK, *k).agg(pick(packed, ordkey).alias("_end"))
+    edges = ch.groupBy(CHUNK, *k).agg(pick(packed, F.struct(*[F.col(c) for c in order])).alias("_end"))
     across = Window.partitionBy(*k).orderBy(CHUNK)
-    edges = edges.withColumn("_carry", (F.lead if following else F.lag)("_end").over(across)).drop("_end")
-    joined = join_null_safe(ch, edges, [CHUNK, *k], "left")
-    nb = F.when(F.col("_edge"), F.col("_carry")).otherwise(F.col("_nb"))
-    joined = joined.withColumn("_nbv", nb)
+    carried = edges.withColumn("_carry", shift("_end").over(across)).where(F.col("_carry").isNotNull()).drop("_end")
+    near = ch.withColumn("_nb", shift(packed).over(inner))
+    joined = _with_carried(near, carried, [CHUNK, *k]).withColumn("_nb", F.coalesce("_nb", "_carry"))
     for v in values:
-        joined = joined.withColumn(prefix + v, F.col("_nbv")[v])
-    return joined.drop(CHUNK, "_nb", "_edge", "_carry", "_nbv")
+        joined = joined.withColumn(prefix + v, F.col("_nb")[v])
+    return joined.drop("_nb", "_carry", *extra)
 
 
 def running_max_before(df: DataFrame, group: Sequence[str] | str | None, order: Sequence[str],
-                       value: str, out: str, num_chunks: int | None = None,
-                       max_rows_per_task: int | None = None, chunked: bool | None = None) -> DataFrame:
+                       value: str, out: str, num_chunks: int | None = None) -> DataFrame:
     """Adds ``out``: the greatest ``value`` among earlier rows of the same group in
     ``order`` (NULL for the group's first row)."""
-    g = _names(group)
-    order = list(order)
-    if not _use_chunks(df, g, num_chunks, max_rows_per_task, chunked):
-        w = Window.partitionBy(*g).orderBy(*_order_exprs(order)).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.max(value).over(w))
-    ch = range_chunks(df, g + order, num_chunks)
+    g, order = _names(group), list(order)
+    ch, extra = _chunked(df, g + order, num_chunks)
     inner = (Window.partitionBy(CHUNK, *g).orderBy(*_order_exprs(order))
              .rowsBetween(Window.unboundedPreceding, -1))
-    ch = ch.withColumn("_in", F.max(value).over(inner))
     maxima = ch.groupBy(CHUNK, *g).agg(F.max(value).alias("_m"))
     earlier = Window.partitionBy(*g).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    maxima = maxima.withColumn("_prior", F.max("_m").over(earlier)).drop("_m")
-    return (join_null_safe(ch, maxima, [CHUNK, *g], "left")
-            .withColumn(out, F.greatest("_in", "_prior"))
-            .drop(CHUNK, "_in", "_prior"))
+    prior = maxima.withColumn("_prior", F.max("_m").over(earlier)).where(F.col("_prior").isNotNull()).drop("_m")
+    within = ch.withColumn("_in", F.max(value).over(inner))
+    return _with_carried(within, prior, [CHUNK, *g]).withColumn(out, F.greatest("_in", "_prior")).drop("_in", "_prior", *extra)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions.images import canonical_image, image_field, row_key
-from tidelog.operators.ordered import fits_one_task, ordered_position, with_neighbor
+from tidelog.operators.ordered import ordered_position, range_chunks, with_neighbor
 
 CHANGE_ORDER = ["source_timestamp", "id"]
 
@@ -119,16 +119,15 @@ def versioned_history(log: DataFrame) -> DataFrame:
                       row_key().alias("row_key"),
                       F.sha2(F.coalesce(canonical_image("after_data"), F.lit("\u0000")), 256).alias("_img"))
     key = ["table_name", "row_key"]
-    chunked = not fits_one_task(rows, key)
-    with_prev = with_neighbor(rows, key, CHANGE_ORDER, ["source_timestamp", "operation", "_img"], chunked=chunked)
+    rows = range_chunks(rows, key + CHANGE_ORDER)
+    with_prev = with_neighbor(rows, key, CHANGE_ORDER, ["source_timestamp", "operation", "_img"])
     repeat = (F.coalesce(F.col("prev_source_timestamp") == F.col("source_timestamp"), F.lit(False))
               & F.coalesce(F.col("prev_operation") == F.col("operation"), F.lit(False))
               & F.coalesce(F.col("prev__img") == F.col("_img"), F.lit(False)))
     kept = with_prev.where(~repeat).drop("prev_source_timestamp", "prev_operation", "prev__img")
-    with_next = with_neighbor(kept, key, CHANGE_ORDER, ["source_timestamp"], prefix="next_", following=True,
-                              chunked=chunked)
+    with_next = with_neighbor(kept, key, CHANGE_ORDER, ["source_timestamp"], prefix="next_", following=True)
     opened = with_next.where(is_live())
-    numbered = ordered_position(opened, key, CHANGE_ORDER, out="version_no", chunked=chunked)
+    numbered = ordered_position(opened, key, CHANGE_ORDER, out="version_no")
     return numbered.select(
         "table_name", "row_key", F.col("version_no").cast("int"),
         F.col("source_timestamp").alias("valid_from"), F.col("next_source_timestamp").alias("valid_to"),

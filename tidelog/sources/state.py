@@ -19,10 +19,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     IntegerType,
@@ -85,6 +87,7 @@ SEQUENCE_SCHEMA = StructType([
 WATERMARK_SCHEMA = StructType([
     StructField("destination", StringType()),
     StructField("last_id", LongType()),
+    StructField("unfinished", ArrayType(LongType())),
 ])
 
 OFFSET_SCHEMA = StructType([
@@ -165,16 +168,16 @@ class CaptureState:
         return df.select(*[f.name for f in schema.fields], *partitions, "batch_id")
 
     # -- event log -----------------------------------------------------------
-    def log(self, after_id: int | None = None) -> DataFrame:
+    def log(self, after_id: int | None = None, also: Collection[int] = ()) -> DataFrame:
         """Every logged event (seed and appended), with ``row_key`` as text, the UTC
         ``event_date`` of its change time (the partition of appended rows, so time
         filters prune folders) and the ``batch_id`` that wrote it (-1 for the seed).
         ``published`` is the stored flag; ``tidelog.operators.log.mark_published``
         merges in the acks.
 
-        With ``after_id`` only events with a greater id are returned, and only the
-        appended batches whose id range (from the sequence manifest) reaches past it
-        are read at all."""
+        With ``after_id`` only events with a greater id are returned, and those of the
+        batches ``also``; only these batches and those whose id range (from the sequence
+        manifest) reaches past it are read at all."""
         parts = []
         if self.seed_log is not None:
             seed = self.seed_log.select(*LOG_COLUMNS)
@@ -187,12 +190,12 @@ class CaptureState:
         if after_id is not None:
             ranges = read_batches(self.spark, self._folder("sequence"), SEQUENCE_SCHEMA)
             wanted = set() if ranges is None else {
-                r["batch_id"] for r in ranges.where(F.col("last_id") > after_id).select("batch_id").collect()}
+                r["batch_id"] for r in ranges.where(F.col("last_id") > after_id).select("batch_id").collect()} | set(also)
             keep = wanted.__contains__
         written = self._read_written("log", STORED_LOG_SCHEMA, ["event_date"], keep=keep)
         if written is not None:
             if after_id is not None:
-                written = written.where(F.col("id") > after_id)
+                written = written.where((F.col("id") > after_id) | F.col("batch_id").isin(list(also)))
             parts.append(written)
         if not parts:
             return (self.spark.createDataFrame([], LOG_SCHEMA)
@@ -244,14 +247,14 @@ class CaptureState:
             if others is None or others.where((F.col("first_id") <= start + n) & (F.col("last_id") > start)).isEmpty():
                 return start
 
-    def settled_sequence(self, upto: int, after: int | None = None) -> int:
-        """The greatest id up to ``upto`` below which no batch is still being written."""
+    def unfinished_batches(self, upto: int) -> list[int]:
+        """Batches that have ids up to ``upto`` but no rows yet: still being written, or given up by a writer that died."""
         ranges = read_batches(self.spark, self._folder("sequence"), SEQUENCE_SCHEMA)
         if ranges is None:
-            return upto
+            return []
+        reserved = [r.batch_id for r in ranges.where(F.col("first_id") <= upto).select("batch_id").collect()]
         done = set(batch_ids(self.spark, self._folder("log")))
-        recent = ranges.where(F.col("last_id") > (after or 0)).select("batch_id", "first_id").collect()
-        return min([upto, *(r.first_id - 1 for r in recent if r.batch_id not in done)])
+        return [b for b in reserved if b not in done]
 
     def append_events(self, events: DataFrame, now=None, batch_id: int | None = None,
                       time_pruned: bool = True, order=None, stats: tuple | None = None) -> DataFrame:
@@ -321,20 +324,22 @@ class CaptureState:
         write_batch(acks.select(*[f.name for f in ACK_SCHEMA.fields]), self._folder("acks"), batch_id)
 
     # -- relay progress ------------------------------------------------------
-    def relay_watermark(self, destination: str) -> int | None:
-        """Greatest log id up to which every event has been delivered to
-        ``destination`` (None before the first complete relay run)."""
+    def relay_position(self, destination: str) -> tuple[int | None, list[int]]:
+        """How far ``destination`` is served: every event up to this log id is delivered (None before
+        the first complete relay run), except those of the batches listed, which had no rows then."""
         df = read_batches(self.spark, self._folder("relay_watermark"), WATERMARK_SCHEMA)
-        if df is None:
-            return None
-        hi = df.where(F.col("destination") == destination).agg(F.max("last_id")).first()[0]
-        return None if hi is None else int(hi)
-
-    def commit_relay_watermark(self, destination: str, last_id: int) -> None:
-        """Records that every event up to ``last_id`` is delivered to ``destination``."""
-        folder = self._folder("relay_watermark")
-        nxt = (batch_ids(self.spark, folder) or [-1])[-1] + 1
-        write_batch(self.spark.createDataFrame([(destination, int(last_id))], WATERMARK_SCHEMA), folder, nxt)
+        last = None if df is None else (df.where(F.col("destination") == destination)
+                                        .agg(F.max(F.struct("last_id", "batch_id", "unfinished"))).first()[0])
+        return (None, []) if last is None else (int(last.last_id), list(last.unfinished or []))
+
+    def relay_watermark(self, destination: str) -> int | None:
+        """The log id of ``relay_position``."""
+        return self.relay_position(destination)[0]
+
+    def commit_relay_position(self, destination: str, last_id: int, unfinished: Collection[int] = ()) -> None:
+        """Records that every event up to ``last_id`` is delivered, except those of batches still to be written."""
+        row = self.spark.createDataFrame([(destination, int(last_id), list(unfinished))], WATERMARK_SCHEMA)
+        write_batch(row, self._folder("relay_watermark"), new_batch())
 
     # -- offsets -------------------------------------------------------------
     def offsets(self) -> DataFrame:

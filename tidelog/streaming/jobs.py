@@ -242,14 +242,15 @@ def log_stream(state: CaptureState, max_files: int | None = None) -> DataFrame:
 def stream_relay(events: DataFrame, relay: CaptureState, sink: str, checkpoint: str, now=None,
                  kafka: dict | None = None, **trigger) -> None:
     """Relays newly logged events as they arrive: each micro-batch sends its events
-    that have no ack yet (in log id order) and then records their acks. The acks of
-    micro-batch N are written as relay batch N, so a retried micro-batch rewrites
-    the same records and acks instead of adding copies."""
+    that have no ack yet (in log id order) and then records their acks. A retried
+    micro-batch rewrites its own records and acks instead of adding copies; streams
+    with other checkpoints write batches of their own, so several may share a state."""
     from tidelog.operators.delivery import TOPIC, message_value
     from tidelog.operators.log import KAFKA_DESTINATION, pending
     from tidelog.plans.relay import send
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch_id = batch_of(checkpoint, batch_id)
         # A retried micro-batch must not count its own earlier acks as delivered.
         acks = relay.acks().where(F.col("batch_id") != batch_id)
         # A batch folder read twice (a retried append) carries its events twice.
