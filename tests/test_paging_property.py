@@ -2,11 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tests.tables import orders, write_tables
+from tidelog.operators.page_tasks import pages, passages
 from tidelog.plans import capture
+from tidelog.sources.state import CaptureState
 
 
 def _brute(values, size):
@@ -22,17 +25,55 @@ def _brute(values, size):
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(minutes=st.lists(st.integers(min_value=0, max_value=12), min_size=0, max_size=40),
-       page_size=st.integers(min_value=1, max_value=7), per_round=st.integers(min_value=1, max_value=3))
-def test_pages_add_up(spark, tmp_path_factory, minutes, page_size, per_round):
+       page_size=st.integers(min_value=1, max_value=7))
+def test_pages_add_up(spark, tmp_path_factory, minutes, page_size):
     base = dt.datetime(2024, 3, 1)
     rows = [(i + 1, "s", (base + dt.timedelta(minutes=m)).isoformat(sep=" ")) for i, m in enumerate(minutes)]
     scratch = str(tmp_path_factory.mktemp("paging"))
     folder = write_tables(f"{scratch}/t", shop_orders=orders(spark, rows))
-    got = capture.full_paged_capture(spark, folder, page_size=page_size, pages_per_round=per_round,
-                                     state_root=f"{scratch}/s").collect()
-    pages = {}
+    got = capture.full_paged_capture(spark, folder, page_size=page_size, state_root=f"{scratch}/s").collect()
+    found = {}
     for r in got:
-        pages.setdefault(r["page"], []).append(r["updated_at"])
+        found.setdefault(r["page"], []).append(r["updated_at"])
     assert sorted(r["id"] for r in got) == list(range(1, len(rows) + 1))
     want = _brute([base + dt.timedelta(minutes=m) for m in minutes], page_size)
-    assert [sorted(pages[k]) for k in sorted(pages)] == want
+    assert [sorted(found[k]) for k in sorted(found)] == want
+
+
+@settings(max_examples=300, deadline=None)
+@given(counts=st.lists(st.integers(min_value=1, max_value=9), min_size=1, max_size=30), page_size=st.integers(min_value=1, max_value=12),
+       cut=st.integers(min_value=1, max_value=29))
+def test_ranges_chain_to_the_same_pages(counts, page_size, cut):
+    import numpy as np
+
+    values = [v for v, n in enumerate(counts) for _ in range(n)]
+    want = {v: page for page, rows in enumerate(_brute(values, page_size), 1) for v in rows}
+    got, rows, page = [], 0, 1
+    for part in (counts[:cut], counts[cut:]):
+        if part:
+            part = np.array(part)
+            got.extend(pages(part, page_size, rows, page).tolist())
+            out, ended = passages(part, page_size)
+            rows, page = out[rows], page + ended[rows]
+    assert dict(enumerate(got)) == want
+
+
+def test_a_rerun_resumes_after_the_stored_offset(spark, tmp_path_factory, monkeypatch):
+    scratch = str(tmp_path_factory.mktemp("resume"))
+    rows = [(i, "s", f"2024-03-01 00:{i // 3:02d}:00") for i in range(60)]
+    first = write_tables(f"{scratch}/a", shop_orders=orders(spark, rows[:30]))
+    both = write_tables(f"{scratch}/b", shop_orders=orders(spark, rows))
+    assert capture.full_paged_capture(spark, first, page_size=7, state_root=f"{scratch}/s").count() == 30
+    commit = CaptureState.commit_offsets
+
+    def dies(*args, **kw):
+        raise RuntimeError("made up for the test: the run stops before its offsets are stored")
+
+    monkeypatch.setattr(CaptureState, "commit_offsets", dies)
+    with pytest.raises(RuntimeError):
+        capture.full_paged_capture(spark, both, page_size=7, state_root=f"{scratch}/s")
+    monkeypatch.setattr(CaptureState, "commit_offsets", commit)
+    for _ in range(2):
+        got = capture.full_paged_capture(spark, both, page_size=7, state_root=f"{scratch}/s").collect()
+        assert sorted(r.id for r in got) == list(range(60))
+        assert [sum(r.page == p for r in got) for p in range(1, 9)] == [9, 9, 9, 3] * 2

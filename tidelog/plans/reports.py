@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.operators import capture, changes, delivery, log as logops, observe, offsets, projection, schema, transform
+from tidelog.operators import capture, changes, delivery, enrichment, log as logops, observe, offsets, projection, schema, transform
 from tidelog.sources.tables import TableFolder
 
 ORDERS = capture.SourceMeta(table="shop_orders")
@@ -259,3 +259,9 @@ def approx_lag_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 def approx_hot_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Rows holding at least one percent of all logged events."""
     return observe.approx_hot_rows(_t(spark, tables).read("cdc_log"))
+
+
+def change_enrichment(spark: SparkSession, tables: str) -> DataFrame:
+    """Every order change of the log with the customer's account as it was at that time."""
+    found = enrichment.order_accounts(_t(spark, tables).read("cdc_log"))
+    return found.select("id", "order_id", "customer_id", "source_timestamp", "account_event_id", "email", "tier")

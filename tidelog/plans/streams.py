@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.operators.capture import SourceMeta
-from tidelog.plans.capture import EVENT_COLUMNS
+from tidelog.operators.capture import SourceMeta, check_watermark
+from tidelog.operators.log import KAFKA_DESTINATION
+from tidelog.plans.capture import EVENT_COLUMNS, capture_entries
+from tidelog.plans.common import write_reports
 from tidelog.plans.relay import PLAN_SCHEMA
 from tidelog.sources.batches import read_batches
 from tidelog.sources.state import CaptureState, work_dir
@@ -108,6 +110,55 @@ def streaming_pipeline(spark: SparkSession, tables: str, table: str = "shop_orde
         [], "log_id bigint, topic string, key binary, value binary")
 
 
+def _captures(spark: SparkSession, tables: TableFolder, state: CaptureState, root: str, now, max_files: int | None,
+              trigger: dict) -> tuple[dict, list]:
+    """How to start the capture stream of every usable configured table, and what is wrong with the other entries."""
+    entries, reports = capture_entries(spark, tables)
+    starts = {}
+    for entry in entries:
+        table, connector_id = entry["table_name"], entry["connector_id"]
+
+        def start(entry=entry, table=table, connector_id=connector_id):
+            source = tables.stream(table, max_files_per_trigger=max_files)
+            check_watermark(source, entry["watermark_column"])
+            meta = SourceMeta(table=table, key=entry["key_column"], watermark=entry["watermark_column"])
+            return jobs.continuous_capture(source, state, meta, f"{root}/capture/{table}", connector_id, now, **trigger)
+
+        if table not in starts:  # a table configured twice is captured once
+            starts[table] = start
+    return starts, reports
+
+
+def live_capture_and_relay(spark: SparkSession, tables: str, state_root: str | None = None, max_files: int | None = None,
+                           now=None, kafka: dict | None = None) -> DataFrame:
+    """Captures every configured polled table into one event log, each as a stream of its own, and
+    relays the log to the change topic. Entries that cannot be captured are reported and skipped; a
+    table that fails is reported, and the others and the relay go on. Run it again on the same
+    ``state_root`` to continue after a stop. Returns every event delivered so far, once."""
+    root = _root(spark, state_root, "live_capture_and_relay")
+    state = CaptureState(spark, f"{root}/state")
+    starts, reports = _captures(spark, TableFolder(spark, tables), state, root, now, max_files, {"wait": False})
+    failed = jobs.supervise(starts)
+    write_reports(spark, root, reports + [(table, "capture_failed", error) for table, error in failed.items()])
+    jobs.stream_relay(jobs.log_stream(state), state, f"{root}/topic", f"{root}/relay", now, kafka)
+    delivered = state.acks().where(F.col("destination") == KAFKA_DESTINATION).select("event_id")
+    return state.log().join(delivered, "event_id", "left_semi").select(
+        "table_name", "row_key", "event_id", "operation", "source_timestamp", "after_data")
+
+
+def start_live_pipeline(spark: SparkSession, tables: str, state_root: str, interval: str = "10 seconds",
+                        kafka: dict | None = None) -> dict:
+    """Starts the streams of ``live_capture_and_relay`` to run on ``interval`` triggers until they are
+    stopped; returns the running queries by table, and the relay's under ``relay``."""
+    state = CaptureState(spark, f"{state_root}/state")
+    trigger = {"available_now": False, "processing_time": interval}
+    starts, reports = _captures(spark, TableFolder(spark, tables), state, state_root, None, None, trigger)
+    write_reports(spark, state_root, reports)
+    running = {table: start() for table, start in starts.items()}
+    running["relay"] = jobs.stream_relay(jobs.log_stream(state), state, f"{state_root}/topic", f"{state_root}/relay", kafka=kafka, **trigger)
+    return running
+
+
 def classify_changes_stream(spark: SparkSession, tables: str, table: str = "account_profiles",
                             state_root: str | None = None, max_files: int | None = None) -> DataFrame:
     """account_profiles versions from the log classified into INSERT / UPDATE /

@@ -47,7 +47,7 @@ def new_batch() -> int:
     return time.time_ns() // 1000 * 1000 + uuid.uuid4().int % 1000
 
 
-def batch_of(writer: str, number: int) -> int:
+def batch_of(writer: str, number: int | str) -> int:
     """The batch number of a stream's micro-batch: the same when it is retried, another
     for each stream, which ``writer`` (its checkpoint folder) names."""
     digest = hashlib.blake2b(f"{writer.rstrip('/')}#{number}".encode(), digest_size=8).digest()

@@ -356,13 +356,12 @@ class CaptureState:
             out = out.unionByName(p)
         return out
 
-    def commit_offsets(self, offsets: DataFrame, now=None, batch_id: int | None = None,
-                       order: str = "connector_id") -> None:
+    def commit_offsets(self, offsets: DataFrame, now=None, batch_id: int | None = None, place: str | None = None) -> None:
         """Append one commit per row of ``offsets`` (connector_id, last_offset).
 
         Commit numbers continue after the greatest stored one; the last commit of a
         connector is its current offset, even when it is older (a deliberate rewind).
-        Several commits of one connector are numbered in ``order``.
+        Several commits of one connector need a column ``place`` that numbers them from 1.
         """
         from pyspark.sql import Window
 
@@ -370,9 +369,9 @@ class CaptureState:
             batch_id = new_batch()
         hi = self.offsets().agg(F.max("commit_seq")).first()[0] or 0
         stamp = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
-        # Offsets are one row per connector: a small, bounded frame.
-        w = Window.orderBy(order, "connector_id")
+        # Without places, offsets are one row per connector: a small, bounded frame.
+        number = F.col(place).cast("bigint") if place else F.row_number().over(Window.orderBy("connector_id"))
         rows = (offsets.where(F.col("last_offset").isNotNull())
-                .withColumn("commit_seq", F.lit(int(hi)) + F.row_number().over(w))
+                .withColumn("commit_seq", F.lit(int(hi)) + number)
                 .withColumn("updated_at", stamp))
         write_batch(rows.select(*[f.name for f in OFFSET_SCHEMA.fields]), self._folder("offsets"), batch_id)

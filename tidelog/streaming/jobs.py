@@ -4,10 +4,14 @@ its result in the output folder; ``read_*`` functions give the current result.""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyspark import cloudpickle
+from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.functions.images import row_key
 from tidelog.operators.capture import SourceMeta, captured_events, key_present
@@ -56,6 +60,23 @@ def continuous_capture(source: DataFrame, state: CaptureState, meta: SourceMeta,
     return run_stream(source, checkpoint, handle, output_mode="append", **trigger)
 
 
+def supervise(starts: dict[str, Callable[[], StreamingQuery]]) -> dict[str, str]:
+    """Runs several streams at once until each has processed what is available. One that fails, when
+    started or later, does not stop the others; returns the errors by name."""
+    running, failed = {}, {}
+    for name, start in starts.items():
+        try:
+            running[name] = start()
+        except Exception as e:  # reported by the caller
+            failed[name] = str(e)
+    for name, query in running.items():
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as e:
+            failed[name] = str(e)
+    return failed
+
+
 # -- windowed counts -------------------------------------------------------------------
 
 def windowed_change_counts(log: DataFrame, sink: str, checkpoint: str, size: str = "5 minutes", **trigger) -> None:

@@ -49,16 +49,18 @@ def read_latest(spark: SparkSession, sink: str, keys: Sequence[str], schema=None
 
 
 def run_stream(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
-               output_mode: str = "update", available_now: bool = True, processing_time: str | None = None):
+               output_mode: str = "update", available_now: bool = True, processing_time: str | None = None,
+               wait: bool = True):
     """Runs a streaming DataFrame into ``handler(batch, batch_id)``. With
     ``available_now`` it processes everything available and stops (a scheduled
-    run); otherwise it keeps running on ``processing_time`` triggers."""
+    run), which this call waits for unless ``wait`` is false; otherwise it keeps
+    running on ``processing_time`` triggers."""
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     if available_now:
         w = w.trigger(availableNow=True)
     elif processing_time:
         w = w.trigger(processingTime=processing_time)
     q = w.start()
-    if available_now:
+    if available_now and wait:
         q.awaitTermination()
     return q
