@@ -117,7 +117,9 @@ def test_streaming_classifier_equals_batch(spark, data_root, scratch):
     from tidelog.plans import reports
 
     folder = os.path.join(data_root, "odd")
-    _, a = rows_of_spark(streams.classify_changes_stream(spark, folder, state_root=f"{scratch}/cls"))
+    streamed = streams.classify_changes_stream(spark, folder, state_root=f"{scratch}/cls")
+    assert streamed.where("out_of_order").isEmpty()
+    _, a = rows_of_spark(streamed.drop("out_of_order"))
     _, b = rows_of_spark(reports.classify_changes(spark, folder))
     assert same_rows(b, a)
 
@@ -192,3 +194,15 @@ def test_stream_results_on_empty_input(spark, scratch):
     assert jobs.read_live_projection(spark, f"{folder}/p").count() == 0
     assert isinstance(jobs.read_sliding_change_rate(spark, f"{folder}/none").schema, StructType)
     assert jobs.read_consumer_dedup(spark, f"{folder}/none").count() == 0
+
+
+def test_a_late_version_leaves_the_classifier_state_alone(spark, scratch):
+    rows = [(1, 10, "a"), (3, 30, "c"), (2, 20, "b"), (4, 40, "d")]  # the third arrives late
+    tables = f"{scratch}/tables/cdc_log.parquet"
+    for i, (n, minute, name) in enumerate(rows):
+        one = spark.createDataFrame([(n, "t", "UPSERT", None, f'{{"id":7,"name":"{name}"}}')],
+                                    "id long, table_name string, operation string, before_data string, after_data string")
+        one.withColumn("source_timestamp", F.lit(f"2024-03-01 00:{minute}:00").cast("timestamp")).coalesce(1).write.mode("append").parquet(tables)
+        got = streams.classify_changes_stream(spark, f"{scratch}/tables", "t", state_root=f"{scratch}/s")
+    got = {r.id: (r.operation, r.before_data and r.before_data[-3], r.out_of_order) for r in got.collect()}
+    assert got == {1: ("INSERT", None, False), 3: ("UPDATE", "a", False), 2: ("UPDATE", None, True), 4: ("UPDATE", "c", False)}

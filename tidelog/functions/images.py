@@ -67,13 +67,17 @@ def json_map(image: Column | str) -> Column:
     return F.from_json(_col(image), "map<string,variant>")
 
 
+# A JSON string, kept as it is, or the ``.0`` that ends a whole number written with a point or an exponent.
+_STRING_OR_POINT_ZERO = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(?<=[0-9])\.0(?![0-9E])'
+
+
 def canonical_json(value: Column) -> Column:
     """Canonical JSON text of a VARIANT value: keys sorted, numbers normalised
-    (1 and 1.0 agree), compact spacing. JSON null gives ``null``; SQL NULL stays
+    (1, 1.0 and 10e-1 agree), compact spacing. JSON null gives ``null``; SQL NULL stays
     NULL."""
-    return F.to_json(value)
+    return F.regexp_replace(F.to_json(value), _STRING_OR_POINT_ZERO, "$1")
 
 
 def canonical_image(image: Column | str) -> Column:
     """Canonical JSON text of an image, for comparing images as JSON values."""
-    return F.to_json(F.try_parse_json(_col(image)))
+    return canonical_json(F.try_parse_json(_col(image)))

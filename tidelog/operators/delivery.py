@@ -160,3 +160,43 @@ def dead_letter(records: DataFrame) -> DataFrame:
     return checked.select("partition", "offset", F.col("_reason").isNull().alias("valid"),
                           F.col("_reason").alias("reason"), F.col("_event_id").alias("event_id"),
                           F.col("value").alias("raw"))
+
+
+def topic_events(records: DataFrame) -> DataFrame:
+    """Every raw record with what a consumer needs of it: ``reason`` if it is to be set aside (the
+    failed check, or no_row_key), else the event's id, table, row key (the integer id of its after
+    image, else of its before image), operation, after image and times."""
+    checked = with_record_checks(records)
+    event = F.try_parse_json(F.when(F.col("_reason").isNull(), F.col("value").cast("string")))
+    parsed = checked.withColumn("_event", event)
+
+    def field(path: str, kind: str = "string") -> Column:
+        return F.try_variant_get("_event", path, kind)
+
+    def key(image: str) -> Column:
+        whole = _is_integer_type(F.schema_of_variant(field(f"$.{image}.id", "variant")))
+        return F.when(whole, field(f"$.{image}.id", "bigint"))
+
+    after = F.to_json(field("$.after", "variant"))
+    out = parsed.withColumn("row_key", F.coalesce(key("after"), key("before")))
+    return out.select(
+        "partition", "offset", "timestamp", "value",
+        F.coalesce("_reason", F.when(F.col("row_key").isNull(), F.lit("no_row_key"))).alias("reason"),
+        F.col("_event_id").alias("event_id"), field("$.source.table").alias("table_name"), "row_key", field("$.operation").alias("operation"),
+        F.when(after != "null", after).alias("image"), parse_offset(field("$.source.ts")).alias("source_timestamp"),
+        parse_offset(field("$.timestamp")).alias("captured_at"))
+
+
+def current_rows(events: DataFrame) -> DataFrame:
+    """The current row of every source row, from consumed events in any order and with repeats.
+
+    Of records that share an event id the first in the topic counts; of a row's events the last in
+    change order (source time, capture time, event id) decides. Both are aggregations that combine
+    before they shuffle, so neither a busy row nor an event sent very often fills a task.
+    """
+    event = F.struct("table_name", "row_key", "source_timestamp", "captured_at", "operation", "image")
+    once = events.groupBy("event_id").agg(F.min_by(event, F.struct("timestamp", "partition", "offset")).alias("e")).select("event_id", "e.*")
+    last = once.groupBy("table_name", "row_key").agg(
+        F.max_by(F.struct("operation", "image", "source_timestamp", "event_id"), F.struct("source_timestamp", "captured_at", "event_id")).alias("e"))
+    return last.where((F.col("e.operation") != "DELETE") & F.col("e.image").isNotNull()).select(
+        "table_name", "row_key", "e.image", F.col("e.source_timestamp").alias("last_source_timestamp"), F.col("e.event_id").alias("last_event_id"))

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from tidelog.operators.capture import SourceMeta, check_watermark
+from tidelog.operators.delivery import current_rows
 from tidelog.operators.log import KAFKA_DESTINATION
 from tidelog.plans.capture import EVENT_COLUMNS, capture_entries
 from tidelog.plans.common import write_reports
 from tidelog.plans.relay import PLAN_SCHEMA
-from tidelog.sources.batches import read_batches
+from tidelog.sources.batches import read_batches, write_batch
 from tidelog.sources.state import CaptureState, work_dir
 from tidelog.sources.tables import TableFolder
 from tidelog.streaming import jobs
@@ -92,6 +94,28 @@ def consumer_dedup(spark: SparkSession, tables: str, state_root: str | None = No
     return jobs.read_consumer_dedup(spark, f"{root}/out")
 
 
+TOPIC_EVENTS = StructType([StructField(name, kind) for name, kind in [
+    ("partition", IntegerType()), ("offset", LongType()), ("timestamp", TimestampType()), ("value", BinaryType()), ("reason", StringType()),
+    ("event_id", StringType()), ("table_name", StringType()), ("row_key", LongType()), ("operation", StringType()), ("image", StringType()),
+    ("source_timestamp", TimestampType()), ("captured_at", TimestampType())]])
+
+
+def topic_to_tables(spark: SparkSession, tables: str, state_root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Consumes the change topic into a current copy of every source table. Bad records are written to
+    ``dead_letters`` with their raw bytes and the reason, repeated events count once, and each run
+    writes the tables' current rows, by table, as a new version under ``tables``. Returns these."""
+    root = _root(spark, state_root, "topic_to_tables")
+    jobs.consume_topic(_stream(spark, tables, "topic_messages", max_files), f"{root}/events", f"{root}/checkpoint")
+    consumed = read_batches(spark, f"{root}/events", TOPIC_EVENTS, [StructField("rejected", BooleanType())])
+    if consumed is None:
+        consumed = spark.createDataFrame([], TOPIC_EVENTS).withColumn("rejected", F.lit(False))
+    rejects = consumed.where("rejected").select("partition", "offset", "timestamp", F.col("value").alias("raw"), "reason")
+    write_batch(rejects, f"{root}/dead_letters", 0)
+    current = current_rows(consumed.where("not rejected"))
+    path = write_batch(current, f"{root}/tables", 0, partition_by=["table_name"])
+    return spark.read.schema(current.schema).parquet(path).select(current.columns)
+
+
 def streaming_pipeline(spark: SparkSession, tables: str, table: str = "shop_orders",
                        connector_id: str = "postgres:shop_orders", state_root: str | None = None,
                        now=None, kafka: dict | None = None) -> DataFrame:
@@ -170,10 +194,10 @@ def classify_changes_stream(spark: SparkSession, tables: str, table: str = "acco
     log = _stream(spark, tables, "cdc_log", max_files).where(F.col("table_name") == table)
     jobs.classify_changes(log, f"{root}/out", f"{root}/checkpoint")
     out = read_sink(spark, f"{root}/out")
-    cols = ["id", "row_key", "operation", "before_data", "after_data"]
+    cols = ["id", "row_key", "operation", "before_data", "after_data", "out_of_order"]
     if out is None:
         return spark.createDataFrame([], "id bigint, row_key bigint, operation string, before_data string, "
-                                         "after_data string")
+                                         "after_data string, out_of_order boolean")
     return out.select(*cols)
 
 

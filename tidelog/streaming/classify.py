@@ -2,7 +2,8 @@
 
 Shipped to Python workers by value (numpy and pandas only). A row's state is
 whether it is live and its latest live image; each micro-batch's versions of the
-row are classified in change order against that state.
+row are classified in change order against that state. A version older than the
+state is flagged and leaves the state alone: what preceded it is no longer known.
 """
 
 from __future__ import annotations
@@ -40,13 +41,16 @@ def classifier():
         df = pd.concat(list(frames), ignore_index=True)
         df = df.sort_values(["ts", "id"], kind="stable")
         live, image, last_ts, last_id = state.get if state.exists else (False, None, None, None)
-        late = [(last_ts is not None and (t, i) < (last_ts, last_id)) for t, i in zip(df["ts"], df["id"])]
-        ops, before, new_live, new_image = classify_versions(live, image, df["tomb"].to_numpy(),
-                                                             df["after_data"].tolist())
-        if len(df):
-            state.update((new_live, new_image, int(df["ts"].iloc[-1]), int(df["id"].iloc[-1])))
-        out = pd.DataFrame({"id": df["id"].to_numpy(), "row_key": [key[0]] * len(df), "operation": ops,
-                            "before_data": before, "after_data": df["after_data"].tolist(), "out_of_order": late})
+        late = pd.Series([last_ts is not None and (t, i) < (last_ts, last_id) for t, i in zip(df["ts"], df["id"])], dtype=bool)
+        new, old = df[~late], df[late]
+        ops, before, new_live, new_image = classify_versions(live, image, new["tomb"].to_numpy(), new["after_data"].tolist())
+        if len(new):
+            state.update((new_live, new_image, int(new["ts"].iloc[-1]), int(new["id"].iloc[-1])))
+        both = pd.concat([new, old])
+        out = pd.DataFrame({"id": both["id"].to_numpy(), "row_key": [key[0]] * len(both),
+                            "operation": [*ops, *("DELETE" if t else "UPDATE" for t in old["tomb"])],
+                            "before_data": [*before, *[None] * len(old)], "after_data": both["after_data"].tolist(),
+                            "out_of_order": [False] * len(new) + [True] * len(old)})
         out.loc[out["operation"] == "DELETE", "after_data"] = None
         yield out[out["operation"] != ""]
 

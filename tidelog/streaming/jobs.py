@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.functions.images import row_key
 from tidelog.operators.capture import SourceMeta, captured_events, key_present
-from tidelog.operators.delivery import with_record_checks
+from tidelog.operators.delivery import topic_events, with_record_checks
 from tidelog.operators.projection import finish_aggregate, is_live
 from tidelog.sources.state import CaptureState
 from tidelog.streaming import classify, live_state, sessions
@@ -239,6 +239,18 @@ def read_consumer_dedup(spark: SparkSession, sink: str) -> DataFrame:
                       F.col("first.timestamp").alias("timestamp"), "copies")
 
 
+def consume_topic(records: DataFrame, folder: str, checkpoint: str, **trigger) -> None:
+    """Consumes topic records into ``folder``: every micro-batch adds its events and its rejects, each
+    record once however often the batch is tried. What an event means for its row is decided when the
+    folder is read, so the batches' boundaries and order don't matter and no state can be lost."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        events = topic_events(batch).withColumn("rejected", F.col("reason").isNotNull())
+        kept = events.withColumn("value", F.when(F.col("rejected"), F.col("value")))
+        write_attempt(kept, folder, batch_id, partition_by=["rejected"])
+
+    return run_stream(records, checkpoint, handle, output_mode="append", **trigger)
+
+
 # -- relay and whole pipeline ------------------------------------------------------------
 
 def log_stream(state: CaptureState, max_files: int | None = None) -> DataFrame:
@@ -317,8 +329,9 @@ def classify_changes(log: DataFrame, sink: str, checkpoint: str, tombstone_field
     """Classifies a table's row versions into INSERT / UPDATE / DELETE as they
     arrive. Per row, the state is one flag and the latest live image; a micro-batch's
     versions are classified in change order against it. Versions arriving older
-    than ones already classified are flagged ``out_of_order`` (repair by replaying
-    the range with the batch classifier)."""
+    than ones already classified are flagged ``out_of_order``, without a before image,
+    and change nothing for later ones (repair by replaying the range with the batch
+    classifier)."""
     tomb = (F.col("operation") == "DELETE") | F.coalesce(
         F.get_json_object("after_data", f"$.{tombstone_field}") == "true", F.lit(False))
     rows = log.select("id", row_key().alias("row_key"), F.unix_micros("source_timestamp").alias("ts"),
