@@ -8,6 +8,8 @@ per task, not one task for all its changes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -140,26 +142,31 @@ def source_projection_diff(source: DataFrame, log: DataFrame, table: str,
     """Reconciles a source table with its mirror rebuilt from the log: rows only in
     the source (missing_in_log), only in the mirror (missing_in_source), and rows
     whose listed fields differ exactly (NULL equals NULL; a missing field is NULL)."""
-    fields = sorted(fields)
     mirror = rebuild_projection(log.where(F.col("table_name") == table))
-    m = mirror.select(F.col("row_key").alias(key), F.lit(True).alias("_in_m"),
-                      *[image_field("image", f).alias(f"_m_{f}") for f in fields])
-    src_cols = []
-    for f in fields:
-        c = F.col(f) if f in source.columns else F.lit(None)
-        src_cols.append(F.to_json(F.struct(c.alias("v")), {"ignoreNullFields": "false"}).alias(f"_s_{f}"))
-    s = source.select(F.col(key), F.lit(True).alias("_in_s"), *src_cols)
-    j = s.join(m, key, "full_outer")
-    diffs = []
-    for f in fields:
-        # Compare through the same text: the source value rendered as a JSON field
-        # and read back, the mirror value as read from the image.
-        sv = F.get_json_object(F.col(f"_s_{f}"), "$.v")
-        diffs.append(F.when(~sv.eqNullSafe(F.col(f"_m_{f}")), F.lit(f)))
-    differing = F.filter(F.array(*diffs), lambda x: x.isNotNull())
-    state = (F.when(F.col("_in_m").isNull(), F.lit("missing_in_log"))
-             .when(F.col("_in_s").isNull(), F.lit("missing_in_source"))
-             .when(F.size(differing) > 0, F.lit("differs"))
-             .otherwise(F.lit("in_sync")))
-    return j.select(F.col(key).alias("id"), state.alias("state"),
-                    F.when(state == "differs", differing).otherwise(F.array().cast("array<string>")).alias("differing"))
+    return compare_rows(source_fields(source, fields, key), mirror_fields(mirror, fields)).withColumn(
+        "differing", F.coalesce("differing", F.array().cast("array<string>")))
+
+
+def source_fields(source: DataFrame, fields: Sequence[str], key: str = "id") -> DataFrame:
+    """id and the listed fields of a source table as text, written and read as in an image."""
+    def text(name: str) -> Column:
+        value = F.col(name) if name in source.columns else F.lit(None)
+        return F.get_json_object(F.to_json(F.struct(value.alias("v")), {"ignoreNullFields": "false"}), "$.v")
+
+    return source.select(F.col(key).alias("id"), *(text(f).alias(f) for f in sorted(fields)))
+
+
+def mirror_fields(mirror: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """id and the listed fields of a mirror's images as text."""
+    return mirror.select(F.col("row_key").alias("id"), *(image_field("image", f).alias(f) for f in sorted(fields)))
+
+
+def compare_rows(source: DataFrame, mirror: DataFrame) -> DataFrame:
+    """The state of every id of two tables with the same columns, and the differing ones (NULL unless it differs)."""
+    fields = [c for c in source.columns if c != "id"]
+    packed = F.struct(*fields)
+    both = source.select("id", packed.alias("_s")).join(mirror.select("id", packed.alias("_m")), "id", "full_outer")
+    differing = F.array_compact(F.array(*(F.when(~F.col("_s")[f].eqNullSafe(F.col("_m")[f]), F.lit(f)) for f in fields)))
+    state = (F.when(F.col("_m").isNull(), "missing_in_log").when(F.col("_s").isNull(), "missing_in_source")
+             .when(F.size(differing) > 0, "differs").otherwise("in_sync"))
+    return both.select("id", state.alias("state"), F.when(state == "differs", differing).alias("differing"))
