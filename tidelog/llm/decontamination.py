@@ -1,10 +1,11 @@
 """Finds benchmark questions in documents, also with other numbers, names and units.
 
-Texts become templates: numbers, units after numbers, and names turn into placeholders of
-their kind, all other words into lower case. A document holds a question if they share a
-window of template words and the placeholders' values correspond one to one. Only windows
-near a question's rarest-looking words can match, so documents without any such word are
-passed over while they are read.
+Texts become templates: numbers, units after numbers, and capitalised words turn into placeholders
+of their kind, all other words into lower case. A document holds a question if they share a window
+of template words and the placeholders' values correspond one to one.
+
+The documents are read once and only the hashes of their windows are compared with the questions'.
+Documents that share one, which are few, are then compared word by word.
 """
 
 from __future__ import annotations
@@ -14,48 +15,56 @@ from pyspark.sql import functions as F
 
 from tidelog.llm.tables import columns_of, written
 
-NUMBER, UNIT, NAME = "#", "@", "$"
+# Placeholders are characters for private use, which are no letters and so never part of a word.
+NUMBER, UNIT, NAME = "\ue000", "\ue001", "\ue002"
 UNITS = ("mm cm m km in ft yd mi mg g kg t lb lbs oz ml cl l gal s sec min h hr ms hz khz mhz ghz b kb mb gb tb w kw mw v kv a ma "
          "c f k pa kpa bar j kj kcal cal usd eur gbp percent degrees dollars euros pounds cents meters metres kilometers "
          "kilometres centimeters miles feet inches yards grams kilograms tons ounces liters litres gallons seconds minutes "
          "hours days weeks months years").split()
-_WORDS = r"[\p{L}\p{M}]+|\p{N}+(?:[.,:]\p{N}+)*|[.!?]"
+_LETTER, _NUMBER = r"[\p{L}\p{M}]", r"\p{N}++(?:[.,:]\p{N}++)*+"
+_MEASURE = rf"{_NUMBER}[^\p{{L}}\p{{M}}\p{{N}}]*+(?i:{'|'.join(UNITS)})(?!{_LETTER})"
+_CAPITALISED = rf"\p{{Lu}}(?<!{_LETTER}\p{{Lu}}){_LETTER}*+"
 
 
-def template_words(tokens: Column) -> Column:
-    """(kind, value) of each word or number: kind is a placeholder or the word itself, in lower case."""
-    def typed(word: Column, i: Column) -> Column:
-        before = F.when(i > 0, F.get(tokens, i - 1))
-        low = F.lower(word)
-        kind = (F.when(word.rlike(r"^\p{N}"), NUMBER)
-                .when(before.rlike(r"^\p{N}") & low.isin(UNITS), UNIT)
-                .when((word != low) & before.isNotNull() & ~before.isin(".", "!", "?"), NAME)
-                .otherwise(low))
-        return F.struct(kind.alias("kind"), low.alias("value"))
-    return F.filter(F.transform(tokens, typed), lambda x: ~x.value.isin(".", "!", "?"))
+def template_words(text: Column) -> Column:
+    """The words of a text in order, with placeholders for numbers, units after numbers, and capitalised words."""
+    text = F.when(text.rlike(f"[{NUMBER}{UNIT}{NAME}]"), F.translate(text, NUMBER + UNIT + NAME, "   ")).otherwise(text)
+    for pattern, placeholder in ((_MEASURE, f"{NUMBER} {UNIT}"), (_NUMBER, NUMBER), (_CAPITALISED, NAME)):
+        text = F.regexp_replace(text, pattern, f" {placeholder} ")
+    return F.array_remove(F.split(F.lower(text), rf"[^\p{{L}}\p{{M}}{NUMBER}{UNIT}{NAME}]+"), "")
 
 
-def _templates(texts: DataFrame, name: str) -> DataFrame:
-    """The column ``text`` as two lists, ``kinds`` and ``values``; each step is written so that no later one repeats it."""
-    rest = [c for c in texts.columns if c != "text"]
-    tokens = written(texts.select(*rest, F.regexp_extract_all("text", F.lit(_WORDS), 0).alias("tokens")), f"{name}-tokens")
-    words = tokens.select(*rest, template_words(F.col("tokens")).alias("words"))
-    return written(words.select(*rest, F.col("words.kind").alias("kinds"), F.col("words.value").alias("values")), f"{name}-templates")
+def _values(text: Column) -> Column:
+    """The same words as they are, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{_LETTER}+|{_NUMBER}"), F.lit(0))
 
 
-def _windows(length: int) -> Column:
-    """(at, key) of every window of ``length`` template words."""
-    count = F.size("kinds") - length + 1
-    return F.when(count > 0, F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), lambda i: F.struct(
-        i.alias("at"), F.xxhash64(F.slice("kinds", i, F.lit(length))).alias("key"))))
+def _windows(words: Column, length: int) -> Column:
+    """(at, length, key) of every window of ``length`` words."""
+    last = F.size(words) - length + 1
+    each = F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.struct(
+        i.alias("at"), F.lit(length).alias("length"), F.xxhash64(F.slice(words, i, F.lit(length))).alias("key")))
+    return F.when(last > 0, each).otherwise(F.array().cast("array<struct<at:int,length:int,key:bigint>>"))
 
 
-def _is_word(kind: Column) -> Column:
-    return ~kind.isin(NUMBER, UNIT, NAME)
+def _templates(texts: DataFrame, name: str, lengths: list[int]) -> DataFrame:
+    """Every window of the column ``text``, with its template words and their values."""
+    rest = [c for c in texts.columns if c != "text"]
+    words = written(texts.select(*rest, template_words(F.col("text")).alias("words"), _values(F.col("text")).alias("values")), name)
+    windows = words.select("*", F.explode(F.concat(*(_windows(F.col("words"), n) for n in lengths))).alias("w"))
+    return windows.select(*rest, "w.*", *(F.slice(c, F.col("w.at"), F.col("w.length")).alias(c) for c in ("words", "values")))
 
 
-def _key_in(keys: list[int]):
-    return lambda window: window.key.isin(keys)
+def _question_windows(items: DataFrame, width: int) -> tuple[DataFrame, list[int]]:
+    """The questions' windows, and their lengths. Each question also stands there in small letters and in
+    capitals, as texts may quote it, since capitals decide what becomes a placeholder."""
+    spelt = items.select("item_id", F.explode(F.array("text", F.lower("text"), F.upper("text"))).alias("text")).where("text is not null")
+    sized = written(spelt.withColumn("length", F.least(F.size(template_words(F.col("text"))), F.lit(width))).where(F.col("length") >= 3), "questions")
+    lengths = sorted(r.length for r in sized.select("length").distinct().collect())  # at most ``width`` numbers
+    if not lengths:
+        return sized, lengths
+    windows = _templates(sized.withColumnRenamed("length", "own"), "question-words", lengths).where("length = own").drop("own")
+    return written(windows.withColumnRenamed("at", "asked_at"), "question-windows"), lengths
 
 
 def find_questions(docs: DataFrame, benchmark: DataFrame, width: int = 8, id_column: str = "doc_id", text_column: str = "text",
@@ -63,49 +72,34 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, width: int = 8, id_col
     """(doc_id, item_id, windows, share) of every document that holds part of a benchmark text.
 
     ``windows`` counts the places of the document that match, ``share`` is the part of the
-    question's windows that occur in it. A window is ``width`` words, more than half of them
-    no placeholders; a shorter question is one window if it has three such words at least.
-    Null and empty texts hold nothing. What comes to the driver is a word and a hash for
-    each window of the benchmark, never anything of the documents.
+    question's windows that occur in it. A window is ``width`` words, or the whole question if it
+    is shorter. If more than half of its words are no placeholders, three at least, the
+    placeholders' values may differ, as long as each always stands for the same other one; else
+    they must be equal. Questions of one or two words are not searched for, since any text may
+    hold them. Null and empty texts hold nothing; rows that repeat an id are counted together.
     """
-    items = columns_of(benchmark, item_id=item_column, text=item_text_column)
-    items = _templates(items, "questions").where(F.size("kinds") > 0).withColumn("length", F.least(F.size("kinds"), F.lit(width)))
-    lengths = [r[0] for r in items.select("length").distinct().collect()]
-    parts = [items.where(F.col("length") == n).select("item_id", "length", "kinds", "values", F.explode(_windows(n)).alias("w"))
-             for n in lengths]
-    none = docs.select(docs[id_column].alias("doc_id")).where("false").select(
-        "doc_id", F.lit(None).cast("long").alias("item_id"), F.lit(0).cast("long").alias("windows"), F.lit(0.0).alias("share"))
-    if not parts:
-        return none
-    questions = parts[0]
-    for part in parts[1:]:
-        questions = questions.union(part)
-    at = F.col("w.at")
-    questions = questions.select("item_id", "length", "w.key", F.slice("kinds", at, F.col("length")).alias("asked"),
-                                 F.slice("values", at, F.col("length")).alias("asked_values"))
-    plain = F.filter("asked", _is_word)
-    questions = written(questions.where(F.size(plain) >= F.greatest(F.floor(F.col("length") / 2) + 1, F.lit(3))), "question-windows")
-    rarest = F.element_at(F.array_sort(F.transform(plain, lambda x: F.struct(F.length(x).alias("n"), x.alias("word")))), -1).word
-    marks = questions.select("length", "key", rarest.alias("mark")).distinct().collect()
-    if not marks:
-        return none
-    words, keys = sorted({r.mark for r in marks}), {n: sorted({r.key for r in marks if r.length == n}) for n in lengths}
+    questions, lengths = _question_windows(columns_of(benchmark, item_id=item_column, text=item_text_column), width)
     own = columns_of(docs, doc_id=id_column, text=text_column)
-    near = own.where(F.exists(F.split(F.lower("text"), r"[^\p{L}\p{M}]+"), lambda w: w.isin(words)))
-    near = _templates(near, "near")
-    hits = None
-    for n in lengths:
-        if keys[n]:
-            places = F.filter(_windows(n), _key_in(keys[n]))
-            part = near.select("doc_id", F.lit(n).alias("length"), "kinds", "values", F.explode(places).alias("w")).select(
-                "doc_id", "length", "w.key", "w.at", F.slice("kinds", at, F.lit(n)).alias("held"),
-                F.slice("values", at, F.lit(n)).alias("held_values"))
-            hits = part if hits is None else hits.union(part)
-    values = F.arrays_zip("asked", "asked_values", "held_values")
-    slots = F.array_distinct(F.transform(F.filter(values, lambda x: ~_is_word(x.asked)),
-                                         lambda x: F.struct(x.asked_values.alias("a"), x.held_values.alias("b"))))
+    if not lengths:
+        return own.select("doc_id", F.lit(None).cast("long").alias("item_id"), F.lit(0).cast("long").alias("windows"),
+                          F.lit(0.0).alias("share")).where("false")
+    # A list of one list, taken apart again, makes Spark work out the words once and not for each window.
+    text = F.xxhash64("text").alias("digest")
+    words = own.where("text is not null").select(text, F.explode(F.array(template_words(F.col("text")))).alias("words"))
+    keys = words.select("digest", F.explode(F.concat(*(_windows(F.col("words"), n) for n in lengths)).key).alias("key"))
+    near = written(keys.join(questions.select("key").distinct(), "key", "left_semi").select("digest").distinct(), "near")
+    held = _templates(own.withColumn("digest", text).join(near, "digest", "left_semi").drop("digest"), "near-words", lengths)
+    both = held.withColumnsRenamed({"words": "held", "values": "held_values"}).join(questions, ["length", "key"]).where("words = held")
+    slots = F.array_distinct(F.transform(F.filter(F.arrays_zip("words", "values", "held_values"), lambda x: _is_placeholder(x.words)),
+                                         lambda x: F.struct(x["values"].alias("a"), x.held_values.alias("b"))))
     one_to_one = (F.size(slots) == F.size(F.array_distinct(slots.a))) & (F.size(slots) == F.size(F.array_distinct(slots.b)))
-    found = hits.join(questions, ["length", "key"]).where((F.col("asked") == F.col("held")) & one_to_one)
-    sizes = questions.groupBy("item_id").agg(F.countDistinct("key").alias("all"))
-    return (found.groupBy("doc_id", "item_id").agg(F.countDistinct("at").alias("windows"), F.countDistinct("key").alias("some"))
+    plain = F.size(F.filter("words", lambda w: ~_is_placeholder(w)))
+    telling = plain >= F.greatest(F.floor(F.col("length") / 2) + 1, F.lit(3))
+    found = both.where((F.col("values") == F.col("held_values")) | (telling & one_to_one))
+    sizes = questions.groupBy("item_id").agg(F.countDistinct("asked_at").alias("all"))
+    return (found.groupBy("doc_id", "item_id").agg(F.countDistinct("at", "length").alias("windows"), F.countDistinct("asked_at").alias("some"))
             .join(sizes, "item_id").select("doc_id", "item_id", "windows", (F.col("some") / F.col("all")).alias("share")))
+
+
+def _is_placeholder(word: Column) -> Column:
+    return word.isin(NUMBER, UNIT, NAME)
