@@ -47,12 +47,29 @@ def _windows(words: Column, length: int) -> Column:
     return F.when(last > 0, each).otherwise(F.array().cast("array<struct<at:int,length:int,key:bigint>>"))
 
 
-def _templates(texts: DataFrame, name: str, lengths: list[int]) -> DataFrame:
-    """Every window of the column ``text``, with its template words and their values."""
+def _is_placeholder(word: Column) -> Column:
+    return word.isin(NUMBER, UNIT, NAME)
+
+
+def _is_telling() -> Column:
+    """Whether a window says enough without its placeholders' values: three plain words, and more than half."""
+    plain = F.size(F.filter("words", lambda w: ~_is_placeholder(w)))
+    return plain >= F.greatest(F.floor(F.col("length") / 2) + 1, F.lit(3))
+
+
+def _templates(texts: DataFrame, name: str, lengths: list[int], near: str | None = None) -> DataFrame:
+    """The windows of the column ``text`` with their template words and values; only those whose key is in the list ``near``, if given.
+
+    ``link`` is what equal windows share: the template words, and unless they are telling, the values.
+    """
     rest = [c for c in texts.columns if c != "text"]
     words = written(texts.select(*rest, template_words(F.col("text")).alias("words"), _values(F.col("text")).alias("values")), name)
-    windows = words.select("*", F.explode(F.concat(*(_windows(F.col("words"), n) for n in lengths))).alias("w"))
-    return windows.select(*rest, "w.*", *(F.slice(c, F.col("w.at"), F.col("w.length")).alias(c) for c in ("words", "values")))
+    windows = F.concat(*(_windows(F.col("words"), n) for n in lengths))
+    if near:
+        windows = F.filter(windows, lambda w: F.array_contains(near, w.key))
+    parts = [F.slice(c, F.col("w.at"), F.col("w.length")).alias(c) for c in ("words", "values")]
+    each = words.withColumn("w", F.explode(windows)).select(*(c for c in rest if c != near), "w.*", *parts)
+    return each.withColumn("link", F.when(_is_telling(), F.xxhash64("words")).otherwise(F.xxhash64("words", "values")))
 
 
 def _question_windows(items: DataFrame, width: int) -> tuple[DataFrame, list[int]]:
@@ -87,19 +104,13 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, width: int = 8, id_col
     text = F.xxhash64("text").alias("digest")
     words = own.where("text is not null").select(text, F.explode(F.array(template_words(F.col("text")))).alias("words"))
     keys = words.select("digest", F.explode(F.concat(*(_windows(F.col("words"), n) for n in lengths)).key).alias("key"))
-    near = written(keys.join(questions.select("key").distinct(), "key", "left_semi").select("digest").distinct(), "near")
-    held = _templates(own.withColumn("digest", text).join(near, "digest", "left_semi").drop("digest"), "near-words", lengths)
-    both = held.withColumnsRenamed({"words": "held", "values": "held_values"}).join(questions, ["length", "key"]).where("words = held")
+    shared = keys.join(questions.select("key").distinct(), "key", "left_semi").groupBy("digest").agg(F.collect_set("key").alias("near"))
+    held = _templates(own.withColumn("digest", text).join(written(shared, "near"), "digest").drop("digest"), "near-words", lengths, "near")
+    both = held.drop("key").withColumnsRenamed({"words": "held", "values": "held_values"}).join(questions, ["length", "link"]).where("words = held")
     slots = F.array_distinct(F.transform(F.filter(F.arrays_zip("words", "values", "held_values"), lambda x: _is_placeholder(x.words)),
                                          lambda x: F.struct(x["values"].alias("a"), x.held_values.alias("b"))))
     one_to_one = (F.size(slots) == F.size(F.array_distinct(slots.a))) & (F.size(slots) == F.size(F.array_distinct(slots.b)))
-    plain = F.size(F.filter("words", lambda w: ~_is_placeholder(w)))
-    telling = plain >= F.greatest(F.floor(F.col("length") / 2) + 1, F.lit(3))
-    found = both.where((F.col("values") == F.col("held_values")) | (telling & one_to_one))
+    found = both.where((F.col("values") == F.col("held_values")) | (_is_telling() & one_to_one))
     sizes = questions.groupBy("item_id").agg(F.countDistinct("asked_at").alias("all"))
     return (found.groupBy("doc_id", "item_id").agg(F.countDistinct("at", "length").alias("windows"), F.countDistinct("asked_at").alias("some"))
             .join(sizes, "item_id").select("doc_id", "item_id", "windows", (F.col("some") / F.col("all")).alias("share")))
-
-
-def _is_placeholder(word: Column) -> Column:
-    return word.isin(NUMBER, UNIT, NAME)
