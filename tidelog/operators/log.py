@@ -91,6 +91,19 @@ def mark_published(log: DataFrame, acks: DataFrame, destination: str = KAFKA_DES
             .drop("_mark"))
 
 
+def kept_for(log: DataFrame, waiting: DataFrame, cutoff) -> DataFrame:
+    """The log with ``kept_for``: the first reason to keep an event when older ones are archived, or
+    NULL. ``recent``: logged at or after ``cutoff``; ``pending``: its id is in ``waiting``;
+    ``current``: the last change of its row, deletes included; ``no_key``: it names no row."""
+    keyed = log.select("id", "table_name", "source_timestamp", row_key().alias("_key")).where("_key is not null")
+    last = keyed.groupBy("table_name", "_key").agg(F.max(F.struct("source_timestamp", "id")).alias("_last"))
+    needed = (waiting.select("id", F.lit(0).alias("_need")).union(last.select("_last.id", F.lit(1)))
+              .groupBy("id").agg(F.min("_need").alias("_need")))
+    reason = (F.when(F.col("created_at") >= F.lit(cutoff).cast("timestamp"), "recent").when(F.col("_need") == 0, "pending")
+              .when(F.col("_need") == 1, "current").when(row_key().isNull(), "no_key"))
+    return log.join(needed, "id", "left").withColumn("kept_for", reason).drop("_need")
+
+
 def log_compaction(log: DataFrame) -> DataFrame:
     """The last change of every row in change order (source_timestamp, then id); a
     final DELETE stays as the row's tombstone. Runs as a partial aggregation, so a

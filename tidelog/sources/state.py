@@ -7,6 +7,8 @@ under one state root, written one batch at a time:
 * ``acks/batch_id=N/``     delivery marks (event_id, destination, published_at)
 * ``offsets/batch_id=N/``  offset commits (commit_seq, connector_id, last_offset, updated_at)
 * ``sequence/batch_id=N/`` the id range each log batch used
+* ``log_compacted/``       the log and its archive after old events were archived, in place
+                         of the batches they came from (``tidelog.sources.generations``)
 
 Each write of a batch is a new attempt folder (``tidelog.sources.batches``) and
 readers take the latest committed attempt of every batch, so a retried batch never
@@ -19,7 +21,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +40,7 @@ from pyspark.sql.types import (
 
 from tidelog.functions.images import row_key
 from tidelog.sources.batches import batch_ids, read_attempt, read_batches, write_batch, new_batch
+from tidelog.sources.generations import current_generation, write_generation
 
 
 # Rows of a batch that one task numbers and writes.
@@ -70,6 +74,10 @@ LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 STORED_LOG_COLUMNS = LOG_COLUMNS + ["row_key"]
 STORED_LOG_SCHEMA = StructType(list(LOG_SCHEMA.fields) + [StructField("row_key", StringType())])
 
+# Rows of a log whose old events were archived: the batch they came from and why they stayed.
+ARCHIVED_LOG_SCHEMA = StructType([*STORED_LOG_SCHEMA.fields, StructField("from_batch", LongType()), StructField("kept_for", StringType())])
+ARCHIVE_PARTITIONS = [StructField("archived", BooleanType()), StructField("event_date", DateType())]
+
 _EXTRA_TYPES = {"row_key": StringType(), "event_date": DateType(), "batch_id": LongType()}
 
 ACK_SCHEMA = StructType([
@@ -168,7 +176,7 @@ class CaptureState:
         return df.select(*[f.name for f in schema.fields], *partitions, "batch_id")
 
     # -- event log -----------------------------------------------------------
-    def log(self, after_id: int | None = None, also: Collection[int] = ()) -> DataFrame:
+    def log(self, after_id: int | None = None, also: Collection[int] = (), among: Collection[int] | None = None) -> DataFrame:
         """Every logged event (seed and appended), with ``row_key`` as text, the UTC
         ``event_date`` of its change time (the partition of appended rows, so time
         filters prune folders) and the ``batch_id`` that wrote it (-1 for the seed).
@@ -177,22 +185,31 @@ class CaptureState:
 
         With ``after_id`` only events with a greater id are returned, and those of the
         batches ``also``; only these batches and those whose id range (from the sequence
-        manifest) reaches past it are read at all."""
+        manifest) reaches past it are read at all. With ``among`` batches that it does not
+        list are not read, such as those written since it was made. Archived events are not
+        part of the log (``archive``)."""
         parts = []
-        if self.seed_log is not None:
+        compacted = current_generation(self.spark, self._folder("log"))
+        replaced = compacted.replaced if compacted else frozenset()
+        if compacted:
+            kept = self._compacted_log([compacted.current], archived=False)
+            if after_id is not None:
+                kept = kept.where((F.col("id") > after_id) | F.col("batch_id").isin(list(also)))
+            parts.append(kept)
+        elif self.seed_log is not None:
             seed = self.seed_log.select(*LOG_COLUMNS)
             if after_id is not None:
                 seed = seed.where(F.col("id") > after_id)
             parts.append(seed.withColumn("row_key", row_key().cast("string"))
                          .withColumn("event_date", event_date("source_timestamp"))
                          .withColumn("batch_id", F.lit(-1)))
-        keep = None
+        wanted = None if among is None else set(among)
         if after_id is not None:
             ranges = read_batches(self.spark, self._folder("sequence"), SEQUENCE_SCHEMA)
             wanted = set() if ranges is None else {
                 r["batch_id"] for r in ranges.where(F.col("last_id") > after_id).select("batch_id").collect()} | set(also)
-            keep = wanted.__contains__
-        written = self._read_written("log", STORED_LOG_SCHEMA, ["event_date"], keep=keep)
+        written = self._read_written("log", STORED_LOG_SCHEMA, ["event_date"],
+                                     keep=lambda b: b not in replaced and (wanted is None or b in wanted))
         if written is not None:
             if after_id is not None:
                 written = written.where((F.col("id") > after_id) | F.col("batch_id").isin(list(also)))
@@ -207,6 +224,30 @@ class CaptureState:
             out = out.unionByName(p)
         return out
 
+    def _compacted_log(self, tables: Collection[str], archived: bool) -> DataFrame:
+        rows = [read_attempt(self.spark, table, ARCHIVED_LOG_SCHEMA, ARCHIVE_PARTITIONS) for table in tables]
+        return (reduce(DataFrame.unionByName, rows).where(F.col("archived") == archived)
+                .select(*STORED_LOG_COLUMNS, "event_date", F.col("from_batch").alias("batch_id")))
+
+    def archive(self) -> DataFrame | None:
+        """The events moved out of the log, with the log's columns; None if there was no such move."""
+        compacted = current_generation(self.spark, self._folder("log"))
+        return compacted and self._compacted_log(list(compacted.tables.values()), archived=True)
+
+    def archive_events(self, kept_for: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Moves events from the log to the archive, and returns (id, table_name, kept_for) of all it looked at.
+
+        ``kept_for`` gets the log and adds a column of that name: why an event stays, or NULL for one
+        that moves. Both parts are written before readers switch to them, in one step; events
+        appended in the meantime stay in the log.
+        """
+        folder, columns = self._folder("log"), ARCHIVED_LOG_SCHEMA.fieldNames()
+        previous, written = current_generation(self.spark, folder), batch_ids(self.spark, folder)
+        rows = kept_for(self.log(among=written)).withColumnRenamed("batch_id", "from_batch")
+        parts = rows.select(*columns, F.col("kept_for").isNull().alias("archived"), "event_date").repartitionByRange("archived", "event_date", "id")
+        made = write_generation(parts, folder, written, previous, partition_by=["archived", "event_date"])
+        return read_attempt(self.spark, made.current, ARCHIVED_LOG_SCHEMA, ARCHIVE_PARTITIONS).select("id", "table_name", "kept_for")
+
     def _seed_sequence(self) -> int:
         """Greatest id of the seed log, computed once and kept beside the state."""
         if self.seed_log is None:
@@ -277,7 +318,10 @@ class CaptureState:
         if batch_id is None:
             batch_id = new_batch()
         # A retried batch must not see its own earlier attempt as existing rows.
-        existing = self.log().where(F.col("batch_id") != batch_id)
+        existing, archived = self.log(), self.archive()
+        if archived is not None:
+            existing = existing.unionByName(archived)
+        existing = existing.where(F.col("batch_id") != batch_id)
         if stats is None:
             stats = events.agg(F.unix_micros(F.min("source_timestamp")), F.unix_micros(F.max("source_timestamp")), F.count(F.lit(1))).first()
         lo, hi, n = stats

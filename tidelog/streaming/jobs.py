@@ -22,7 +22,7 @@ from tidelog.streaming import classify, live_state, sessions
 from tidelog.sources.batches import ensure_folder, read_attempt
 from tidelog.sources.batches import batch_of
 from tidelog.sources.batches import write_batch as write_attempt
-from tidelog.streaming.sinks import read_batches, read_latest, run_stream, write_batch
+from tidelog.streaming.sinks import read_batches, read_latest, read_merged, run_stream, write_batch
 
 # The per-row state functions run on Python workers; ship their modules by value.
 cloudpickle.register_pickle_by_value(sessions)
@@ -80,21 +80,27 @@ def supervise(starts: dict[str, Callable[[], StreamingQuery]]) -> dict[str, str]
 # -- windowed counts -------------------------------------------------------------------
 
 def windowed_change_counts(log: DataFrame, sink: str, checkpoint: str, size: str = "5 minutes", **trigger) -> None:
-    """Changes per table, operation and tumbling window of change time. No
-    watermark: every row counts however late it arrives; the window state is kept
-    in the checkpoint across restarts and each batch writes the windows it changed."""
-    counts = (log.groupBy("table_name", "operation", F.window("source_timestamp", size).alias("w"))
-              .agg(F.count(F.lit(1)).alias("n_events"))
-              .select("table_name", "operation", F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"), "n_events"))
-    run_stream(counts, checkpoint, lambda b, i: write_batch(b, sink, i), **trigger)
+    """Changes per table, operation and tumbling window of change time. Each micro-batch writes its
+    own counts, which are summed when the sink is read: no state is kept, and every row counts
+    however late it arrives."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        windows = batch.select("table_name", "operation", F.window("source_timestamp", size).alias("w"), F.lit(1).cast("bigint").alias("n_events"))
+        write_batch(window_totals(windows.select("table_name", "operation", F.col("w.start").alias("window_start"),
+                                                 F.col("w.end").alias("window_end"), "n_events")), sink, batch_id)
+
+    run_stream(log, checkpoint, handle, output_mode="append", **trigger)
+
+
+def window_totals(counts: DataFrame) -> DataFrame:
+    """Counts of the same table, operation and window added up."""
+    return counts.groupBy("table_name", "operation", "window_start", "window_end").agg(F.sum("n_events").alias("n_events"))
 
 
 def read_windowed_change_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """Current count of every window: its row from the latest batch that updated it."""
-    empty = "table_name string, operation string, window_start timestamp, window_end timestamp, n_events bigint"
-    return read_latest(spark, sink, ["table_name", "operation", "window_start"], schema=empty).select(
-        "table_name", "operation", "window_start", "window_end", "n_events")
+    """The current count of every window."""
+    counts = read_merged(spark, sink, window_totals)
+    return counts if counts is not None else spark.createDataFrame(
+        [], "table_name string, operation string, window_start timestamp, window_end timestamp, n_events bigint")
 
 
 def sliding_change_rate(log: DataFrame, sink: str, checkpoint: str, size: str = "1 hour",
@@ -170,14 +176,19 @@ def live_projection(log: DataFrame, sink: str, checkpoint: str, **trigger) -> No
     run_stream(_last_per_key(log), checkpoint, lambda b, i: write_batch(b, sink, i), **trigger)
 
 
+def latest_changes(rows: DataFrame) -> DataFrame:
+    """The greatest last change of every row. Deletes stay, so that an older change that arrives later
+    does not bring the row back."""
+    return rows.groupBy("table_name", "row_key").agg(F.max("last").alias("last"))
+
+
 def read_live_projection(spark: SparkSession, sink: str) -> DataFrame:
     """The mirror: per row its greatest written last change, rows ending in a delete
     or without an image left out."""
-    rows = read_batches(spark, sink)
-    if rows is None:
+    cur = read_merged(spark, sink, latest_changes)
+    if cur is None:
         return spark.createDataFrame([], "table_name string, row_key bigint, image string, "
                                          "last_source_timestamp timestamp, last_event_id string")
-    cur = rows.groupBy("table_name", "row_key").agg(F.max("last").alias("last"))
     return (cur.where(is_live(F.col("last.operation"), F.col("last.after_data")))
             .select("table_name", "row_key", F.col("last.after_data").alias("image"),
                     F.col("last.source_timestamp").alias("last_source_timestamp"),
@@ -200,21 +211,25 @@ def live_aggregate(log: DataFrame, root: str, checkpoint: str, by: str = "status
     deltas = rows.groupBy("row_key").applyInPandasWithState(
         live_state.delta_updater(), outputStructType=live_state.DELTA_OUT, stateStructType=live_state.LIVE_STATE,
         outputMode="append", timeoutConf="NoTimeout")
-    run_stream(deltas, checkpoint, lambda b, i: write_batch(b, f"{root}/deltas", i), output_mode="append", **trigger)
+    amount, weight = F.col("measure").cast("decimal(38,2)"), F.col("w").cast("bigint")
+    signed = deltas.select("grp", weight.alias("n_rows"), F.when(amount.isNotNull(), weight).otherwise(0).alias("n_amount"),
+                           (amount * weight).cast("decimal(38,2)").alias("total_amount"))
+    run_stream(signed, checkpoint, lambda b, i: write_batch(delta_totals(b), f"{root}/deltas", i), output_mode="append", **trigger)
+
+
+def delta_totals(deltas: DataFrame) -> DataFrame:
+    """Signed counts and amounts added up by group."""
+    return deltas.groupBy("grp").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_amount").alias("n_amount"),
+                                     F.sum("total_amount").cast("decimal(38,2)").alias("total_amount"))
 
 
 def read_live_aggregate(spark: SparkSession, root: str, by: str = "status") -> DataFrame:
     """The current groups: the sum of every delta written so far."""
-    d = read_batches(spark, f"{root}/deltas")
+    d = read_merged(spark, f"{root}/deltas", delta_totals)
     if d is None:
         return spark.createDataFrame([], f"{by} string, n_rows bigint, n_amount bigint, "
                                          "total_amount decimal(38,2), avg_amount double")
-    m = F.col("measure").cast("decimal(38,2)")
-    agg = d.groupBy(F.col("grp").alias(by)).agg(
-        F.sum("w").alias("n_rows"),
-        F.sum(F.when(m.isNotNull(), F.col("w")).otherwise(0)).alias("n_amount"),
-        F.sum(m * F.col("w")).cast("decimal(38,2)").alias("total_amount"))
-    return finish_aggregate(agg, by)
+    return finish_aggregate(d.withColumnRenamed("grp", by), by)
 
 
 # -- consumer dedup ------------------------------------------------------------------------

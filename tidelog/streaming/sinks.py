@@ -9,13 +9,15 @@ is the current value of an update-mode aggregation.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.sources import batches
+from tidelog.sources.generations import Generation, current_generation, write_generation
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
@@ -23,10 +25,10 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     batches.write_batch(df, sink, batch_id)
 
 
-def read_batches(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame | None:
-    """The latest committed attempt of every batch of a sink (only batches before
-    ``before`` when given), with ``batch_id``; None when there is none."""
-    paths = [p for b, p in batches.committed_batches(spark, sink).items() if before is None or b < before]
+def read_batches(spark: SparkSession, sink: str, among: Collection[int] | None = None) -> DataFrame | None:
+    """The latest committed attempt of every batch of a sink (only batches ``among`` those
+    given, if any are), with ``batch_id``; None when there is none."""
+    paths = [p for b, p in batches.committed_batches(spark, sink).items() if among is None or b in among]
     if not paths:
         return None
     try:
@@ -36,6 +38,34 @@ def read_batches(spark: SparkSession, sink: str, before: int | None = None) -> D
     return df.drop("attempt").withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
+def read_merged(spark: SparkSession, sink: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """All that a sink holds, merged by ``merge``, from its compacted table and the batches since; None
+    when there is no batch. ``merge`` returns the columns it takes, and merging twice changes nothing."""
+    return _merged(spark, sink, merge, current_generation(spark, sink), batches.batch_ids(spark, sink))
+
+
+def _merged(spark: SparkSession, sink: str, merge: Callable[[DataFrame], DataFrame], compacted: Generation | None,
+            written: Collection[int]) -> DataFrame | None:
+    fresh = read_batches(spark, sink, among=set(written) - (compacted.replaced if compacted else set()))
+    parts = [spark.read.parquet(compacted.current)] if compacted else []
+    parts += [fresh.drop("batch_id")] if fresh is not None else []
+    return merge(reduce(DataFrame.unionByName, parts)) if parts else None
+
+
+def compact(spark: SparkSession, sink: str, merge: Callable[[DataFrame], DataFrame]) -> bool:
+    """Writes the merged rows of a sink as one table in place of its batch folders.
+
+    The sink can be read and written meanwhile: batches that arrive later are merged when it is
+    read. Returns whether there was a new batch; without one nothing is written.
+    """
+    compacted, written = current_generation(spark, sink), batches.batch_ids(spark, sink)
+    rows = _merged(spark, sink, merge, compacted, written)
+    if rows is None or compacted and compacted.replaced.issuperset(written):
+        return False
+    write_generation(rows, sink, written, compacted)
+    return True
+
+
 def read_latest(spark: SparkSession, sink: str, keys: Sequence[str], schema=None) -> DataFrame:
     """Per key, the row written by the latest batch (an update-mode result)."""
     df = read_batches(spark, sink)
