@@ -4,10 +4,11 @@ Each text becomes its set of distinct word shingles. One hash per shingle fills
 signature places at once (one-permutation hashing); empty places borrow from full ones
 by a fixed random order (optimal densification). Places are grouped into bands, and
 texts that agree in a whole band share a bucket. In each bucket every text is compared
-with two centres only, so pairs grow with the number of texts, not with its square: one
-centre is drawn by hash, anew in each band; the other is the text whose buckets are
-fullest, which in a group of copies is the one the others were made from. Every such
-pair is confirmed on the full shingle sets, and confirmed links form the groups. Where
+with two centres only, so pairs grow with the number of texts, not with its square. The
+first is the text whose buckets are fullest, which in a group of copies is the one the
+others were made from. The second is drawn by hash, anew in each band, for texts that are
+not in its group by then. Pairs whose set sizes allow the similarity are
+confirmed on the full shingle sets, and confirmed links form the groups. Where
 members of a bucket are then still in different groups, all their pairs across groups are
 compared as well, so no two texts that share a bucket stay apart without a comparison.
 """
@@ -103,21 +104,37 @@ def _confirm(width: int, percent: int):
 
 
 def bucket_members(sketches: DataFrame) -> DataFrame:
-    """(band, bucket, id, n_shingles, drawn, hub) of every text in a bucket with others; the last two are the bucket's centres."""
+    """(band, bucket, id, n_shingles, drawn, hub) of every text in a bucket with others; the last two are the
+    bucket's centres, each with its id and n_shingles."""
     rows = written(sketches.select("id", "n_shingles", F.posexplode("bands").alias("band", "bucket")), "buckets")
-    counts = rows.groupBy("band", "bucket").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", "band")).alias("drawn"))
+    counts = rows.groupBy("band", "bucket").agg(F.count("*").alias("n"), F.min_by(F.struct("id", "n_shingles"), F.xxhash64("id", "band")).alias("drawn"))
     shared = written(counts.where("n > 1"), "shared")
     members = written(rows.join(shared, ["band", "bucket"]), "members")
     standing = members.groupBy("id").agg(F.sum("n").alias("standing"))
     ranked = written(members.join(standing, "id"), "ranked")
-    hubs = written(ranked.groupBy("band", "bucket").agg(F.max_by("id", F.col("standing")).alias("hub")), "hubs")
+    hubs = written(ranked.groupBy("band", "bucket").agg(F.max_by(F.struct("id", "n_shingles"), F.struct("standing", "id")).alias("hub")), "hubs")
     return members.join(hubs, ["band", "bucket"]).drop("n")
 
 
-def candidate_links(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) to compare: every text of a bucket with the bucket's two centres."""
-    pairs = members.select("id", F.explode(F.array("drawn", "hub")).alias("centre")).where("id != centre")
-    return pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+def candidate_links(members: DataFrame, centre: str, percent: int, groups: DataFrame | None = None) -> DataFrame:
+    """Pairs (a, b) to compare: every text of a bucket with its ``centre``, but for those in one group already
+    and those whose set sizes rule out the similarity."""
+    other, sizes = F.col(f"{centre}.id"), (F.col("n_shingles"), F.col(f"{centre}.n_shingles"))
+    able = members.where((F.col("id") != other) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes)))
+    pairs = able.select(F.least("id", other).alias("a"), F.greatest("id", other).alias("b")).distinct()
+    if groups is None:
+        return pairs
+    for end in ("a", "b"):
+        pairs = pairs.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
+    return pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
+
+def confirmed_links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole texts are similar enough."""
+    # Both joins read the same columns by the same key, so that Spark shuffles the texts once for the two.
+    halves = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a")
+    both = halves.join(texts.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b")
+    return both.mapInArrow(_confirm(width, percent), "a long, b long").distinct()
 
 
 def _compare_all(width: int, percent: int):
@@ -153,7 +170,7 @@ def remaining_links(members: DataFrame, groups: DataFrame, texts: DataFrame, wid
     into blocks, and each pair of blocks is one cell of work, so a large bucket spreads over many tasks.
     """
     bucket = ["band", "bucket"]
-    rest = members.where("id != drawn and id != hub").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    rest = members.where("id != drawn.id and id != hub.id").join(groups.withColumnRenamed("node", "id"), "id", "left")
     rest = written(rest.select(*bucket, "id", "n_shingles", F.coalesce("component", "id").alias("component")), "rest")
     sizes = rest.groupBy(*bucket, "component").agg(F.sum("n_shingles").alias("size"))
     split = sizes.groupBy(*bucket).agg(F.count("*").alias("groups"), F.max_by("component", "size").alias("largest"),
@@ -189,12 +206,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     same = written(some.groupBy("f1", "f2").agg(F.min("id").alias("first")), "same")
     firsts = some.join(same.select(F.col("first").alias("id"), "f1", "f2"), ["id", "f1", "f2"]).dropDuplicates(["id"])
     members = written(bucket_members(firsts), "centred")
-    pairs = written(candidate_links(members), "pairs")
-    # Both joins read the same columns by the same key, so that Spark shuffles the texts once for the two.
-    halves = pairs.join(own.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a")
-    both = halves.join(own.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b")
-    links = written(both.mapInArrow(_confirm(width, percent), "a long, b long").distinct(), "confirmed")
+    pairs = written(candidate_links(members, "hub", percent), "pairs")
+    links = written(confirmed_links(pairs, own, width, percent), "confirmed")
     groups = connected_components(links)
+    apart = written(candidate_links(members, "drawn", percent, groups), "apart")
+    if not apart.isEmpty():
+        links = links.union(written(confirmed_links(apart, own, width, percent), "confirmed"))
+        groups = connected_components(links)
     more = written(remaining_links(members, groups, own, width, percent), "remaining")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
