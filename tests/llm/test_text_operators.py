@@ -118,6 +118,15 @@ def test_questions_with_other_numbers_and_names(spark):
     assert [(r.doc_id, r.item_id) for r in find_questions(docs, bench).collect()] == [(1, 9)]
 
 
+def test_long_lists_of_siblings_are_compared_like_short_ones():
+    def page(n, who, first=""):
+        return "<body>" + first + "".join(f"<div><p>Story {who} {i}</p><div>Notice {i}</div></div>" for i in range(n)) + "</body>"
+
+    for n in (5, 250):  # the other page has one more block in front
+        other = outline(parse(page(n, "two", "<div><p>Extra</p></div>")))
+        assert main_text(page(n, "one"), other) == " ".join(f"Story one {i}" for i in range(n))
+
+
 def test_main_text_drops_the_template(spark):
     page = "<title>x</title><div>Site name</div><div><h2>T{0}</h2><p>one &amp; {0}<p>two <b>b</b>{0}</div><footer>f</footer>"
     rows = [(i, "http://h.org/", page.format(i)) for i in range(3)] + [(9, None, None)]

@@ -14,10 +14,10 @@ import html
 import json
 import re
 import zlib
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
+from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +45,10 @@ ENDED_BY = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",))
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre td dd".split())
 #: The elements whose order makes a page's layout; those of running text differ from page to page.
 LAYOUT = r"<(div|section|main|article|aside|nav|header|footer|form)\b"
-DEEPEST, LARGEST = 60, 40_000
+DEEPEST = 60
+#: Numbers that a comparison of two pages keeps at a time; what is dropped is worked out again.
+REMEMBERED = 8_000_000
+_EDGE = [None, None]  # stands before each list of siblings
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|itemprop)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -174,80 +177,114 @@ def outline(node: Node, owners: dict[int, Node] | None = None, depth: int = 0) -
     return own
 
 
-def match(a: list, b: list) -> tuple[int, list[tuple[list, list]]]:
-    """Simple tree matching: the most nodes that two trees share in order, and the pairs of children that give them.
+class Alignment:
+    """Simple tree matching of two outlines: their nodes are paired in order, parents before children, so that most nodes are shared.
 
-    Nodes with the same text count twice. Equal leaves at the start and end are paired at once. Of long lists of siblings, equal ones
-    are paired in order first, and what lies between them is compared in full.
+    Nodes with the same text count twice. What a node shares is worked out for all nodes of one
+    depth of the other tree at once, so siblings are compared in full however many there are.
     """
-    if a[0] != b[0]:
-        return 0, []
-    x, y = a[2:], b[2:]
-    pairs: list[tuple[list, list]] = []
-    for end in (0, -1):
-        while x and y and len(x[end]) == 2 and x[end] == y[end]:
-            pairs.append((x.pop(end), y.pop(end)))
-    total = 1 + (a[1] == b[1]) + 2 * len(pairs)
-    if len(x) * len(y) <= LARGEST:
-        shared, more = _match_siblings(x, y)
-        return total + shared, pairs + more
-    i = j = 0
-    for p, q in [*_equal_siblings(x, y), (len(x), len(y))]:
-        shared, more = _match_siblings(x[i:p], y[j:q])
-        total, pairs = total + shared, pairs + more
-        if p < len(x):
-            total, pairs = total + match(x[p], y[q])[0], [*pairs, (x[p], y[q])]
-        i, j = p + 1, q + 1
-    return total, pairs
-
-
-def _equal_siblings(x: list[list], y: list[list]) -> list[tuple[int, int]]:
-    """Places of equal subtrees in both lists, ascending in both; the n-th of several equal ones goes with the n-th."""
-    def keys(nodes: list[list]) -> list[tuple[str, int]]:
-        seen: Counter[str] = Counter()
-        out = []
-        for node in map(repr, nodes):
-            out.append((node, seen[node]))
-            seen[node] += 1
-        return out
-
-    places = {key: j for j, key in enumerate(keys(y))}
-    ends: list[int] = []  # the smallest last place of an ascending run, by its length
-    chain: list[tuple[int, int, int]] = []  # place in x, place in y, the pair before it
-    last: list[int] = []
-    for i, key in enumerate(keys(x)):
-        if key in places:
-            n = bisect_left(ends, places[key])
-            chain.append((i, places[key], last[n - 1] if n else -1))
-            ends[n:n + 1], last[n:n + 1] = [places[key]], [len(chain) - 1]
-    out, at = [], last[-1] if last else -1
-    while at >= 0:
-        i, j, at = chain[at]
-        out.append((i, j))
-    return out[::-1]
-
-
-def _match_siblings(x: list[list], y: list[list]) -> tuple[int, list[tuple[list, list]]]:
-    """The best pairing of two lists of siblings in order; between long lists without equal siblings, one by one."""
-    if not x or not y:
-        return 0, []
-    if len(x) * len(y) > LARGEST:
-        pairs = [(p, q) for p, q in zip(x, y) if p[0] == q[0]]
-        return len(pairs), pairs
-    best = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
-    for i, p in enumerate(x):
-        for j, q in enumerate(y):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + match(p, q)[0])
-    pairs, i, j = [], len(x), len(y)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((x[i], y[j]))
-    return best[len(x)][len(y)], pairs
+
+    def __init__(self, own: list, other: list):
+        self.numbers: dict[str | None, int] = {None: 0}
+        self.levels: list[list[list]] = []
+        self.tags, self.texts, self.parents, self.ends, self.children, self.floors = [], [], [], [], [], []
+        level = [other]
+        while level:
+            below, parents, ends, children = [], [], [], {}
+            for i, node in enumerate(level):
+                if len(node) > 2:
+                    below.append(_EDGE)
+                    children[i] = (len(below), len(below) + len(node) - 2)
+                    below.extend(node[2:])
+                    parents.append(i)
+                    ends.append(len(below) - 1)
+            self.levels.append(level)
+            self.tags.append(np.array([self.numbers.setdefault(node[0], len(self.numbers)) for node in level]))
+            self.texts.append(np.array([self.numbers.setdefault(node[1], len(self.numbers)) for node in level]))
+            # Each list of siblings starts far above the one before, so that one running maximum serves them all.
+            self.floors.append(np.cumsum(self.tags[-1] == 0) << 32)
+            self.parents.append(np.array(parents, np.int64))
+            self.ends.append(np.array(ends, np.int64))
+            self.children.append(children)
+            level = below
+        self.kinds: dict[tuple[int, ...], int] = {}
+        self.kind_of: dict[int, int] = {}
+        self._sort(own)
+        self.known: dict[tuple[int, int], np.ndarray] = {}
+        self.held = 0
+
+    def _sort(self, node: list) -> int:
+        """Numbers the nodes so that those which share the same with any node of the other tree have one number."""
+        kind = (self.numbers.get(node[0], -1), self.numbers.get(node[1], -1), *map(self._sort, node[2:]))
+        self.kind_of[id(node)] = number = self.kinds.setdefault(kind, len(self.kinds))
+        return number
+
+    def _shared(self, node: list, depth: int) -> np.ndarray:
+        """How much a node and what is below it share with every node of a depth of the other tree."""
+        key = (depth, self.kind_of[id(node)])
+        if key in self.known:
+            return self.known[key]
+        alike = self.tags[depth] == self.numbers.get(node[0], -1)
+        found = alike * (1 + (self.texts[depth] == self.numbers.get(node[1], -1)))
+        parents = self.parents[depth]
+        if len(node) > 2 and len(parents) and alike[parents].any():
+            floor, ends = self.floors[depth + 1], self.ends[depth]
+            best = floor
+            for child in node[2:]:
+                best = _next_row(best, self._shared(child, depth + 1)[1:])
+            found[parents] += alike[parents] * (best[ends] - floor[ends])
+        if self.held > REMEMBERED:
+            self.known.clear()
+            self.held = 0
+        self.held += len(found)
+        self.known[key] = found
+        return found
+
+    def pairs(self, node: list, depth: int, at: int) -> list[tuple[list, int]]:
+        """The children of a node that go with children of the other tree's node at a place of a depth, with their places."""
+        x, (first, last) = node[2:], self.children[depth].get(at, (0, 0))
+        found, start, end = [], 0, len(x)
+        if first == last:
+            return found
+        others = self.levels[depth + 1]
+        while start < end and first < last and len(x[start]) == 2 and x[start] == others[first]:
+            found.append((x[start], first))
+            start, first = start + 1, first + 1
+        while start < end and first < last and len(x[end - 1]) == 2 and x[end - 1] == others[last - 1]:
+            end, last = end - 1, last - 1
+            found.append((x[end], last))
+        return found + self._in_order(x[start:end], depth + 1, first, last)
+
+    def _in_order(self, x: list[list], depth: int, first: int, last: int) -> list[tuple[list, int]]:
+        """The best pairing in order of siblings with those of the other tree. Only some rows of the table are kept; the rest is worked out again."""
+        if not x or first == last:
+            return []
+        step = max(isqrt(len(x)), 64)
+        row = np.zeros(last - first + 1, np.int64)
+        kept = [row]
+        for i, p in enumerate(x[:(len(x) - 1) // step * step], 1):
+            row = _next_row(row, self._shared(p, depth)[first:last])
+            if i % step == 0:
+                kept.append(row)
+        found, j = [], last - first
+        for start in range((len(kept) - 1) * step, -1, -step):
+            rows = [kept.pop()]
+            for p in x[start:start + step]:
+                rows.append(_next_row(rows[-1], self._shared(p, depth)[first:last]))
+            for i in range(len(rows) - 1, 0, -1):
+                while j and rows[i][j] != rows[i - 1][j]:
+                    j -= 1
+                    if rows[i][j] != rows[i][j + 1]:
+                        found.append((x[start + i - 1], first + j))
+                        break
+        return found
+
+
+def _next_row(best: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """The most that can be shared up to each place, once one more sibling may be paired."""
+    row = best.copy()
+    np.maximum(best[1:], best[:-1] + shared, out=row[1:])
+    return np.maximum.accumulate(row, out=row)
 
 
 def _link_share(node: Node) -> float:
@@ -274,11 +311,13 @@ def template_nodes(page: Node, other: list) -> tuple[set[int], set[int]]:
     """
     owners: dict[int, Node] = {}
     own = outline(page, owners)
-    fixed, beside, varies, waiting = set(), set(), False, [(own, other)]
+    alignment = Alignment(own, other)
+    fixed, beside, varies, waiting = set(), set(), False, [(own, 0, 0)]
     while waiting:
-        a, b = waiting.pop()
-        pairs = match(a, b)[1]
-        paired = {id(p): p[1] == q[1] for p, q in pairs}
+        a, depth, at = waiting.pop()
+        b = alignment.levels[depth][at]
+        pairs = alignment.pairs(a, depth, at)
+        paired = {id(p): p[1] == alignment.levels[depth + 1][q][1] for p, q in pairs}
         texts = [c for c in a[2:] if c[1]]
         slots = {c[0] for c in texts if not paired.get(id(c), False)}
         varies = varies or bool(slots)
@@ -286,7 +325,7 @@ def template_nodes(page: Node, other: list) -> tuple[set[int], set[int]]:
         fixed.update(id(owners[id(c)]) for c in same)
         if slots & TEXT_BLOCKS or a[1] != b[1]:
             beside.update(id(owners[id(c)]) for c in same if c[0] in TEXT_BLOCKS)
-        waiting.extend(pairs)
+        waiting.extend((p, depth + 1, q) for p, q in pairs)
     return (fixed, beside) if varies else (set(), set())
 
 
