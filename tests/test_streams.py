@@ -206,3 +206,26 @@ def test_a_late_version_leaves_the_classifier_state_alone(spark, scratch):
         got = streams.classify_changes_stream(spark, f"{scratch}/tables", "t", state_root=f"{scratch}/s")
     got = {r.id: (r.operation, r.before_data and r.before_data[-3], r.out_of_order) for r in got.collect()}
     assert got == {1: ("INSERT", None, False), 3: ("UPDATE", "a", False), 2: ("UPDATE", None, True), 4: ("UPDATE", "c", False)}
+
+
+def test_live_state_is_updated_for_many_rows_at_a_time(spark):
+    import pandas as pd
+
+    from tidelog.streaming.live_state import COLUMNS, delta_updater
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def deltas(*changes):
+        out = list(delta_updater()((1,), iter([pd.DataFrame(changes, columns=COLUMNS)]), state))
+        return sorted(tuple(r) for frame in out for r in frame.itertuples(index=False))
+
+    state = State()
+    assert deltas((1, 10, 1, True, "a", "1"), (1, 20, 2, True, "b", "2"), (2, 10, 3, True, "a", None)) == [("a", None, 1), ("b", "2", 1)]
+    # One change is late, one replaces a row, one deletes a row that was never there.
+    assert deltas((1, 15, 4, True, "c", "3"), (2, 30, 5, True, "b", "5"), (3, 5, 6, False, None, None)) == [("a", None, -1), ("b", "5", 1)]
+    assert deltas((1, 20, 2, True, "b", "2")) == []
+    assert deltas((1, 40, 7, False, None, None)) == [("b", "2", -1)]
