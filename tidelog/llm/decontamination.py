@@ -17,6 +17,7 @@ from tidelog.llm.tables import columns_of, written
 
 # Placeholders are characters for private use, which are no letters and so never part of a word.
 NUMBER, UNIT, NAME = "\ue000", "\ue001", "\ue002"
+SLOTS = 1 << 24
 UNITS = ("mm cm m km in ft yd mi mg g kg t lb lbs oz ml cl l gal s sec min h hr ms hz khz mhz ghz b kb mb gb tb w kw mw v kv a ma "
          "c f k pa kpa bar j kj kcal cal usd eur gbp percent degrees dollars euros pounds cents meters metres kilometers "
          "kilometres centimeters miles feet inches yards grams kilograms tons ounces liters litres gallons seconds minutes "
@@ -84,6 +85,16 @@ def _question_windows(items: DataFrame, width: int) -> tuple[DataFrame, list[int
     return written(windows.withColumnRenamed("at", "asked_at"), "question-windows"), lengths
 
 
+def _maybe_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``digest`` is in ``wanted``, with a few others; a bitmap of 2 MB at most goes to every task, so no row moves."""
+    slot = F.pmod("digest", F.lit(SLOTS))
+    marks = wanted.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("marks"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("marks", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    marked = rows.withColumn("part", F.bitmap_bucket_number(slot)).join(F.broadcast(marks), "part")
+    return marked.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(rows.columns)
+
+
 def find_questions(docs: DataFrame, benchmark: DataFrame, width: int = 8, id_column: str = "doc_id", text_column: str = "text",
                    item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """(doc_id, item_id, windows, share) of every document that holds part of a benchmark text.
@@ -105,7 +116,9 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, width: int = 8, id_col
     words = own.where("text is not null").select(text, F.explode(F.array(template_words(F.col("text")))).alias("words"))
     keys = words.select("digest", F.explode(F.concat(*(_windows(F.col("words"), n) for n in lengths)).key).alias("key"))
     shared = keys.join(questions.select("key").distinct(), "key", "left_semi").groupBy("digest").agg(F.collect_set("key").alias("near"))
-    held = _templates(own.withColumn("digest", text).join(written(shared, "near"), "digest").drop("digest"), "near-words", lengths, "near")
+    shared = written(shared, "near")
+    near = _maybe_among(own.withColumn("digest", text), shared).join(shared, "digest").drop("digest")
+    held = _templates(near, "near-words", lengths, "near")
     both = held.drop("key").withColumnsRenamed({"words": "held", "values": "held_values"}).join(questions, ["length", "link"]).where("words = held")
     slots = F.array_distinct(F.transform(F.filter(F.arrays_zip("words", "values", "held_values"), lambda x: _is_placeholder(x.words)),
                                          lambda x: F.struct(x["values"].alias("a"), x.held_values.alias("b"))))
